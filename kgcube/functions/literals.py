@@ -54,9 +54,9 @@ def _canonical_integer(o: Column, local: Column) -> Column:
         if lo is not None or hi is not None:
             cond = (F.length(digits) <= 20) & value.isNotNull()
             if lo is not None:
-                cond = cond & (value >= F.lit(lo).cast("decimal(38,0)"))
+                cond = cond & (value >= F.lit(str(lo)).cast("decimal(38,0)"))
             if hi is not None:
-                cond = cond & (value <= F.lit(hi).cast("decimal(38,0)"))
+                cond = cond & (value <= F.lit(str(hi)).cast("decimal(38,0)"))
         in_range = F.when(local == F.lit(name), cond).otherwise(in_range)
     return F.when(o.rlike(_INT_RE) & in_range, text)
 
