@@ -20,7 +20,7 @@ from kgcube.graph import QuadGraph
 from kgcube.plans import airfield
 from kgcube.plans.workspace import new_run_dir, new_run_id, read_table
 from kgcube.schema import EDGE_COLUMNS, QUAD_COLUMNS, SPOG
-from kgcube.sources import export, nquads, store
+from kgcube.sources import export, nquads, store, trig
 
 LINE_KEYS = ["file", "line_no", "arrived"]
 
@@ -121,3 +121,45 @@ def export_grouped_nquads(spark: SparkSession, tables: str) -> DataFrame:
     out = new_run_dir(spark, "grouped-export")
     export.write_lines(export.nquads_lines_encoding(result.select(*EDGE_COLUMNS), group_nodes), out)
     return spark.read.text(out).select(F.col("value").alias("line"))
+
+
+# -------------------------------------------------------------------- TriG
+def parse_corpus(docs: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parse documents once; write ``<out>/quads`` (distinct) and ``<out>/quarantine``."""
+    parsed = trig.parse_documents(docs).persist()
+    try:
+        trig.failed_documents(parsed, docs).write.mode("errorifexists").parquet(f"{out}/quarantine")
+        trig.parsed_quads(parsed).write.mode("errorifexists").parquet(f"{out}/quads")
+    finally:
+        parsed.unpersist()
+    spark = docs.sparkSession
+    return spark.read.parquet(f"{out}/quads"), spark.read.parquet(f"{out}/quarantine")
+
+
+def trig_read(spark: SparkSession, tables: str) -> DataFrame:
+    """A corpus of TriG documents read into one set of quads; failures quarantined."""
+    quads, _ = parse_corpus(read_table(spark, tables, "trig_files"), new_run_dir(spark, "trig-read"))
+    return quads
+
+
+def trig_parse_errors(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents that do not parse as TriG: ``(doc_id, path)``."""
+    docs = read_table(spark, tables, "trig_files")
+    return trig.failed_documents(trig.parse_documents(docs), docs)
+
+
+def convert_trig_corpus(spark: SparkSession, tables: str) -> DataFrame:
+    """A TriG corpus converted to N-Quads text, one line per distinct quad."""
+    out = new_run_dir(spark, "trig-convert")
+    quads, _ = parse_corpus(read_table(spark, tables, "trig_files"), f"{out}/parsed")
+    export.write_lines(export.nquads_lines(quads), f"{out}/nquads")
+    return spark.read.text(f"{out}/nquads").select(F.col("value").alias("line"))
+
+
+def trig_ingest_graph(spark: SparkSession, tables: str) -> DataFrame:
+    """A TriG corpus ingested into a saved graph; returns its edges."""
+    out = new_run_dir(spark, "trig-ingest")
+    quads, _ = parse_corpus(read_table(spark, tables, "trig_files"), f"{out}/parsed")
+    graph = QuadGraph.from_quads(normalize_literals(quads.select(*QUAD_COLUMNS)))
+    store.save_graph(graph, f"{out}/graph")
+    return store.load_graph(spark, f"{out}/graph").edges

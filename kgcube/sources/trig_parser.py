@@ -1,0 +1,429 @@
+"""Parse one TriG (RDF 1.1) document into quads.
+
+This is the per-document step of the TriG reader: a TriG file cannot be
+split (prefixes, base IRIs and nesting carry state from the top), so each
+document is parsed whole inside one task and Spark spreads the documents.
+
+It covers the TriG grammar: ``@prefix``/``PREFIX``, ``@base``/``BASE`` with
+RFC 3986 resolution of relative IRIs, graph blocks with or without
+``GRAPH``, triples outside blocks (default graph), ``;`` and ``,`` lists,
+``a``, labelled and ``[ ]`` blank nodes, blank-node property lists,
+collections, short and long strings with escapes, language tags,
+datatypes, and bare integers, decimals, doubles and booleans (lexical forms
+kept).  Any syntax error rejects the whole document.
+"""
+
+from __future__ import annotations
+
+import re
+
+RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
+XSD = "http://www.w3.org/2001/XMLSchema#"
+
+_PN_CHARS_BASE = (
+    "A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C-\u200D"
+    "\u2070-\u218F\u2C00-\u2FEF\u3001-\uD7FF\uF900-\uFDCF\uFDF0-\uFFFD\U00010000-\U000EFFFF"
+)
+_PN_CHARS_U = _PN_CHARS_BASE + "_"
+_PN_CHARS = _PN_CHARS_U + "\\-0-9\u00B7\u0300-\u036F\u203F-\u2040"
+_PN_PREFIX = f"[{_PN_CHARS_BASE}](?:[{_PN_CHARS}.]*[{_PN_CHARS}])?"
+_PLX = r"%[0-9A-Fa-f]{2}|\\[_~.\-!$&'()*+,;=/?#@%]"
+_PN_LOCAL = (
+    f"(?:[{_PN_CHARS_U}:0-9]|{_PLX})"
+    f"(?:(?:[{_PN_CHARS}.:]|{_PLX})*(?:[{_PN_CHARS}:]|{_PLX}))?"
+)
+_UCHAR = r"\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}"
+_ECHAR = r"\\[tbnrf\"'\\]"
+
+_TOKEN = re.compile(
+    "|".join(
+        [
+            r"(?P<ws>(?:[ \t\r\n]+|#[^\r\n]*)+)",
+            rf"(?P<iri><(?:[^\x00-\x20<>\"{{}}|^`\\]|{_UCHAR})*>)",
+            rf"(?P<long2>\"\"\"(?:(?:\"|\"\")?(?:[^\"\\]|{_ECHAR}|{_UCHAR}))*\"\"\")",
+            rf"(?P<long1>'''(?:(?:'|'')?(?:[^'\\]|{_ECHAR}|{_UCHAR}))*''')",
+            rf"(?P<str2>\"(?:[^\"\\\n\r]|{_ECHAR}|{_UCHAR})*\")",
+            rf"(?P<str1>'(?:[^'\\\n\r]|{_ECHAR}|{_UCHAR})*')",
+            rf"(?P<bnode>_:[{_PN_CHARS_U}0-9](?:[{_PN_CHARS}.]*[{_PN_CHARS}])?)",
+            r"(?P<anon>\[[ \t\r\n]*\])",
+            r"(?P<lang>@[a-zA-Z]+(?:-[a-zA-Z0-9]+)*)",
+            r"(?P<double>[+-]?(?:[0-9]+\.[0-9]*[eE][+-]?[0-9]+|\.[0-9]+[eE][+-]?[0-9]+|[0-9]+[eE][+-]?[0-9]+))",
+            r"(?P<decimal>[+-]?[0-9]*\.[0-9]+)",
+            r"(?P<integer>[+-]?[0-9]+)",
+            rf"(?P<pname>(?:{_PN_PREFIX})?:(?:{_PN_LOCAL})?)",
+            r"(?P<word>[A-Za-z]+)",
+            r"(?P<punct>\^\^|[{}()\[\];,.])",
+        ]
+    )
+)
+
+_ESCAPES = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f", '"': '"', "'": "'", "\\": "\\"}
+_ESC_RE = re.compile(rf"{_UCHAR}|{_ECHAR}")
+_UCHAR_RE = re.compile(_UCHAR)
+_LOCAL_ESC_RE = re.compile(r"\\([_~.\-!$&'()*+,;=/?#@%])")
+
+
+class TrigSyntaxError(ValueError):
+    """The document is not valid TriG."""
+
+
+def _unescape(text: str) -> str:
+    def repl(m: re.Match) -> str:
+        t = m.group(0)
+        if t[1] in "uU":
+            cp = int(t[2:], 16)
+            if 0xD800 <= cp <= 0xDFFF or cp > 0x10FFFF:
+                raise TrigSyntaxError(f"invalid code point {t}")
+            return chr(cp)
+        return _ESCAPES[t[1]]
+
+    return _ESC_RE.sub(repl, text) if "\\" in text else text
+
+
+def _unescape_iri(text: str) -> str:
+    if "\\" not in text:
+        return text
+    return _UCHAR_RE.sub(lambda m: chr(int(m.group(0)[2:], 16)), text)
+
+
+_URI_RE = re.compile(r"^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?$", re.S)
+
+
+def _remove_dot_segments(path: str) -> str:
+    out: list[str] = []
+    i = path
+    while i:
+        if i.startswith("../"):
+            i = i[3:]
+        elif i.startswith("./"):
+            i = i[2:]
+        elif i.startswith("/./"):
+            i = "/" + i[3:]
+        elif i == "/.":
+            i = "/"
+        elif i.startswith("/../"):
+            i = "/" + i[4:]
+            if out:
+                out.pop()
+        elif i == "/..":
+            i = "/"
+            if out:
+                out.pop()
+        elif i in (".", ".."):
+            i = ""
+        else:
+            j = i.find("/", 1)
+            seg, i = (i, "") if j < 0 else (i[:j], i[j:])
+            out.append(seg)
+    return "".join(out)
+
+
+def resolve_iri(base: str | None, ref: str) -> str:
+    """Resolve ``ref`` against ``base`` by RFC 3986 section 5.2."""
+    r = _URI_RE.match(ref)
+    if r is None or r.group(1) is not None or base is None:
+        return ref
+    b = _URI_RE.match(base)
+    b_scheme, b_auth, b_path, b_query, _ = b.groups()
+    _, r_auth, r_path, r_query, r_frag = r.groups()
+    if r_auth is not None:
+        auth, path, query = r_auth, _remove_dot_segments(r_path), r_query
+    elif r_path == "":
+        auth, path = b_auth, b_path
+        query = r_query if r_query is not None else b_query
+    else:
+        if r_path.startswith("/"):
+            path = _remove_dot_segments(r_path)
+        else:
+            if b_auth is not None and b_path == "":
+                merged = "/" + r_path
+            else:
+                k = b_path.rfind("/")
+                merged = (b_path[: k + 1] if k >= 0 else "") + r_path
+            path = _remove_dot_segments(merged)
+        auth, query = b_auth, r_query
+    out = (b_scheme + ":") if b_scheme else ""
+    if auth is not None:
+        out += "//" + auth
+    out += path
+    if query is not None:
+        out += "?" + query
+    if r_frag is not None:
+        out += "#" + r_frag
+    return out
+
+
+def tokenize(text: str) -> list[tuple[str, str]]:
+    tokens = []
+    pos, n = 0, len(text)
+    while pos < n:
+        m = _TOKEN.match(text, pos)
+        if m is None or m.end() == pos:
+            raise TrigSyntaxError(f"unexpected text at offset {pos}: {text[pos:pos + 20]!r}")
+        kind = m.lastgroup
+        if kind != "ws":
+            tokens.append((kind, m.group(0)))
+        pos = m.end()
+    return tokens
+
+
+class _Parser:
+    def __init__(self, text: str, bnode_prefix: str, base: str | None = None):
+        self.toks = tokenize(text)
+        self.i = 0
+        self.prefixes: dict[str, str] = {}
+        self.base = base
+        self.bprefix = bnode_prefix
+        self.labels: dict[str, str] = {}
+        self.anon = 0
+        self.graph = ""
+        self.out: list[tuple] = []
+
+    # -- token helpers
+    def peek(self, k: int = 0):
+        j = self.i + k
+        return self.toks[j] if j < len(self.toks) else (None, None)
+
+    def next(self):
+        tok = self.peek()
+        if tok[0] is None:
+            raise TrigSyntaxError("unexpected end of document")
+        self.i += 1
+        return tok
+
+    def expect(self, value: str):
+        kind, text = self.next()
+        if text != value:
+            raise TrigSyntaxError(f"expected {value!r}, found {text!r}")
+
+    def is_punct(self, value: str, k: int = 0) -> bool:
+        kind, text = self.peek(k)
+        return kind == "punct" and text == value
+
+    def is_word(self, value: str, k: int = 0) -> bool:
+        kind, text = self.peek(k)
+        return kind == "word" and text.upper() == value
+
+    # -- terms
+    def new_bnode(self) -> str:
+        self.anon += 1
+        return f"_:{self.bprefix}-a{self.anon}"
+
+    def label(self, text: str) -> str:
+        lab = text[2:]
+        if lab not in self.labels:
+            self.labels[lab] = f"_:{self.bprefix}_{lab}"
+        return self.labels[lab]
+
+    def iri(self, kind: str, text: str) -> str:
+        if kind == "iri":
+            return resolve_iri(self.base, _unescape_iri(text[1:-1]))
+        if kind == "pname":
+            prefix, _, local = text.partition(":")
+            if prefix not in self.prefixes:
+                raise TrigSyntaxError(f"undefined prefix {prefix!r}")
+            return self.prefixes[prefix] + _LOCAL_ESC_RE.sub(r"\1", local)
+        raise TrigSyntaxError(f"expected an IRI, found {text!r}")
+
+    def emit(self, s: str, p: str, o: tuple):
+        self.out.append((s, p, o[0], self.graph, o[1], o[2], o[3]))
+
+    # -- grammar
+    def parse(self) -> list[tuple]:
+        while self.peek()[0] is not None:
+            self.statement()
+        return self.out
+
+    def statement(self):
+        kind, text = self.peek()
+        if kind == "lang" and text in ("@prefix", "@base"):
+            self.next()
+            if text == "@prefix":
+                self.prefix_decl()
+            else:
+                self.base_decl()
+            self.expect(".")
+            return
+        if self.is_word("PREFIX"):
+            self.next()
+            self.prefix_decl()
+            return
+        if self.is_word("BASE"):
+            self.next()
+            self.base_decl()
+            return
+        if self.is_word("GRAPH"):
+            self.next()
+            label = self.graph_label()
+            self.wrapped_graph(label)
+            return
+        if self.is_punct("{"):
+            self.wrapped_graph("")
+            return
+        if kind in ("iri", "pname", "bnode", "anon"):
+            # A graph label followed by a block, or the subject of triples.
+            if self.is_punct("{", 1):
+                label = self.graph_label()
+                self.wrapped_graph(label)
+                return
+        self.triples()
+        self.expect(".")
+
+    def prefix_decl(self):
+        kind, text = self.next()
+        if kind != "pname" or not text.endswith(":"):
+            raise TrigSyntaxError(f"bad prefix name {text!r}")
+        kind2, iri = self.next()
+        if kind2 != "iri":
+            raise TrigSyntaxError("prefix needs an IRI")
+        self.prefixes[text[:-1]] = self.iri(kind2, iri)
+
+    def base_decl(self):
+        kind, iri = self.next()
+        if kind != "iri":
+            raise TrigSyntaxError("base needs an IRI")
+        self.base = self.iri(kind, iri)
+
+    def graph_label(self) -> str:
+        kind, text = self.next()
+        if kind in ("iri", "pname"):
+            return self.iri(kind, text)
+        if kind == "bnode":
+            return self.label(text)
+        if kind == "anon":
+            return self.new_bnode()
+        raise TrigSyntaxError(f"bad graph label {text!r}")
+
+    def wrapped_graph(self, label: str):
+        self.expect("{")
+        outer, self.graph = self.graph, label
+        while not self.is_punct("}"):
+            self.triples()
+            if self.is_punct("."):
+                self.next()
+            elif not self.is_punct("}"):
+                raise TrigSyntaxError("expected '.' or '}' in graph block")
+        self.next()
+        self.graph = outer
+
+    def triples(self):
+        if self.is_punct("["):
+            subj = self.property_list_node()
+            if not (self.is_punct(".") or self.is_punct("}")):
+                self.predicate_object_list(subj)
+            return
+        subj = self.subject()
+        self.predicate_object_list(subj)
+
+    def subject(self) -> str:
+        kind, text = self.peek()
+        if kind in ("iri", "pname"):
+            self.next()
+            return self.iri(kind, text)
+        if kind == "bnode":
+            self.next()
+            return self.label(text)
+        if kind == "anon":
+            self.next()
+            return self.new_bnode()
+        if self.is_punct("("):
+            return self.collection()
+        raise TrigSyntaxError(f"bad subject {text!r}")
+
+    def predicate_object_list(self, subj: str):
+        self.verb_objects(subj)
+        while self.is_punct(";"):
+            while self.is_punct(";"):
+                self.next()
+            if self.is_punct(".") or self.is_punct("]") or self.is_punct("}") or self.peek()[0] is None:
+                return
+            self.verb_objects(subj)
+
+    def verb_objects(self, subj: str):
+        kind, text = self.next()
+        if kind == "word" and text == "a":
+            pred = RDF + "type"
+        elif kind in ("iri", "pname"):
+            pred = self.iri(kind, text)
+        else:
+            raise TrigSyntaxError(f"bad predicate {text!r}")
+        self.emit(subj, pred, self.object())
+        while self.is_punct(","):
+            self.next()
+            self.emit(subj, pred, self.object())
+
+    def property_list_node(self) -> str:
+        self.expect("[")
+        node = self.new_bnode()
+        self.predicate_object_list(node)
+        self.expect("]")
+        return node
+
+    def collection(self) -> str:
+        self.expect("(")
+        items = []
+        while not self.is_punct(")"):
+            items.append(self.object())
+        self.next()
+        if not items:
+            return RDF + "nil"
+        head = self.new_bnode()
+        node = head
+        for k, item in enumerate(items):
+            self.emit(node, RDF + "first", item)
+            nxt = self.new_bnode() if k + 1 < len(items) else RDF + "nil"
+            self.emit(node, RDF + "rest", (nxt, "resource", None, None))
+            node = nxt
+        return head
+
+    def object(self) -> tuple:
+        kind, text = self.peek()
+        if kind in ("iri", "pname"):
+            self.next()
+            return (self.iri(kind, text), "resource", None, None)
+        if kind == "bnode":
+            self.next()
+            return (self.label(text), "resource", None, None)
+        if kind == "anon":
+            self.next()
+            return (self.new_bnode(), "resource", None, None)
+        if self.is_punct("["):
+            return (self.property_list_node(), "resource", None, None)
+        if self.is_punct("("):
+            return (self.collection(), "resource", None, None)
+        if kind in ("str2", "str1", "long2", "long1"):
+            self.next()
+            cut = 3 if kind.startswith("long") else 1
+            lex = _unescape(text[cut:-cut])
+            k2, t2 = self.peek()
+            if k2 == "lang" and t2 not in ("@prefix", "@base"):
+                self.next()
+                return (lex, "literal", RDF + "langString", t2[1:])
+            if k2 == "punct" and t2 == "^^":
+                self.next()
+                k3, t3 = self.next()
+                return (lex, "literal", self.iri(k3, t3), None)
+            return (lex, "literal", XSD + "string", None)
+        if kind == "integer":
+            self.next()
+            return (text, "literal", XSD + "integer", None)
+        if kind == "decimal":
+            self.next()
+            return (text, "literal", XSD + "decimal", None)
+        if kind == "double":
+            self.next()
+            return (text, "literal", XSD + "double", None)
+        if kind == "word" and text in ("true", "false"):
+            self.next()
+            return (text, "literal", XSD + "boolean", None)
+        raise TrigSyntaxError(f"bad object {text!r}")
+
+
+def parse_trig(text: str, bnode_prefix: str, base: str | None = None) -> list[tuple]:
+    """Quads ``(s, p, o, g, o_kind, datatype, lang)`` of one document.
+
+    Blank-node labels become ``_:<bnode_prefix>_<label>`` and anonymous
+    nodes ``_:<bnode_prefix>-a<n>``, so nodes of different documents never
+    share a label.  Raises ``TrigSyntaxError`` on any syntax error.
+    """
+    return _Parser(text, bnode_prefix, base).parse()
