@@ -22,7 +22,9 @@ from kgcube.operators import scope
 from kgcube.operators.scope import Contexts
 from kgcube.schema import EDGE_COLUMNS, GROUP_SUFFIX, RESOURCE
 
-_NULL = F.lit(None).cast("string")
+
+def _null():
+    return F.lit(None).cast("string")
 
 
 def group_mapping(members: DataFrame) -> DataFrame:
@@ -49,8 +51,8 @@ def redirect_subject_then_object(edges: DataFrame, mapping: DataFrame) -> DataFr
         F.coalesce(F.col("_go"), F.col("o")).alias("o"),
         F.col("g"),
         F.when(hit_o, F.lit(RESOURCE)).otherwise(F.col("o_kind")).alias("o_kind"),
-        F.when(hit_o, _NULL).otherwise(F.col("datatype")).alias("datatype"),
-        F.when(hit_o, _NULL).otherwise(F.col("lang")).alias("lang"),
+        F.when(hit_o, _null()).otherwise(F.col("datatype")).alias("datatype"),
+        F.when(hit_o, _null()).otherwise(F.col("lang")).alias("lang"),
     )
 
 
@@ -80,8 +82,8 @@ def group_by_property(
         F.concat(F.col("o"), F.lit(GROUP_SUFFIX)).alias("o"),
         F.col("g"),
         F.lit(RESOURCE).alias("o_kind"),
-        _NULL.alias("datatype"),
-        _NULL.alias("lang"),
+        _null().alias("datatype"),
+        _null().alias("lang"),
     )
     rewritten = redirect_subject_then_object(inside.filter(~is_member), group_mapping(members))
     result = members.select(*EDGE_COLUMNS).unionByName(rewritten).unionByName(links)

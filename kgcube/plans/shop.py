@@ -95,7 +95,8 @@ def priority_quantity(quads: DataFrame) -> DataFrame:
     nodes, then ``shop:quantity`` is summed per group and fact context.
     """
     graph = QuadGraph.from_quads(quads).group_by_property(SHOP + "priority", GROUPING_LINK)
-    return graph.aggregate_values(SHOP + "quantity", "SUM").withColumnRenamed("value", "total")
+    totals = graph.aggregate_values(SHOP + "quantity", "SUM").withColumnRenamed("value", "total")
+    return totals.filter(F.col("s").startswith("urn:priority:"))
 
 
 def region_pivot(quads: DataFrame) -> DataFrame:
@@ -107,7 +108,8 @@ def region_pivot(quads: DataFrame) -> DataFrame:
 def balance_by_segment(quads: DataFrame) -> DataFrame:
     """Integer mean balance per market segment: ``(s, avg)``."""
     graph = QuadGraph.from_quads(quads).replace_by_grouping("Customer", "segment")
-    return graph.aggregate_values(SHOP + "balance", "AVG").select("s", F.col("value").alias("avg"))
+    means = graph.aggregate_values(SHOP + "balance", "AVG").select("s", F.col("value").alias("avg"))
+    return means.filter(F.col("s").startswith("urn:segment:"))
 
 
 def _shop_tables(spark, tables: str) -> DataFrame:
@@ -143,7 +145,7 @@ def shop_pivot_region(spark, tables: str) -> DataFrame:
     quads = reduce(DataFrame.unionByName, [
         cells.select(*_quad(F.col("cell"), CUBE + "hasRegion", F.concat(F.lit("urn:region:"), F.col("region").cast("string")), F.lit(GLOBAL_CONTEXT))),
         oc.select(*_quad(order, RDF_TYPE, F.lit(SHOP + "Order"), fact_g)),
-        oc.select(*_quad(order, SHOP + "status", F.coalesce(F.col("o_orderstatus"), F.lit("")), fact_g, LITERAL, XSD_STRING)),
+        oc.select(*_quad(order, SHOP + "placedBy", F.concat(F.lit("urn:customer:"), F.col("o_custkey").cast("string")), fact_g)),
     ])
     return region_pivot(quads)
 
