@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kgcube.functions.literals import canonical_literal
 from kgcube.graph import QuadGraph
 from kgcube.plans import airfield
-from kgcube.plans.workspace import new_run_dir, new_run_id, read_table
+from kgcube.plans.workspace import ensure_parallelism, new_run_dir, new_run_id, read_table
 from kgcube.schema import EDGE_COLUMNS, QUAD_COLUMNS, SPOG
 from kgcube.sources import export, nquads, store, trig
 
@@ -48,7 +48,7 @@ def parse_with_quarantine(lines: DataFrame, out: str) -> tuple[DataFrame, DataFr
 
 def nquads_read(spark: SparkSession, tables: str) -> DataFrame:
     """Delivered N-Quads lines parsed into quads, malformed lines quarantined."""
-    lines = read_table(spark, tables, "nq_lines")
+    lines = ensure_parallelism(read_table(spark, tables, "nq_lines"))
     quads, _ = parse_with_quarantine(lines, new_run_dir(spark, "nquads-read"))
     return quads
 
@@ -97,7 +97,7 @@ def ingest_lines(lines: DataFrame, out: str) -> QuadGraph:
 
 def ingest_nquads_graph(spark: SparkSession, tables: str) -> DataFrame:
     """N-Quads lines ingested into a saved graph; returns its edges."""
-    lines = read_table(spark, tables, "nq_lines")
+    lines = ensure_parallelism(read_table(spark, tables, "nq_lines"))
     return ingest_lines(lines, new_run_dir(spark, "ingest")).edges
 
 
@@ -126,7 +126,7 @@ def export_grouped_nquads(spark: SparkSession, tables: str) -> DataFrame:
 # -------------------------------------------------------------------- TriG
 def parse_corpus(docs: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Parse documents once; write ``<out>/quads`` (distinct) and ``<out>/quarantine``."""
-    parsed = trig.parse_documents(docs).persist()
+    parsed = trig.parse_documents(ensure_parallelism(docs)).persist()
     try:
         trig.failed_documents(parsed, docs).write.mode("errorifexists").parquet(f"{out}/quarantine")
         trig.parsed_quads(parsed).write.mode("errorifexists").parquet(f"{out}/quads")
@@ -145,7 +145,7 @@ def trig_read(spark: SparkSession, tables: str) -> DataFrame:
 def trig_parse_errors(spark: SparkSession, tables: str) -> DataFrame:
     """The documents that do not parse as TriG: ``(doc_id, path)``."""
     docs = read_table(spark, tables, "trig_files")
-    return trig.failed_documents(trig.parse_documents(docs), docs)
+    return trig.failed_documents(trig.parse_documents(ensure_parallelism(docs)), docs)
 
 
 def convert_trig_corpus(spark: SparkSession, tables: str) -> DataFrame:
