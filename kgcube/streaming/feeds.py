@@ -22,11 +22,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kgcube.functions.terms import strict_long
-from kgcube.schema import LINE_SCHEMA, TRIG_SCHEMA
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+
+from kgcube.schema import LINE_SCHEMA, QUAD_SCHEMA, TRIG_SCHEMA
 from kgcube.sources import export, nquads, trig
 from kgcube.sources.store import path_exists
 
 LINE_KEYS = ["file", "line_no", "arrived"]
+PARSED_LINE_SCHEMA = StructType([LINE_SCHEMA["file"], LINE_SCHEMA["line_no"], LINE_SCHEMA["arrived"], *QUAD_SCHEMA.fields])
+QUARANTINE_SCHEMA = StructType([LINE_SCHEMA["file"], LINE_SCHEMA["line_no"], LINE_SCHEMA["arrived"], LINE_SCHEMA["line"]])
+SUM_UPDATES_SCHEMA = StructType([
+    StructField("s", StringType()), StructField("g", StringType()), StructField("total", LongType()),
+    StructField("n", LongType()), StructField("_batch", LongType()),
+])
+DAY_UPDATES_SCHEMA = StructType([
+    StructField("day", DateType()), StructField("file", StringType()), StructField("n_valid", LongType()),
+    StructField("n_malformed", LongType()), StructField("_batch", LongType()),
+])
 WINGSPAN = "http://onto.example.org/airfield#wingspan"
 
 
@@ -41,16 +53,16 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
 
 
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream ``(file, line_no, line, arrived)`` rows from Parquet files arriving under ``path``."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
+    """Stream ``(file, line_no, line, arrived)`` rows from Parquet files arriving anywhere under ``path``."""
+    reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_source_path(spark, path))
 
 
 def read_trig_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream ``(doc_id, path, body, arrived)`` rows from Parquet files arriving under ``path``."""
-    reader = spark.readStream.schema(TRIG_SCHEMA)
+    """Stream ``(doc_id, path, body, arrived)`` rows from Parquet files arriving anywhere under ``path``."""
+    reader = spark.readStream.schema(TRIG_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_source_path(spark, path))
@@ -89,7 +101,11 @@ def start_nquads_ingest(lines: DataFrame, out: str, trigger: dict | None = None)
 
 
 def nquads_ingest_result(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/quads")
+    return spark.read.schema(PARSED_LINE_SCHEMA).parquet(f"{out}/quads")
+
+
+def nquads_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out}/quarantine")
 
 
 # ------------------------------------------------------------- wingspan sum
@@ -109,7 +125,7 @@ def start_wingspan_sum(lines: DataFrame, out: str, predicate: str = WINGSPAN, tr
 
 
 def wingspan_sum_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest_rows(spark.read.parquet(f"{out}/updates"), ["s", "g"]).select("s", "g", "total", "n")
+    return latest_rows(spark.read.schema(SUM_UPDATES_SCHEMA).parquet(f"{out}/updates"), ["s", "g"]).select("s", "g", "total", "n")
 
 
 # --------------------------------------------------------- daily feed counts
@@ -128,7 +144,7 @@ def start_daily_counts(lines: DataFrame, out: str, trigger: dict | None = None)
 
 
 def daily_counts_result(spark: SparkSession, out: str) -> DataFrame:
-    per_file = latest_rows(spark.read.parquet(f"{out}/updates"), ["day", "file"])
+    per_file = latest_rows(spark.read.schema(DAY_UPDATES_SCHEMA).parquet(f"{out}/updates"), ["day", "file"])
     return per_file.groupBy("day").agg(
         F.sum("n_valid").cast("bigint").alias("n_valid"),
         F.sum("n_malformed").cast("bigint").alias("n_malformed"),
@@ -151,7 +167,7 @@ def start_trig_convert(docs: DataFrame, out: str, trigger: dict | None = None) -
 
 
 def trig_convert_result(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.text(f"{out}/nquads").select(F.col("value").alias("line"))
+    return spark.read.schema("value string").text(f"{out}/nquads").select(F.col("value").alias("line"))
 
 
 def run_to_end(queries: list[StreamingQuery] | StreamingQuery) -> None:
