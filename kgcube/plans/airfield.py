@@ -21,7 +21,7 @@ from kgcube.graph import QuadGraph
 from kgcube.operators import scope as scopes_ops
 from kgcube.operators import vertices as vx
 from kgcube.operators.relabel import rename_conflicts as rename_conflict_report
-from kgcube.plans.workspace import read_table
+from kgcube.plans.workspace import new_run_dir, read_table
 from kgcube.schema import EDGE_COLUMNS, LITERAL, QUAD_COLUMNS, RESOURCE, SPOG
 
 # Vocabulary of the airfield notices.
@@ -166,17 +166,25 @@ def replace_by_grouping_redirect(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------- pivot
-def pivot(spark: SparkSession, tables: str) -> DataFrame:
-    """Each cell's location copied onto the availabilities inside it, whole graph."""
+def _pivot_with_report(spark: SparkSession, tables: str, contexts, report_dir: str | None) -> DataFrame:
     graph = graph_of(spark, tables)
-    return _spog(graph.pivot("hasLocation", HAS_LOCATION, "ManoeuvringAreaAvailability"))
+    report = graph.missing_dimensions("hasLocation", "ManoeuvringAreaAvailability", contexts)
+    report.write.mode("errorifexists").parquet(report_dir or new_run_dir(spark, "pivot-missing-location"))
+    return _spog(graph.pivot("hasLocation", HAS_LOCATION, "ManoeuvringAreaAvailability", contexts))
 
 
-def pivot_scoped(spark: SparkSession, tables: str) -> DataFrame:
-    """The location pivot restricted to the 'sample' contexts."""
-    graph = graph_of(spark, tables)
-    contexts = scope_of(spark, tables, "sample")
-    return _spog(graph.pivot("hasLocation", HAS_LOCATION, "ManoeuvringAreaAvailability", contexts))
+def pivot(spark: SparkSession, tables: str, report_dir: str | None = None) -> DataFrame:
+    """Each cell's location copied onto the availabilities inside it, whole graph.
+
+    Contexts whose availabilities have no cell location get no new edge;
+    they are written as a ``(g, n_subjects)`` report to ``report_dir``.
+    """
+    return _pivot_with_report(spark, tables, None, report_dir)
+
+
+def pivot_scoped(spark: SparkSession, tables: str, report_dir: str | None = None) -> DataFrame:
+    """The location pivot restricted to the 'sample' contexts, with the same report."""
+    return _pivot_with_report(spark, tables, scope_of(spark, tables, "sample"), report_dir)
 
 
 def pivot_missing_dimension(spark: SparkSession, tables: str) -> DataFrame:
@@ -262,6 +270,37 @@ def rollup_cells_sum(spark: SparkSession, tables: str) -> DataFrame:
     return graph.aggregate_values(WINGSPAN, "SUM").withColumnRenamed("value", "total")
 
 
+def wingspan_avg_by_interpretation(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean wingspan per interpretation code and cell: replace aircraft by interpretation, then AVG.
+
+    Returns ``(s, g, avg)`` for every interpretation node (or unreplaced
+    aircraft) with wingspans in a context.
+    """
+    graph = graph_of(spark, tables).replace_by_grouping("AircraftCharacteristic", "wingspanInterpretation")
+    return graph.aggregate_values(WINGSPAN, "AVG").withColumnRenamed("value", "avg")
+
+
+def operation_counts_by_usage_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Operations per usage type and cell: replace usages by usage type, then COUNT operations.
+
+    Returns ``(s, g, n_operations)``; ``s`` is the usage type (or the usage
+    itself when it has none).
+    """
+    graph = graph_of(spark, tables).replace_by_grouping("ManoeuvringAreaUsage", "usageType")
+    return graph.aggregate_values(EX + "operation", "COUNT").withColumnRenamed("value", "n_operations")
+
+
+def pivot_date(spark: SparkSession, tables: str) -> DataFrame:
+    """Each cell's date copied onto its availabilities: a pivot onto a typed literal.
+
+    Returns only the new edges with their kind, datatype and language.
+    """
+    from kgcube.operators.pivot import pivot_edges
+
+    graph = graph_of(spark, tables)
+    return pivot_edges(graph.edges, graph.types, "hasDate", EX + "hasDate", "ManoeuvringAreaAvailability")
+
+
 def relabel_context(spark: SparkSession, tables: str) -> DataFrame:
     """Statements moved into new contexts by the rename table, latest decision winning."""
     renames = read_table(spark, tables, "context_renames")

@@ -357,3 +357,26 @@ SELECT file, line_no, arrived, line FROM l
 WHERE NOT regexp_full_match(t, '[ \t]*(#.*)?', 's')
   AND NOT regexp_full_match(t, '{NQUADS_STATEMENT_RE2}', 's')
 """
+
+WINGSPAN_AVG_BY_INTERPRETATION_SQL = f"""
+WITH {_BASE},
+r AS {_replace_step('edges', 'AircraftCharacteristic', 'wingspanInterpretation')}
+SELECT s, g, CAST(SUM({_INT})::HUGEINT // COUNT(*) AS BIGINT) AS avg FROM r WHERE p = '{EX}wingspan' GROUP BY s, g
+"""
+
+OPERATIONS_BY_USAGE_TYPE_SQL = f"""
+WITH {_BASE},
+r AS {_replace_step('edges', 'ManoeuvringAreaUsage', 'usageType')}
+SELECT s, g, COUNT(*) AS n_operations FROM r WHERE p = '{EX}operation' GROUP BY s, g
+"""
+
+DATE_PIVOT_EDGES_SQL = f"""
+WITH {_BASE},
+d AS (SELECT s || '-mod' AS cg, arg_max(struct_pack(o := o, k := o_kind, dt := datatype, l := lang),
+                                         struct_pack(o := o, k := o_kind, dt := datatype, l := lang)) AS v
+      FROM edges WHERE contains(p, 'hasDate') GROUP BY 1),
+typed AS (SELECT DISTINCT s FROM types WHERE contains(type, 'ManoeuvringAreaAvailability')),
+sel AS (SELECT DISTINCT s, g FROM edges WHERE s IN (SELECT s FROM typed))
+SELECT sel.s, '{EX}hasDate' AS p, d.v.o AS o, sel.g, d.v.k AS o_kind, d.v.dt AS datatype, d.v.l AS lang
+FROM sel JOIN d ON sel.g = d.cg
+"""
