@@ -149,11 +149,28 @@ class QuadGraph:
             return QuadGraph(self.edges.persist(), self.types.persist(), self._uses)
         return QuadGraph(self.edges.persist(storage_level), self.types.persist(storage_level), self._uses)
 
-    def checkpoint(self) -> "QuadGraph":
-        """Cut the lineage of a long operator chain (uses ``spark.checkpoint.dir``).
+    def materialize(self, path: str) -> "QuadGraph":
+        """Write the edges as Parquet under ``path`` (which must not exist) and continue from there.
 
-        The vertex lineage is folded into one checkpointed table as well.
+        This cuts the lineage like ``checkpoint`` but computes the edges once,
+        and later steps read a columnar table with filter pushdown.
         """
-        edges = self.edges.checkpoint()
+        self.edges.sortWithinPartitions("g", "p").write.mode("errorifexists").parquet(path)
+        edges = self.edges.sparkSession.read.parquet(path).select(*EDGE_COLUMNS)
+        return QuadGraph(edges, self.types, self._uses + [vx.vertex_uses(edges)])
+
+    def checkpoint(self, include_vertices: bool = False) -> "QuadGraph":
+        """Materialise the edges in ``spark.checkpoint.dir`` and cut their lineage.
+
+        Operators refer to their input several times, so the plan of a long
+        chain grows quickly; checkpointing between steps keeps every step
+        reading one stored table.  With ``include_vertices`` the vertex
+        lineage is folded into a stored table as well.
+        """
+        cached = self.edges.persist()
+        edges = cached.checkpoint()
+        cached.unpersist()
+        if not include_vertices:
+            return QuadGraph(edges, self.types, self._uses + [vx.vertex_uses(edges)])
         uses = reduce(DataFrame.unionByName, self._uses).groupBy("value").agg(F.max("_res").alias("_res")).checkpoint()
         return QuadGraph(edges, self.types, [uses])

@@ -64,12 +64,13 @@ def aggregate(edges: DataFrame, predicate: str, fn: str, contexts: Contexts = No
     """Edges with each subject's inputs replaced by one aggregate edge per context.
 
     Result objects are ``xsd:long`` literals written in decimal without
-    ``+`` or leading zeros.  Every edge that was not an input is kept.
+    ``+`` or leading zeros.  Every edge that was not an input is kept.  The
+    edges are read by two branches of one plan: the inputs, aggregated, and
+    everything else, passed through.
     """
-    values = aggregate_values(edges, predicate, fn, contexts)
-    is_input = F.col("p") == F.lit(predicate)
-    flagged = scope.flag(edges, contexts)
-    kept = flagged.filter(~(is_input & F.col("_in"))).select(*EDGE_COLUMNS)
+    flagged = scope.flag(edges, contexts).withColumn("_input", (F.col("p") == F.lit(predicate)) & F.col("_in"))
+    kept = flagged.filter(~F.col("_input")).select(*EDGE_COLUMNS)
+    values = aggregate_values(flagged.filter(F.col("_input")).select(*EDGE_COLUMNS), predicate, fn)
     results = values.select(
         "s",
         F.lit(predicate).alias("p"),

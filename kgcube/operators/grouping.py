@@ -34,26 +34,16 @@ def group_mapping(members: DataFrame) -> DataFrame:
     )
 
 
-def redirect_subject_then_object(edges: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Replace ``s`` by its mapped node; where ``s`` is unmapped, replace ``o``.
+def _term(s, p, o, g, kind, datatype, lang):
+    return F.struct(s.alias("s"), p.alias("p"), o.alias("o"), g.alias("g"), kind.alias("o_kind"),
+                    datatype.alias("datatype"), lang.alias("lang"))
 
-    ``mapping`` has ``_key`` and ``_group``.  A replaced object becomes a
-    resource.  The object join only considers rows whose subject stayed.
-    """
-    by_s = mapping.select(F.col("_key").alias("_ks"), F.col("_group").alias("_gs"))
-    by_o = mapping.select(F.col("_key").alias("_ko"), F.col("_group").alias("_go"))
-    step = edges.join(by_s, edges["s"] == by_s["_ks"], "left")
-    step = step.join(by_o, (step["o"] == by_o["_ko"]) & step["_gs"].isNull(), "left")
-    hit_o = F.col("_go").isNotNull()
-    return step.select(
-        F.coalesce(F.col("_gs"), F.col("s")).alias("s"),
-        F.col("p"),
-        F.coalesce(F.col("_go"), F.col("o")).alias("o"),
-        F.col("g"),
-        F.when(hit_o, F.lit(RESOURCE)).otherwise(F.col("o_kind")).alias("o_kind"),
-        F.when(hit_o, _null()).otherwise(F.col("datatype")).alias("datatype"),
-        F.when(hit_o, _null()).otherwise(F.col("lang")).alias("lang"),
-    )
+
+def _flagged(edges: DataFrame, contexts: Contexts, keep_out_of_scope: bool) -> DataFrame:
+    """Edges with ``_in``; out-of-scope edges are dropped unless they are to be kept."""
+    if keep_out_of_scope:
+        return scope.flag(edges, contexts)
+    return scope.restrict(edges, contexts).withColumn("_in", F.lit(True))
 
 
 def group_by_property(
@@ -72,24 +62,39 @@ def group_by_property(
     subject replaced when mapped, otherwise its object.  One link
     ``(s, link_predicate, value-Group, g)`` is added per member edge.
     Out-of-scope edges are dropped unless ``keep_out_of_scope``.
+
+    The edges are read once: every edge takes part in a left join on the
+    subject and one on the object, but only rows that may be rewritten can
+    match, and rows that need no object lookup are keyed by their subject,
+    so a frequent member value never piles up in one partition.
     """
-    inside = scope.restrict(edges, contexts)
-    is_member = text_match(F.col("p"), predicate, match)
-    members = inside.filter(is_member)
-    links = members.select(
-        F.col("s"),
-        F.lit(link_predicate).alias("p"),
-        F.concat(F.col("o"), F.lit(GROUP_SUFFIX)).alias("o"),
-        F.col("g"),
-        F.lit(RESOURCE).alias("o_kind"),
-        _null().alias("datatype"),
-        _null().alias("lang"),
+    flagged = _flagged(edges, contexts, keep_out_of_scope and contexts is not None)
+    member = text_match(F.col("p"), predicate, match) & F.col("_in")
+    flagged = flagged.withColumn("_member", member)
+    mapping = group_mapping(flagged.filter(F.col("_member")))
+    by_s = mapping.select(F.col("_key").alias("_ks"), F.col("_group").alias("_gs"))
+    by_o = mapping.select(F.col("_key").alias("_ko"), F.col("_group").alias("_go"))
+
+    rewrite = F.col("_in") & ~F.col("_member")
+    step = flagged.join(by_s, (flagged["s"] == by_s["_ks"]) & rewrite, "left")
+    need_o = rewrite & step["_gs"].isNull()
+    step = step.withColumn("_need_o", need_o).withColumn(
+        "_ok_key", F.when(F.col("_need_o"), F.col("o")).otherwise(F.col("s")))
+    step = step.join(by_o, (step["_ok_key"] == by_o["_ko"]) & step["_need_o"], "left")
+
+    hit_o = F.col("_go").isNotNull()
+    null = _null()
+    kept = _term(F.col("s"), F.col("p"), F.col("o"), F.col("g"), F.col("o_kind"), F.col("datatype"), F.col("lang"))
+    link = _term(F.col("s"), F.lit(link_predicate), F.concat(F.col("o"), F.lit(GROUP_SUFFIX)), F.col("g"),
+                 F.lit(RESOURCE), null, null)
+    rewritten = _term(
+        F.coalesce(F.col("_gs"), F.col("s")), F.col("p"), F.coalesce(F.col("_go"), F.col("o")), F.col("g"),
+        F.when(hit_o, F.lit(RESOURCE)).otherwise(F.col("o_kind")),
+        F.when(hit_o, null).otherwise(F.col("datatype")),
+        F.when(hit_o, null).otherwise(F.col("lang")),
     )
-    rewritten = redirect_subject_then_object(inside.filter(~is_member), group_mapping(members))
-    result = members.select(*EDGE_COLUMNS).unionByName(rewritten).unionByName(links)
-    if keep_out_of_scope and contexts is not None:
-        result = result.unionByName(scope.exclude(edges, contexts).select(*EDGE_COLUMNS))
-    return result
+    rows = F.when(F.col("_member"), F.array(kept, link)).when(F.col("_in"), F.array(rewritten)).otherwise(F.array(kept))
+    return step.select(F.explode(rows).alias("_e")).select(*[F.col(f"_e.{c}").alias(c) for c in EDGE_COLUMNS])
 
 
 def typed_subjects(types: DataFrame, subject_type: str | None, match: str = "contains") -> DataFrame:
@@ -101,12 +106,9 @@ def typed_subjects(types: DataFrame, subject_type: str | None, match: str = "con
     return chosen.select("s").distinct()
 
 
-def replacement_mapping(
-    edges: DataFrame, types: DataFrame, subject_type: str | None, predicate: str, contexts: Contexts, match: str
-) -> DataFrame:
-    """One row per typed subject: its greatest value of ``predicate`` in scope, as a full term."""
-    values = scope.restrict(edges.filter(text_match(F.col("p"), predicate, match)), contexts)
-    values = values.join(typed_subjects(types, subject_type, match), "s", "left_semi")
+def replacement_mapping(flagged: DataFrame, types: DataFrame, subject_type: str | None, is_prop, match: str) -> DataFrame:
+    """One row per typed subject: its greatest in-scope value of the property, as a full term."""
+    values = flagged.filter(F.col("_in") & is_prop).join(typed_subjects(types, subject_type, match), "s", "left_semi")
     best = values.groupBy("s").agg(F.max(F.struct("o", "o_kind", "datatype", "lang")).alias("_t"))
     return best.select(
         F.col("s").alias("_key"),
@@ -136,44 +138,41 @@ def replace_by_grouping(
     unchanged, so the edge count never changes.  The mapping is applied
     once, not transitively.
 
-    Each edge is shuffled at most once by default: edges that can only have
-    their subject replaced join on ``s``, those that can only have their
-    object replaced join on ``o``.
+    By default the edges are read once and shuffled once: each edge looks
+    up the one end that may change (the subject, or for edges of the
+    property the object), and rows that cannot change are keyed by their
+    subject and never match.
     """
-    mapping = replacement_mapping(edges, types, subject_type, predicate, contexts, match)
+    flagged = scope.flag(edges, contexts)
     is_prop = text_match(F.col("p"), predicate, match)
-    inside = scope.restrict(edges, contexts)
-    outside = scope.exclude(edges, contexts).select(*EDGE_COLUMNS) if contexts is not None else None
-
-    by_s = mapping.select("_key", "_to")
-    subj = inside.filter(~is_prop)
-    subj = subj.join(by_s, subj["s"] == by_s["_key"], "left")
-    if redirect_inbound:
-        by_o = mapping.select(
-            F.col("_key").alias("_ko"), F.col("_to").alias("_oo"), F.col("_to_kind").alias("_ok"),
-            F.col("_to_dt").alias("_od"), F.col("_to_lang").alias("_ol"),
-        )
-        subj = subj.join(by_o, (subj["o"] == by_o["_ko"]) & subj["_to"].isNull(), "left")
-        hit = F.col("_ko").isNotNull()
-        part_a = subj.select(
-            F.coalesce(F.col("_to"), F.col("s")).alias("s"), "p",
-            F.when(hit, F.col("_oo")).otherwise(F.col("o")).alias("o"), "g",
-            F.when(hit, F.col("_ok")).otherwise(F.col("o_kind")).alias("o_kind"),
-            F.when(hit, F.col("_od")).otherwise(F.col("datatype")).alias("datatype"),
-            F.when(hit, F.col("_ol")).otherwise(F.col("lang")).alias("lang"),
-        )
-        part_b = inside.filter(is_prop).select(*EDGE_COLUMNS)
-    else:
-        part_a = subj.select(F.coalesce(F.col("_to"), F.col("s")).alias("s"), "p", "o", "g", "o_kind", "datatype", "lang")
-        obj = inside.filter(is_prop)
-        obj = obj.join(mapping, obj["o"] == mapping["_key"], "left")
+    mapping = replacement_mapping(flagged, types, subject_type, is_prop, match)
+    flagged = flagged.withColumn("_subj", F.col("_in") & ~is_prop).withColumn("_obj", F.col("_in") & is_prop)
+    if not redirect_inbound:
+        keyed = flagged.withColumn("_jk", F.when(F.col("_obj"), F.col("o")).otherwise(F.col("s")))
+        step = keyed.join(mapping, (keyed["_jk"] == mapping["_key"]) & keyed["_in"], "left")
         hit = F.col("_key").isNotNull()
-        part_b = obj.select(
-            "s", "p",
-            F.when(hit, F.col("_to")).otherwise(F.col("o")).alias("o"), "g",
-            F.when(hit, F.col("_to_kind")).otherwise(F.col("o_kind")).alias("o_kind"),
-            F.when(hit, F.col("_to_dt")).otherwise(F.col("datatype")).alias("datatype"),
-            F.when(hit, F.col("_to_lang")).otherwise(F.col("lang")).alias("lang"),
+        s_hit, o_hit = hit & F.col("_subj"), hit & F.col("_obj")
+        return step.select(
+            F.when(s_hit, F.col("_to")).otherwise(F.col("s")).alias("s"),
+            "p",
+            F.when(o_hit, F.col("_to")).otherwise(F.col("o")).alias("o"),
+            "g",
+            F.when(o_hit, F.col("_to_kind")).otherwise(F.col("o_kind")).alias("o_kind"),
+            F.when(o_hit, F.col("_to_dt")).otherwise(F.col("datatype")).alias("datatype"),
+            F.when(o_hit, F.col("_to_lang")).otherwise(F.col("lang")).alias("lang"),
         )
-    result = part_a.unionByName(part_b)
-    return result.unionByName(outside) if outside is not None else result
+    by_s = mapping.select(F.col("_key").alias("_ks"), F.col("_to").alias("_ts"))
+    step = flagged.join(by_s, (flagged["s"] == by_s["_ks"]) & flagged["_subj"], "left")
+    step = step.withColumn("_need_o", F.col("_subj") & F.col("_ts").isNull())
+    step = step.withColumn("_ok_key", F.when(F.col("_need_o"), F.col("o")).otherwise(F.col("s")))
+    step = step.join(mapping, (step["_ok_key"] == mapping["_key"]) & step["_need_o"], "left")
+    o_hit = F.col("_key").isNotNull()
+    return step.select(
+        F.coalesce(F.col("_ts"), F.col("s")).alias("s"),
+        "p",
+        F.when(o_hit, F.col("_to")).otherwise(F.col("o")).alias("o"),
+        "g",
+        F.when(o_hit, F.col("_to_kind")).otherwise(F.col("o_kind")).alias("o_kind"),
+        F.when(o_hit, F.col("_to_dt")).otherwise(F.col("datatype")).alias("datatype"),
+        F.when(o_hit, F.col("_to_lang")).otherwise(F.col("lang")).alias("lang"),
+    )

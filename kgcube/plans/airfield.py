@@ -195,6 +195,7 @@ def pivot_missing_dimension(spark: SparkSession, tables: str) -> DataFrame:
 def pivot_then_group_location(spark: SparkSession, tables: str) -> DataFrame:
     """Availabilities sliced by aerodrome: location pivot, then grouping by that location."""
     graph = graph_of(spark, tables).pivot("hasLocation", HAS_LOCATION, "ManoeuvringAreaAvailability")
+    graph = graph.materialize(new_run_dir(spark, "pivoted"))
     return _spog(graph.group_by_property(HAS_LOCATION, GROUPING_LINK))
 
 
@@ -250,23 +251,18 @@ def replace_then_count(spark: SparkSession, tables: str) -> DataFrame:
 
 def operator_chain_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Two replacements, a grouping and a count, as ``(s, g, total)``."""
-    graph = (
-        graph_of(spark, tables)
-        .replace_by_grouping("ManoeuvringAreaUsage", "usageType")
-        .replace_by_grouping("AircraftCharacteristic", "wingspanInterpretation")
-        .group_by_property("operationalStatus", GROUPING_LINK)
-    )
+    work = new_run_dir(spark, "operator-chain")
+    graph = graph_of(spark, tables).replace_by_grouping("ManoeuvringAreaUsage", "usageType").materialize(f"{work}/round1")
+    graph = graph.replace_by_grouping("AircraftCharacteristic", "wingspanInterpretation").materialize(f"{work}/round2")
+    graph = graph.group_by_property("operationalStatus", GROUPING_LINK)
     return graph.aggregate_values(WINGSPAN, "COUNT").withColumnRenamed("value", "total")
 
 
 def rollup_cells_sum(spark: SparkSession, tables: str) -> DataFrame:
     """Cells rolled up to aerodrome-month contexts, aircraft replaced by interpretation, wingspans summed."""
     renames = read_table(spark, tables, "context_renames")
-    graph = (
-        graph_of(spark, tables)
-        .relabel_contexts(renames)
-        .replace_by_grouping("AircraftCharacteristic", "wingspanInterpretation")
-    )
+    graph = graph_of(spark, tables).relabel_contexts(renames).materialize(new_run_dir(spark, "rolled-up"))
+    graph = graph.replace_by_grouping("AircraftCharacteristic", "wingspanInterpretation")
     return graph.aggregate_values(WINGSPAN, "SUM").withColumnRenamed("value", "total")
 
 
