@@ -39,13 +39,6 @@ def _term(s, p, o, g, kind, datatype, lang):
                     datatype.alias("datatype"), lang.alias("lang"))
 
 
-def _flagged(edges: DataFrame, contexts: Contexts, keep_out_of_scope: bool) -> DataFrame:
-    """Edges with ``_in``; out-of-scope edges are dropped unless they are to be kept."""
-    if keep_out_of_scope:
-        return scope.flag(edges, contexts)
-    return scope.restrict(edges, contexts).withColumn("_in", F.lit(True))
-
-
 def group_by_property(
     edges: DataFrame,
     predicate: str,
@@ -63,38 +56,45 @@ def group_by_property(
     ``(s, link_predicate, value-Group, g)`` is added per member edge.
     Out-of-scope edges are dropped unless ``keep_out_of_scope``.
 
-    The edges are read once: every edge takes part in a left join on the
-    subject and one on the object, but only rows that may be rewritten can
-    match, and rows that need no object lookup are keyed by their subject,
-    so a frequent member value never piles up in one partition.
+    Only non-member in-scope edges go through the two lookups (subject,
+    then object where the subject stayed); rows that need no object lookup
+    are keyed by their subject, so they never pile up on a frequent value.
+    Members and their links come from a separate branch, so a later filter
+    on the predicate still reaches the scan.
     """
-    flagged = _flagged(edges, contexts, keep_out_of_scope and contexts is not None)
+    keep = keep_out_of_scope and contexts is not None
+    flagged = scope.flag(edges, contexts) if keep else scope.restrict(edges, contexts).withColumn("_in", F.lit(True))
     member = text_match(F.col("p"), predicate, match) & F.col("_in")
-    flagged = flagged.withColumn("_member", member)
-    mapping = group_mapping(flagged.filter(F.col("_member")))
+    members = flagged.filter(member)
+    mapping = group_mapping(members)
     by_s = mapping.select(F.col("_key").alias("_ks"), F.col("_group").alias("_gs"))
     by_o = mapping.select(F.col("_key").alias("_ko"), F.col("_group").alias("_go"))
 
-    rewrite = F.col("_in") & ~F.col("_member")
-    step = flagged.join(by_s, (flagged["s"] == by_s["_ks"]) & rewrite, "left")
-    need_o = rewrite & step["_gs"].isNull()
-    step = step.withColumn("_need_o", need_o).withColumn(
-        "_ok_key", F.when(F.col("_need_o"), F.col("o")).otherwise(F.col("s")))
+    others = flagged.filter(F.col("_in") & ~member)
+    step = others.join(by_s, others["s"] == by_s["_ks"], "left")
+    step = step.withColumn("_need_o", step["_gs"].isNull())
+    step = step.withColumn("_ok_key", F.when(F.col("_need_o"), F.col("o")).otherwise(F.col("s")))
     step = step.join(by_o, (step["_ok_key"] == by_o["_ko"]) & step["_need_o"], "left")
-
     hit_o = F.col("_go").isNotNull()
     null = _null()
+    rewritten = step.select(
+        F.coalesce(F.col("_gs"), F.col("s")).alias("s"),
+        "p",
+        F.coalesce(F.col("_go"), F.col("o")).alias("o"),
+        "g",
+        F.when(hit_o, F.lit(RESOURCE)).otherwise(F.col("o_kind")).alias("o_kind"),
+        F.when(hit_o, null).otherwise(F.col("datatype")).alias("datatype"),
+        F.when(hit_o, null).otherwise(F.col("lang")).alias("lang"),
+    )
     kept = _term(F.col("s"), F.col("p"), F.col("o"), F.col("g"), F.col("o_kind"), F.col("datatype"), F.col("lang"))
     link = _term(F.col("s"), F.lit(link_predicate), F.concat(F.col("o"), F.lit(GROUP_SUFFIX)), F.col("g"),
                  F.lit(RESOURCE), null, null)
-    rewritten = _term(
-        F.coalesce(F.col("_gs"), F.col("s")), F.col("p"), F.coalesce(F.col("_go"), F.col("o")), F.col("g"),
-        F.when(hit_o, F.lit(RESOURCE)).otherwise(F.col("o_kind")),
-        F.when(hit_o, null).otherwise(F.col("datatype")),
-        F.when(hit_o, null).otherwise(F.col("lang")),
-    )
-    rows = F.when(F.col("_member"), F.array(kept, link)).when(F.col("_in"), F.array(rewritten)).otherwise(F.array(kept))
-    return step.select(F.explode(rows).alias("_e")).select(*[F.col(f"_e.{c}").alias(c) for c in EDGE_COLUMNS])
+    with_links = members.select(F.explode(F.array(kept, link)).alias("_e")).select(
+        *[F.col(f"_e.{c}").alias(c) for c in EDGE_COLUMNS])
+    result = rewritten.unionByName(with_links)
+    if keep:
+        result = result.unionByName(flagged.filter(~F.col("_in")).select(*EDGE_COLUMNS))
+    return result
 
 
 def typed_subjects(types: DataFrame, subject_type: str | None, match: str = "contains") -> DataFrame:
