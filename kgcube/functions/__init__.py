@@ -1,6 +1,6 @@
 """Column expressions: term matching, ids, escaping and literal values."""
 
-from kgcube.functions.literals import canonical_literal
+from kgcube.functions.literals import canonical_literals
 from kgcube.functions.terms import (
     escape_literal,
     is_long_text,
@@ -16,7 +16,7 @@ from kgcube.functions.terms import (
 )
 
 __all__ = [
-    "canonical_literal",
+    "canonical_literals",
     "escape_literal",
     "is_long_text",
     "nquads_line",

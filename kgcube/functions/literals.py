@@ -14,7 +14,7 @@ All work is done with JVM string and cast expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgcube.schema import LITERAL, XSD, XSD_BOOLEAN, XSD_DECIMAL, XSD_DOUBLE, XSD_FLOAT
@@ -73,30 +73,84 @@ def _canonical_decimal(o: Column) -> Column:
     return F.when(o.rlike(_DEC_VALID), text)
 
 
-def _canonical_floating(o: Column, sql_type: str) -> Column:
-    as_text = o.try_cast(sql_type).cast("string")
-    as_text = (
-        F.when(as_text == F.lit("Infinity"), F.lit("INF"))
-        .when(as_text == F.lit("-Infinity"), F.lit("-INF"))
-        .otherwise(as_text)
+_SCI = r"^(-?)([0-9])(?:\.([0-9]+))?e([+-][0-9]+)$"
+
+
+def _shortest_text(column: str, sql_type: str, max_digits: int) -> Column:
+    """The value of ``column`` in scientific notation with the fewest significant digits that read back equal.
+
+    The candidates with 1 to ``max_digits`` digits are built as one array, so
+    the generated code stays small whatever the number of candidates.
+    """
+    formats = ", ".join(f"'%.{p - 1}e'" for p in range(1, max_digits + 1))
+    return F.expr(
+        f"coalesce(get(filter(transform(array({formats}), f -> format_string(f, {column})), "
+        f"c -> try_cast(c AS {sql_type.upper()}) = {column}), 0), format_string('%.{max_digits - 1}e', {column}))"
+    )
+
+
+def _floating_layout(v: Column, sci: Column) -> Column:
+    """Lay out shortest digits: plain for 0.001 <= |v| < 10^7, else d.dddE±n."""
+    sign = F.regexp_extract(sci, _SCI, 1)
+    lead = F.regexp_extract(sci, _SCI, 2)
+    rest = F.regexp_extract(sci, _SCI, 3)
+    exp = F.regexp_extract(sci, _SCI, 4).cast("int")
+    digits = F.concat(lead, rest)
+    e_form = F.concat(sign, lead, F.lit("."), F.when(rest == F.lit(""), F.lit("0")).otherwise(rest),
+                      F.lit("E"), exp.cast("string"))
+    padded = F.rpad(digits, F.greatest(exp + 1, F.length(digits)), "0")
+    int_part = F.when(exp >= 0, F.substring(padded, F.lit(1), exp + 1)).otherwise(F.lit("0"))
+    frac = F.when(exp >= 0, padded.substr(exp + 2, F.lit(1 << 20))).otherwise(
+        F.concat(F.repeat(F.lit("0"), -exp - 1), digits))
+    frac = F.when(frac == F.lit(""), F.lit("0")).otherwise(frac)
+    plain = F.concat(sign, int_part, F.lit("."), frac)
+    magnitude = F.abs(v)
+    return (
+        F.when(v == F.lit(0), v.cast("string"))
+        .when(F.isnan(v), F.lit("NaN"))
+        .when(v == F.lit(float("inf")), F.lit("INF"))
+        .when(v == F.lit(float("-inf")), F.lit("-INF"))
+        .when((magnitude >= F.lit(1e-3)) & (magnitude < F.lit(1e7)), plain)
+        .otherwise(e_form)
     )
+
+
+def _special_floating(o: Column) -> Column:
     return (
         F.when(o.isin("INF", "+INF"), F.lit("INF"))
         .when(o == F.lit("-INF"), F.lit("-INF"))
         .when(o == F.lit("NaN"), F.lit("NaN"))
-        .when(o.rlike(_DOUBLE_VALID), as_text)
     )
 
 
-def canonical_literal(o: Column, o_kind: Column, datatype: Column) -> Column:
-    """The object text in canonical value form, or unchanged when not applicable."""
-    local = F.when(datatype.startswith(XSD), F.substring(datatype, len(XSD) + 1, 1 << 20))
+def canonical_literals(df: DataFrame, o: str = "o", o_kind: str = "o_kind", datatype: str = "datatype") -> DataFrame:
+    """``df`` with column ``o`` in canonical value form; all other columns unchanged.
+
+    Floating-point values go through small staged columns (the parsed value,
+    then its shortest digits) so that every expression stays small enough
+    for whole-stage code generation.
+    """
+    cols = df.columns
+    obj, kind, dt = F.col(o), F.col(o_kind), F.col(datatype)
+    is_lit = kind == F.lit(LITERAL)
+    is_double = is_lit & (dt == F.lit(XSD_DOUBLE)) & obj.rlike(_DOUBLE_VALID)
+    is_float = is_lit & (dt == F.lit(XSD_FLOAT)) & obj.rlike(_DOUBLE_VALID)
+    staged = df.withColumn("_kg_d", F.when(is_double, obj.try_cast("double"))).withColumn(
+        "_kg_f", F.when(is_float, obj.try_cast("float")))
+    staged = staged.withColumn(
+        "_kg_sci",
+        F.when(F.col("_kg_d").isNotNull(), _shortest_text("_kg_d", "double", 17))
+        .when(F.col("_kg_f").isNotNull(), _shortest_text("_kg_f", "float", 9)),
+    )
+    value = F.coalesce(F.col("_kg_d"), F.col("_kg_f").cast("double"))
+    floating = F.coalesce(_special_floating(obj), _floating_layout(value, F.col("_kg_sci")))
+    local = F.when(dt.startswith(XSD), F.substring(dt, len(XSD) + 1, 1 << 20))
     canon = (
-        F.when(local.isin(*INTEGER_TYPE_BOUNDS), _canonical_integer(o, local))
-        .when(datatype == F.lit(XSD_DECIMAL), _canonical_decimal(o))
-        .when(datatype == F.lit(XSD_DOUBLE), _canonical_floating(o, "double"))
-        .when(datatype == F.lit(XSD_FLOAT), _canonical_floating(o, "float"))
-        .when(datatype == F.lit(XSD_BOOLEAN),
-              F.when(o == F.lit("1"), F.lit("true")).when(o == F.lit("0"), F.lit("false")))
+        F.when(local.isin(*INTEGER_TYPE_BOUNDS), _canonical_integer(obj, local))
+        .when(dt == F.lit(XSD_DECIMAL), _canonical_decimal(obj))
+        .when(dt.isin(XSD_DOUBLE, XSD_FLOAT), F.when(F.col("_kg_sci").isNotNull() | _special_floating(obj).isNotNull(), floating))
+        .when(dt == F.lit(XSD_BOOLEAN),
+              F.when(obj == F.lit("1"), F.lit("true")).when(obj == F.lit("0"), F.lit("false")))
     )
-    return F.when(o_kind == F.lit(LITERAL), F.coalesce(canon, o)).otherwise(o)
+    out = F.when(is_lit, F.coalesce(canon, obj)).otherwise(obj)
+    return staged.select(*[out.alias(c) if c == o else F.col(c) for c in cols])

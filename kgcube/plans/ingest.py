@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgcube.functions.literals import canonical_literal
+from kgcube.functions.literals import canonical_literals
 from kgcube.graph import QuadGraph
 from kgcube.plans import airfield
 from kgcube.plans.workspace import ensure_parallelism, new_run_dir, new_run_id, read_table
@@ -27,9 +27,7 @@ LINE_KEYS = ["file", "line_no", "arrived"]
 
 def normalize_literals(quads: DataFrame) -> DataFrame:
     """Quads with literal objects in canonical value form; other columns unchanged."""
-    cols = [canonical_literal(F.col("o"), F.col("o_kind"), F.col("datatype")).alias("o") if c == "o" else F.col(c)
-            for c in quads.columns]
-    return quads.select(*cols)
+    return canonical_literals(quads)
 
 
 def parse_with_quarantine(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:

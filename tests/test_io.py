@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from kgcube.functions.literals import canonical_literal
+from kgcube.functions.literals import canonical_literals
 from kgcube.graph import QuadGraph
 from kgcube.schema import LINE_SCHEMA, QUAD_COLUMNS, QUAD_SCHEMA
 from kgcube.sources import export, nquads, store, trig
@@ -92,18 +92,22 @@ def test_group_nodes_are_encoded_as_iris(spark):
     ("012.50", "decimal", "12.5"), ("3", "decimal", "3.0"), ("-0.0", "decimal", "0.0"), (".5", "decimal", "0.5"),
     ("1.2E2", "double", "120.0"), ("1e7", "double", "1.0E7"), ("0.0001", "double", "1.0E-4"),
     ("INF", "double", "INF"), ("abc", "double", "abc"), ("0.1", "float", "0.1"),
+    ("2e23", "double", "2.0E23"), ("8.41e21", "double", "8.41E21"), ("1e23", "double", "1.0E23"),
+    ("9999999.999", "double", "9999999.999"), ("123456789012345678", "double", "1.2345678901234568E17"),
+    ("100", "double", "100.0"), ("-0.5", "double", "-0.5"), ("1e-300", "double", "1.0E-300"),
+    ("0.00099999", "double", "9.9999E-4"), ("-0", "double", "-0.0"), ("1e400", "double", "INF"),
+    ("3.4028235E38", "float", "3.4028235E38"), ("1.1E7", "float", "1.1E7"),
     ("1", "boolean", "true"), ("0", "boolean", "false"), ("true", "boolean", "true"), ("yes", "boolean", "yes"),
     ("2026-01-01", "date", "2026-01-01"),
 ])
 def test_canonical_literal_forms(spark, o, datatype, expected):
     df = spark.createDataFrame([(o, "literal", XSD + datatype)], "o string, o_kind string, datatype string")
-    got = df.select(canonical_literal(F.col("o"), F.col("o_kind"), F.col("datatype")).alias("c")).first().c
-    assert got == expected
+    assert canonical_literals(df).first().o == expected
 
 
 def test_resources_are_never_normalized(spark):
     df = spark.createDataFrame([("036", "resource", None)], "o string, o_kind string, datatype string")
-    assert df.select(canonical_literal(F.col("o"), F.col("o_kind"), F.col("datatype")).alias("c")).first().c == "036"
+    assert canonical_literals(df).first().o == "036"
 
 
 # Made-up TriG documents for the reader.
