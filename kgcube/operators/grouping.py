@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kgcube.functions.terms import text_match
 from kgcube.operators import scope
+from kgcube.operators.lookup import lookup_table
 from kgcube.operators.scope import Contexts
 from kgcube.schema import EDGE_COLUMNS, GROUP_SUFFIX, RESOURCE
 
@@ -29,9 +30,10 @@ def _null():
 
 def group_mapping(members: DataFrame) -> DataFrame:
     """One row per member subject: ``_key`` and its group node ``_group``."""
-    return members.groupBy("s").agg(F.max("o").alias("_value")).select(
+    mapping = members.groupBy("s").agg(F.max("o").alias("_value")).select(
         F.col("s").alias("_key"), F.concat(F.col("_value"), F.lit(GROUP_SUFFIX)).alias("_group")
     )
+    return lookup_table(mapping, "_key")
 
 
 def _term(s, p, o, g, kind, datatype, lang):
@@ -103,20 +105,21 @@ def typed_subjects(types: DataFrame, subject_type: str | None, match: str = "con
     Untyped subjects never match; ``None`` selects every typed subject.
     """
     chosen = types if subject_type is None else types.filter(text_match(F.col("type"), subject_type, match))
-    return chosen.select("s").distinct()
+    return lookup_table(chosen.select("s").distinct(), "s")
 
 
 def replacement_mapping(flagged: DataFrame, types: DataFrame, subject_type: str | None, is_prop, match: str) -> DataFrame:
     """One row per typed subject: its greatest in-scope value of the property, as a full term."""
     values = flagged.filter(F.col("_in") & is_prop).join(typed_subjects(types, subject_type, match), "s", "left_semi")
     best = values.groupBy("s").agg(F.max(F.struct("o", "o_kind", "datatype", "lang")).alias("_t"))
-    return best.select(
+    mapping = best.select(
         F.col("s").alias("_key"),
         F.col("_t.o").alias("_to"),
         F.col("_t.o_kind").alias("_to_kind"),
         F.col("_t.datatype").alias("_to_dt"),
         F.col("_t.lang").alias("_to_lang"),
     )
+    return lookup_table(mapping, "_key")
 
 
 def replace_by_grouping(

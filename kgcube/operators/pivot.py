@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kgcube.functions.terms import text_match
 from kgcube.operators import scope
 from kgcube.operators.grouping import typed_subjects
+from kgcube.operators.lookup import lookup_table
 from kgcube.operators.scope import Contexts
 from kgcube.schema import CELL_CONTEXT_SUFFIX, EDGE_COLUMNS
 
@@ -28,7 +29,8 @@ def dimension_values(edges: DataFrame, dimension: str, contexts: Contexts = None
         "_cell_g", F.concat(F.col("s"), F.lit(CELL_CONTEXT_SUFFIX))
     )
     dims = scope.restrict(dims, contexts, column="_cell_g")
-    return dims.groupBy("_cell_g").agg(F.max(F.struct("o", "o_kind", "datatype", "lang")).alias("_d"))
+    best = dims.groupBy("_cell_g").agg(F.max(F.struct("o", "o_kind", "datatype", "lang")).alias("_d"))
+    return lookup_table(best, "_cell_g")
 
 
 def selected_pairs(

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kgcube.operators.lookup import lookup_table
+
 
 def winning_renames(renames: DataFrame) -> DataFrame:
     """``(old_g, new_g)``: one row per renamed context, latest decision winning."""
-    return renames.groupBy("old_g").agg(
-        F.max(F.struct("renamed_at", "new_g")).alias("_w")
-    ).select("old_g", F.col("_w.new_g").alias("new_g"))
+    win = renames.groupBy("old_g").agg(F.max(F.struct("renamed_at", "new_g")).alias("_w"))
+    return lookup_table(win.select("old_g", F.col("_w.new_g").alias("new_g")), "old_g")
 
 
 def rename_conflicts(renames: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgcube.functions.terms import vertex_id
+from kgcube.operators.lookup import lookup_table
 from kgcube.schema import EDGE_COLUMNS, LITERAL, RDF_TYPE, RESOURCE
 
 
@@ -61,8 +62,8 @@ def typed_vertices(types: DataFrame) -> DataFrame:
 
 
 def greatest_types(types: DataFrame) -> DataFrame:
-    """``(_ts, _type)``: the greatest type of each typed subject."""
-    return types.groupBy("s").agg(F.max("type").alias("_type")).withColumnRenamed("s", "_ts")
+    """``(_ts, _type)``: the greatest type of each typed subject, as a lookup table."""
+    return lookup_table(types.groupBy("s").agg(F.max("type").alias("_type")).withColumnRenamed("s", "_ts"), "_ts")
 
 
 def vertex_table(uses: DataFrame, types: DataFrame) -> DataFrame:
