@@ -252,8 +252,8 @@ def replace_then_count(spark: SparkSession, tables: str) -> DataFrame:
 def operator_chain_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Two replacements, a grouping and a count, as ``(s, g, total)``."""
     work = new_run_dir(spark, "operator-chain")
-    graph = graph_of(spark, tables).replace_by_grouping("ManoeuvringAreaUsage", "usageType").materialize(f"{work}/round1")
-    graph = graph.replace_by_grouping("AircraftCharacteristic", "wingspanInterpretation").materialize(f"{work}/round2")
+    graph = graph_of(spark, tables).replace_by_grouping("ManoeuvringAreaUsage", "usageType").materialize(f"{work}/step1")
+    graph = graph.replace_by_grouping("AircraftCharacteristic", "wingspanInterpretation").materialize(f"{work}/step2")
     graph = graph.group_by_property("operationalStatus", GROUPING_LINK)
     return graph.aggregate_values(WINGSPAN, "COUNT").withColumnRenamed("value", "total")
 

@@ -22,6 +22,7 @@ def lines_df(spark, lines):
 
 
 def test_nquads_lines_parse_skip_and_quarantine(spark):
+    # Made-up lines for the reader; the last four are deliberately malformed.
     lines = [
         "# a comment",
         "   # an indented comment",

@@ -14,6 +14,7 @@ def delivery(spark, folder, name, file, lines, arrived):
     spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.parquet(f"{folder}/{name}")
 
 
+# Made-up deliveries; the last line of the first one is deliberately malformed.
 FILE_A = [
     "# feed",
     f"<urn:k1> <{W}> \"10\"^^<http://www.w3.org/2001/XMLSchema#integer> <urn:c1-mod> .",
