@@ -33,6 +33,7 @@ USAGE_TYPE_NODE = EX + "usage-type"
 
 
 def quads_of(spark: SparkSession, tables: str) -> DataFrame:
+    """The quad table of ``tables``."""
     return read_table(spark, tables, "quads").select(*QUAD_COLUMNS)
 
 

@@ -59,7 +59,7 @@ def nquads_line_errors(spark: SparkSession, tables: str) -> DataFrame:
 
 def literal_values(spark: SparkSession, tables: str) -> DataFrame:
     """The quad table with literal values in canonical form."""
-    return normalize_literals(airfield.quads_of(spark, tables))
+    return normalize_literals(ensure_parallelism(airfield.quads_of(spark, tables)))
 
 
 def nquads_export(spark: SparkSession, tables: str) -> DataFrame:
