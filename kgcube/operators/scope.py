@@ -30,14 +30,14 @@ def restrict(df: DataFrame, contexts: Contexts, column: str = "g") -> DataFrame:
         return df.join(names, df[column] == names["_scope_g"], "left_semi")
     names = sorted(set(contexts))
     if not names:
-        return df.limit(0)
+        return df.filter(F.lit(False))
     return df.filter(F.col(column).isin(names))
 
 
 def exclude(df: DataFrame, contexts: Contexts, column: str = "g") -> DataFrame:
     """Rows whose ``column`` is not one of the selected contexts."""
     if contexts is None:
-        return df.limit(0)
+        return df.filter(F.lit(False))
     if isinstance(contexts, DataFrame):
         names = _names(contexts)
         return df.join(names, df[column] == names["_scope_g"], "left_anti")

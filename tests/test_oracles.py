@@ -76,3 +76,20 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_dir, tables, job, sql):
     folder = data_dir / tables
     assert_same_bag(spark_rows(job(spark, str(folder))), duckdb_rows(folder, sql), job.__name__)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_approximate_distinct_counts_are_close(spark, data_dir, tables):
+    from pyspark.sql import functions as F
+
+    folder = str(data_dir / tables)
+    edges = airfield.graph_of(spark, folder).edges
+    for job, key, col, counted in [
+        (airfield.approx_distinct_subjects, "g", "n_subjects", "s"),
+        (airfield.approx_distinct_objects, "p", "n_objects", "o"),
+    ]:
+        exact = edges.groupBy(key).agg(F.count_distinct(counted).alias("x"))
+        rows = job(spark, folder).join(exact, key, "full_outer").collect()
+        for r in rows:
+            assert r[col] is not None and r.x is not None
+            assert (r[col] == r.x) if r.x <= 100 else abs(r[col] - r.x) <= 0.05 * r.x
