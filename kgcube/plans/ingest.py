@@ -30,13 +30,18 @@ def normalize_literals(quads: DataFrame) -> DataFrame:
     return canonical_literals(quads)
 
 
-def parse_with_quarantine(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Parse lines once, writing ``<out>/quads`` and ``<out>/quarantine``; returns both, read back."""
+def parse_with_quarantine(lines: DataFrame, out: str, keys: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse lines once, writing ``<out>/quads`` and ``<out>/quarantine``; returns both, read back.
+
+    ``keys`` are the columns that identify a line (by default file, line
+    number and arrival time); they are kept on quads and quarantined lines.
+    """
+    keys = LINE_KEYS if keys is None else keys
     classified = nquads.classify_lines(lines).persist()
     try:
-        bad = classified.filter(F.col("_status") == F.lit("bad")).select(*LINE_KEYS, "line")
+        bad = classified.filter(F.col("_status") == F.lit("bad")).select(*keys, "line")
         bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
-        ok = nquads.quads_of_classified(classified, keep=LINE_KEYS)
+        ok = nquads.quads_of_classified(classified, keep=keys)
         ok.write.mode("errorifexists").parquet(f"{out}/quads")
     finally:
         classified.unpersist()
@@ -83,16 +88,25 @@ def graph_snapshot(spark: SparkSession, tables: str, label: str = "notices", run
     return store.load_graph(spark, path).edges
 
 
-def ingest_lines(lines: DataFrame, out: str) -> QuadGraph:
+def ingest_lines(lines: DataFrame, out: str, keys: list[str] | None = None) -> QuadGraph:
     """Parse, quarantine, normalize and save a graph under ``out``; returns the saved graph."""
     if store.path_exists(lines.sparkSession, out):
         raise FileExistsError(f"ingest output already exists: {out}")
-    quads, _ = parse_with_quarantine(lines, f"{out}/parsed")
+    quads, _ = parse_with_quarantine(lines, f"{out}/parsed", keys)
     graph = QuadGraph.from_quads(normalize_literals(quads.select(*QUAD_COLUMNS)))
     store.save_graph(graph, f"{out}/graph")
     return store.load_graph(lines.sparkSession, f"{out}/graph")
 
 
+def ingest_nquads_files(spark: SparkSession, path: str, out: str) -> QuadGraph:
+    """N-Quads text files under ``path`` ingested into a graph saved under ``out``.
+
+    Large files are split across tasks; malformed lines are quarantined
+    with their file name under ``<out>/parsed/quarantine``.
+    """
+    return ingest_lines(nquads.read_nquads_text(spark, path), out, keys=["file"])
+
+
 def ingest_nquads_graph(spark: SparkSession, tables: str) -> DataFrame:
     """N-Quads lines ingested into a saved graph; returns its edges."""
     lines = ensure_parallelism(read_table(spark, tables, "nq_lines"))
@@ -161,3 +175,16 @@ def trig_ingest_graph(spark: SparkSession, tables: str) -> DataFrame:
     graph = QuadGraph.from_quads(normalize_literals(quads.select(*QUAD_COLUMNS)))
     store.save_graph(graph, f"{out}/graph")
     return store.load_graph(spark, f"{out}/graph").edges
+
+
+def convert_trig_files(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """TriG files under ``path`` converted to N-Quads text under ``<out>/nquads``, one line per distinct quad.
+
+    Each file is one document (files are never split); documents that do
+    not parse are listed under ``<out>/parsed/quarantine``.
+    """
+    if store.path_exists(spark, out):
+        raise FileExistsError(f"conversion output already exists: {out}")
+    quads, _ = parse_corpus(trig.read_trig_files(spark, path), f"{out}/parsed")
+    export.write_lines(export.nquads_lines(quads), f"{out}/nquads")
+    return spark.read.text(f"{out}/nquads").select(F.col("value").alias("line"))

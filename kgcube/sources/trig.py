@@ -67,7 +67,7 @@ def failed_documents(parsed: DataFrame, docs: DataFrame) -> DataFrame:
 
 def read_trig_files(spark, path: str) -> DataFrame:
     """``(doc_id, path, body)`` from TriG files, one row per file (files are not split)."""
-    raw = spark.read.option("wholetext", "true").text(path).select(
+    raw = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("path"), F.col("value").alias("body")
     )
     return raw.select(F.xxhash64("path").alias("doc_id"), "path", "body")

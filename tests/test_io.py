@@ -211,3 +211,26 @@ def test_snapshot_is_never_overwritten(spark, scratch):
     with pytest.raises(FileExistsError):
         store.save_snapshot(other, scratch, "label", "run1")
     assert sorted(tuple(r) for r in spark.read.parquet(f"{path}/edges").collect()) == before
+
+
+def test_nquads_and_trig_files_are_ingested(spark, scratch):
+    from kgcube.plans import ingest
+
+    src = f"{scratch}/nq"
+    # Made-up N-Quads files; one line is deliberately malformed.
+    spark.createDataFrame([
+        ("<urn:a> <urn:p> \"036\"^^<http://www.w3.org/2001/XMLSchema#integer> <urn:g> .",),
+        ("<urn:a> <http://www.w3.org/1999/02/22-rdf-syntax-ns#type> <urn:T> <urn:g> .",),
+        ("<urn:a> <urn:p> <urn:b>",),
+        ("# comment",),
+    ], "value string").coalesce(1).write.text(src)
+    graph = ingest.ingest_nquads_files(spark, src, f"{scratch}/graph")
+    assert [(r.s, r.o) for r in graph.edges.collect()] == [("urn:a", "36")]
+    assert [(r.s, r.type) for r in graph.types.collect()] == [("urn:a", "urn:T")]
+    assert spark.read.parquet(f"{scratch}/graph/parsed/quarantine").count() == 1
+
+    docs = f"{scratch}/trig"
+    spark.createDataFrame([(DOC_B,)], "value string").coalesce(1).write.text(docs)
+    lines = [r.line for r in ingest.convert_trig_files(spark, docs, f"{scratch}/converted").collect()]
+    assert '<http://ex.org/s0> <http://ex.org/p> "default graph" .' in lines
+    assert len(lines) == 3
