@@ -287,6 +287,20 @@ def operation_counts_by_usage_type(spark: SparkSession, tables: str) -> DataFram
     return graph.aggregate_values(EX + "operation", "COUNT").withColumnRenamed("value", "n_operations")
 
 
+def status_counts_per_cell(spark: SparkSession, tables: str) -> DataFrame:
+    """Availabilities per operational status and cell: pivot the location, group by status, count.
+
+    Each availability gets its cell's location (pivot), availabilities are
+    merged into status group nodes (group by property), and the pivoted
+    location edges are counted per group and context: ``(s, g, n)`` where
+    ``s`` is ``<status>-Group`` (or an availability without status).
+    """
+    graph = graph_of(spark, tables).pivot("hasLocation", HAS_LOCATION, "ManoeuvringAreaAvailability")
+    graph = graph.materialize(new_run_dir(spark, "status-pivot"))
+    graph = graph.group_by_property("operationalStatus", GROUPING_LINK)
+    return graph.aggregate_values(HAS_LOCATION, "COUNT").withColumnRenamed("value", "n")
+
+
 def pivot_date(spark: SparkSession, tables: str) -> DataFrame:
     """Each cell's date copied onto its availabilities: a pivot onto a typed literal.
 

@@ -380,3 +380,13 @@ sel AS (SELECT DISTINCT s, g FROM edges WHERE s IN (SELECT s FROM typed))
 SELECT sel.s, '{EX}hasDate' AS p, d.v.o AS o, sel.g, d.v.k AS o_kind, d.v.dt AS datatype, d.v.l AS lang
 FROM sel JOIN d ON sel.g = d.cg
 """
+
+STATUS_COUNTS_PER_CELL_SQL = f"""
+WITH {_BASE},{_pivot_new_sql()},
+pivoted AS (SELECT s, p, o, g FROM edges UNION ALL SELECT s, p, o, g FROM new),
+m AS (SELECT s AS k, max(o) || '-Group' AS grp FROM pivoted WHERE contains(p, 'operationalStatus') GROUP BY s)
+SELECT COALESCE(m.grp, x.s) AS s, x.g, COUNT(*) AS n
+FROM pivoted x LEFT JOIN m ON x.s = m.k
+WHERE x.p = '{EX}hasLocation'
+GROUP BY 1, 2
+"""

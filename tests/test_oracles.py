@@ -64,6 +64,7 @@ CASES = [
     (airfield.wingspan_avg_by_interpretation, airfield_sql.WINGSPAN_AVG_BY_INTERPRETATION_SQL),
     (airfield.operation_counts_by_usage_type, airfield_sql.OPERATIONS_BY_USAGE_TYPE_SQL),
     (airfield.pivot_date, airfield_sql.DATE_PIVOT_EDGES_SQL),
+    (airfield.status_counts_per_cell, airfield_sql.STATUS_COUNTS_PER_CELL_SQL),
     (shop.flagship_priority_quantity, shop_sql.PRIORITY_QUANTITY_SQL),
     (shop.shop_quad_view, shop_sql.ORDER_QUAD_VIEW_SQL),
     (shop.shop_pivot_region, shop_sql.ORDER_REGION_SQL),
