@@ -14,11 +14,13 @@ from typing import Union
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kgcube.operators.lookup import lookup_table
+
 Contexts = Union[None, list, tuple, set, DataFrame]
 
 
 def _names(contexts: DataFrame) -> DataFrame:
-    return contexts.select(F.col("g").alias("_scope_g")).distinct()
+    return lookup_table(contexts.select(F.col("g").alias("_scope_g")).distinct(), "_scope_g")
 
 
 def restrict(df: DataFrame, contexts: Contexts, column: str = "g") -> DataFrame:

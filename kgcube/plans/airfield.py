@@ -20,6 +20,7 @@ from kgcube.functions.terms import is_long_text, strict_long, text_match
 from kgcube.graph import QuadGraph
 from kgcube.operators import scope as scopes_ops
 from kgcube.operators import vertices as vx
+from kgcube.operators.lookup import lookup_table
 from kgcube.operators.relabel import rename_conflicts as rename_conflict_report
 from kgcube.plans.workspace import new_run_dir, read_table
 from kgcube.schema import EDGE_COLUMNS, LITERAL, QUAD_COLUMNS, RESOURCE, SPOG
@@ -113,7 +114,7 @@ def scope_sweep_sum(spark: SparkSession, tables: str) -> DataFrame:
     the edges serves every scope; a context in two scopes counts in both.
     """
     edges = graph_of(spark, tables).edges.filter(F.col("p") == F.lit(WINGSPAN))
-    lists = read_table(spark, tables, "scopes").select("scope", "g").distinct()
+    lists = lookup_table(read_table(spark, tables, "scopes").select("scope", "g").distinct(), "g")
     tagged = edges.join(lists, "g")
     v = strict_long(F.col("o"), what=f"value of {WINGSPAN}")
     out = tagged.groupBy("scope", "s", "g").agg(F.try_sum(v).alias("_t"))

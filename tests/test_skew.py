@@ -104,3 +104,14 @@ def test_reify_spreads_a_statement_repeated_many_times(spark):
     parts = occ.groupBy(F.spark_partition_id().alias("part")).count().collect()
     assert len(parts) > 1 and max(r["count"] for r in parts) < 20000
     assert occ.select("_k").distinct().count() == 20000
+
+
+def test_a_busy_context_in_a_scope_table_is_split(spark):
+    g = QuadGraph.from_quads(skewed_quads(spark))
+    scope_table = spark.createDataFrame([(HOT_G,), ("urn:c1-mod",), ("urn:c2-mod",)], "g string")
+    expected = bag(g.aggregate("urn:size", "SUM", contexts=[HOT_G, "urn:c1-mod", "urn:c2-mod"]).edges)
+    with sql_conf(spark, **SKEW_CONF):
+        df = g.replace_by_grouping("TypeA", "status", contexts=scope_table).edges
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+        assert bag(g.aggregate("urn:size", "SUM", contexts=scope_table).edges) == expected
