@@ -263,7 +263,9 @@ def operator_chain_counts(spark: SparkSession, tables: str) -> DataFrame:
 def rollup_cells_sum(spark: SparkSession, tables: str) -> DataFrame:
     """Cells rolled up to aerodrome-month contexts, aircraft replaced by interpretation, wingspans summed."""
     renames = read_table(spark, tables, "context_renames")
-    graph = graph_of(spark, tables).relabel_contexts(renames).materialize(new_run_dir(spark, "rolled-up"))
+    # The replacement's mapping reads only interpretation edges (the predicate filter reaches the
+    # scan below the relabelling join), so relabelling twice is cheaper than storing the graph.
+    graph = graph_of(spark, tables).relabel_contexts(renames)
     graph = graph.replace_by_grouping("AircraftCharacteristic", "wingspanInterpretation")
     return graph.aggregate_values(WINGSPAN, "SUM").withColumnRenamed("value", "total")
 
