@@ -152,3 +152,22 @@ def test_reify_adds_three_edges_per_occurrence(spark, case):
     assert len(out) == len(edges) + 3 * matches
     nodes = {r.s for r in out if r.s.startswith("urn:uuid:")}
     assert len(nodes) == matches
+
+
+literal_text = st.text(st.characters(blacklist_categories=("Cs",)), max_size=40)
+lang_tag = st.from_regex(r"[a-zA-Z]{1,8}(-[a-zA-Z0-9]{1,8}){0,2}", fullmatch=True)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(literal_text, st.one_of(st.none(), lang_tag)), min_size=1, max_size=20))
+def test_export_then_parse_gives_the_rows_back(spark, literals):
+    from kgcube.sources import export, nquads
+    from kgcube.schema import QUAD_COLUMNS
+
+    xsd_string = "http://www.w3.org/2001/XMLSchema#string"
+    lang_string = "http://www.w3.org/1999/02/22-rdf-syntax-ns#langString"
+    rows = [("urn:s", "urn:p", text, "urn:g" if i % 2 else "", "literal",
+             lang_string if lang else xsd_string, lang) for i, (text, lang) in enumerate(literals)]
+    quads = spark.createDataFrame(rows, QUAD_SCHEMA)
+    back = nquads.parse_nquads(export.nquads_lines(quads), on_error="raise").select(*QUAD_COLUMNS)
+    assert Counter(tuple(r) for r in back.collect()) == Counter(rows)
