@@ -234,3 +234,17 @@ def test_nquads_and_trig_files_are_ingested(spark, scratch):
     lines = [r.line for r in ingest.convert_trig_files(spark, docs, f"{scratch}/converted").collect()]
     assert '<http://ex.org/s0> <http://ex.org/p> "default graph" .' in lines
     assert len(lines) == 3
+
+
+def test_scoped_reload_prunes_context_folders(spark, scratch):
+    extra = [("urn:x", "urn:p", "urn:y", "urn:other", "resource", None, None),
+             ("urn:z", "urn:p", "urn:y", "", "resource", None, None)]
+    g = QuadGraph.from_quads(graph_rows(spark).unionByName(spark.createDataFrame(extra, QUAD_SCHEMA)))
+    store.save_graph(g, f"{scratch}/g", partition_by_context=True)
+    back = store.load_graph(spark, f"{scratch}/g", contexts=["urn:other"])
+    plan = back.edges._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "urn:other" in plan
+    assert [(r.s, r.g) for r in back.edges.collect()] == [("urn:x", "urn:other")]
+    whole = store.load_graph(spark, f"{scratch}/g")
+    assert Counter(tuple(r) for r in whole.edges.collect()) == Counter(tuple(r) for r in g.edges.collect())
+    assert [r.s for r in store.load_graph(spark, f"{scratch}/g", contexts=[""]).edges.collect()] == ["urn:z"]
