@@ -31,22 +31,20 @@ def normalize_literals(quads: DataFrame) -> DataFrame:
 
 
 def parse_with_quarantine(lines: DataFrame, out: str, keys: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Parse lines once, writing ``<out>/quads`` and ``<out>/quarantine``; returns both, read back.
+    """Parse lines in one pass into ``<out>/part=quads`` and ``<out>/part=quarantine``; returns both.
 
     ``keys`` are the columns that identify a line (by default file, line
     number and arrival time); they are kept on quads and quarantined lines.
+    Both outputs come from a single write partitioned by ``part``, so the
+    input is read and parsed once and nothing is cached.
     """
     keys = LINE_KEYS if keys is None else keys
-    classified = nquads.classify_lines(lines).persist()
-    try:
-        bad = classified.filter(F.col("_status") == F.lit("bad")).select(*keys, "line")
-        bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
-        ok = nquads.quads_of_classified(classified, keep=keys)
-        ok.write.mode("errorifexists").parquet(f"{out}/quads")
-    finally:
-        classified.unpersist()
-    spark = lines.sparkSession
-    return spark.read.parquet(f"{out}/quads"), spark.read.parquet(f"{out}/quarantine")
+    staged = nquads.split_lines(nquads.classify_lines(lines), keys)
+    staged.write.mode("errorifexists").partitionBy("part").parquet(out)
+    stored = lines.sparkSession.read.schema(staged.schema).parquet(out)
+    quads = stored.filter(F.col("part") == F.lit("quads")).select(*keys, *QUAD_COLUMNS)
+    quarantine = stored.filter(F.col("part") == F.lit("quarantine")).select(*keys, "line")
+    return quads, quarantine
 
 
 def nquads_read(spark: SparkSession, tables: str) -> DataFrame:
@@ -102,7 +100,7 @@ def ingest_nquads_files(spark: SparkSession, path: str, out: str) -> QuadGraph:
     """N-Quads text files under ``path`` ingested into a graph saved under ``out``.
 
     Large files are split across tasks; malformed lines are quarantined
-    with their file name under ``<out>/parsed/quarantine``.
+    with their file name under ``<out>/parsed/part=quarantine``.
     """
     return ingest_lines(nquads.read_nquads_text(spark, path), out, keys=["file"])
 
@@ -137,14 +135,20 @@ def export_grouped_nquads(spark: SparkSession, tables: str) -> DataFrame:
 
 # -------------------------------------------------------------------- TriG
 def parse_corpus(docs: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Parse documents once; write ``<out>/quads`` (distinct) and ``<out>/quarantine``."""
-    parsed = trig.parse_documents(ensure_parallelism(docs)).persist()
-    try:
-        trig.failed_documents(parsed, docs).write.mode("errorifexists").parquet(f"{out}/quarantine")
-        trig.parsed_quads(parsed).write.mode("errorifexists").parquet(f"{out}/quads")
-    finally:
-        parsed.unpersist()
+    """Parse documents once; write ``<out>/quads`` (distinct) and ``<out>/quarantine``; returns both.
+
+    The parse output is stored first (``<out>/parsed``, partitioned by
+    whether the document parsed), so the Python parser runs once per
+    document and the two outputs are derived from stored rows.
+    """
+    parsed = trig.parse_documents(ensure_parallelism(docs)).withColumn(
+        "part", F.when(F.col("ok"), F.lit("quads")).otherwise(F.lit("failed")))
+    parsed.write.mode("errorifexists").partitionBy("part").parquet(f"{out}/parsed")
     spark = docs.sparkSession
+    stored = spark.read.schema(parsed.schema).parquet(f"{out}/parsed")
+    trig.parsed_quads(stored.filter(F.col("part") == F.lit("quads"))).write.mode("errorifexists").parquet(f"{out}/quads")
+    failed = trig.failed_documents(stored.filter(F.col("part") == F.lit("failed")), docs)
+    failed.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quads"), spark.read.parquet(f"{out}/quarantine")
 
 

@@ -66,23 +66,45 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_f", fields).withColumn("_status", status)
 
 
-def _terms(f: Column) -> list[Column]:
+def _term_exprs(f: Column) -> list[tuple[str, Column]]:
     s, p, o_res, quote, lex, dt, lang, g = (f.getItem(i) for i in range(_N_FIELDS))
     is_lit = quote == F.lit('"')
     return [
-        unescape(s).alias("s"),
-        unescape(p).alias("p"),
-        F.when(is_lit, unescape(lex)).otherwise(unescape(o_res)).alias("o"),
-        unescape(g).alias("g"),
-        F.when(is_lit, F.lit(LITERAL)).otherwise(F.lit(RESOURCE)).alias("o_kind"),
-        F.when(~is_lit, F.lit(None).cast("string"))
-        .when(lang != F.lit(""), F.lit(RDF_LANG_STRING))
-        .when(dt != F.lit(""), unescape(dt))
-        .otherwise(F.lit(XSD_STRING)).alias("datatype"),
-        F.when(is_lit & (lang != F.lit("")), lang).alias("lang"),
+        ("s", unescape(s)),
+        ("p", unescape(p)),
+        ("o", F.when(is_lit, unescape(lex)).otherwise(unescape(o_res))),
+        ("g", unescape(g)),
+        ("o_kind", F.when(is_lit, F.lit(LITERAL)).otherwise(F.lit(RESOURCE))),
+        ("datatype", F.when(~is_lit, F.lit(None).cast("string"))
+            .when(lang != F.lit(""), F.lit(RDF_LANG_STRING))
+            .when(dt != F.lit(""), unescape(dt))
+            .otherwise(F.lit(XSD_STRING))),
+        ("lang", F.when(is_lit & (lang != F.lit("")), lang)),
     ]
 
 
+def _terms(f: Column) -> list[Column]:
+    return [expr.alias(name) for name, expr in _term_exprs(f)]
+
+
+def split_lines(classified: DataFrame, keys: list[str]) -> DataFrame:
+    """Valid and malformed lines side by side, for one write partitioned by ``part``.
+
+    ``part`` is ``quads`` for a valid line (its quad columns filled) and
+    ``quarantine`` for a malformed one (its ``line`` kept); skipped lines
+    are dropped.
+    """
+    ok = F.col("_status") == F.lit("ok")
+    kept = classified.filter(F.col("_status") != F.lit("skip"))
+    terms = [F.when(ok, expr).alias(name) for name, expr in _term_exprs(F.col("_f"))]
+    return kept.select(
+        *keys,
+        F.when(ok, F.lit("quads")).otherwise(F.lit("quarantine")).alias("part"),
+        F.when(~ok, F.col("line")).alias("line"),
+        *terms,
+    )
+
+
 def quads_of_classified(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Quad rows of the lines ``classify_lines`` found valid, ``keep`` columns in front."""
     valid = classified.filter(F.col("_status") == F.lit("ok"))

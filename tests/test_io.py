@@ -227,7 +227,7 @@ def test_nquads_and_trig_files_are_ingested(spark, scratch):
     graph = ingest.ingest_nquads_files(spark, src, f"{scratch}/graph")
     assert [(r.s, r.o) for r in graph.edges.collect()] == [("urn:a", "36")]
     assert [(r.s, r.type) for r in graph.types.collect()] == [("urn:a", "urn:T")]
-    assert spark.read.parquet(f"{scratch}/graph/parsed/quarantine").count() == 1
+    assert spark.read.parquet(f"{scratch}/graph/parsed").filter("part = 'quarantine'").count() == 1
 
     docs = f"{scratch}/trig"
     spark.createDataFrame([(DOC_B,)], "value string").coalesce(1).write.text(docs)
