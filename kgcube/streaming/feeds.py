@@ -17,7 +17,7 @@ file), which the RocksDB state store provider holds off-heap at scale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -83,9 +83,15 @@ def _latest_batch_sink(df: DataFrame, out: str, checkpoint: str, trigger: dict |
 
 
 def latest_rows(updates: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the latest micro-batch for each key of an update log."""
-    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    return updates.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "_batch")
+    """The row of the latest micro-batch for each key of an update log.
+
+    An aggregate (``max_by`` on the batch id) rather than a window, so rows
+    of a frequently updated key are reduced on the map side.  A replayed
+    batch wrote identical rows, so ties on the batch id are harmless.
+    """
+    values = [c for c in updates.columns if c not in keys and c != "_batch"]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 # ----------------------------------------------------------- N-Quads ingest
