@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kgcube.llm.decontaminate import find_passages
 from kgcube.llm.packing import pack_powers_of_two
+from kgcube.llm.quality import judge_documents
 from kgcube.llm.secrets import find_secrets
 from kgcube.llm.simhash import simhash_groups
 from kgcube.llm.token_files import read_token_files, write_token_files
@@ -22,6 +24,11 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every place where a document holds a benchmark passage, with up to 5% of it edited."""
+    return find_passages(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Every document in training sequences of power-of-two lengths up to 2,048, with a checksum of each piece's ids."""
     packed = pack_powers_of_two(read_table(spark, tables, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=1)
@@ -35,6 +42,12 @@ def token_files(spark: SparkSession, tables: str) -> DataFrame:
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each document is rejected as poor or toxic, with the evidence of its text and of its site."""
+    judged = judge_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+    return judged.select("doc_id", "text_odds", "site_odds", "rejected")
+
+
 def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Vectors of one label with a cosine of at least 0.98, grouped."""
     return near_vectors(read_table(spark, tables, "embeddings"), cosine=0.98)
