@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgcube.llm.decontaminate import find_passages
+from kgcube.llm.lattice import score_texts
 from kgcube.llm.packing import pack_powers_of_two
 from kgcube.llm.quality import judge_documents
+from kgcube.llm.repeated_text import remove_repeated_text
 from kgcube.llm.secrets import find_secrets
 from kgcube.llm.simhash import simhash_groups
 from kgcube.llm.token_files import read_token_files, write_token_files
@@ -29,6 +31,20 @@ def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
     return find_passages(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
 
 
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log10 probabilities of each document under a subword model that learns from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_texts(read_table(spark, tables, "documents"), held_out, tokenizer_path("piece_bpe_32k.model"))
+
+
+def repeated_text(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document loses when text that an earlier document has is removed, and a digest of the rest."""
+    lengths = F.transform("removed", lambda s: s.end - s.start)
+    return remove_repeated_text(read_table(spark, tables, "documents")).select(
+        "doc_id", "n_bytes", F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Every document in training sequences of power-of-two lengths up to 2,048, with a checksum of each piece's ids."""
     packed = pack_powers_of_two(read_table(spark, tables, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=1)

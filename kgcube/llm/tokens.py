@@ -9,9 +9,15 @@ import numpy as np
 
 #: White space other than space and line feed; texts holding it are encoded in one piece.
 OTHER_SPACE = re.compile(r"[^\S \n]")
-#: A word with the white space before it.  Tokens never cross the start of such white space.
-CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-CACHE_ENTRIES = 300_000
+#: Letters with the white space before them, up to white space or a sign; else all up to white space.
+#: Tokens never cross the start of white space behind a word, nor the place between a letter and a sign behind it.
+CHUNK = re.compile(r"[ \n]*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n!-/:-@\[-`{-~]|\Z)|[ \n]*[^ \n]+|[ \n]+")
+#: The same without white space, for tokenizers that drop it.
+BARE_CHUNK = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n!-/:-@\[-`{-~]|\Z)|[^ \n]+")
+#: Letters whose lower case depends on their place or takes several letters.
+ODD_CAPITALS = re.compile("[Σİ]")
+#: Words remembered in each of two generations; a word that is used again moves to the younger one.
+CACHE_ENTRIES = 250_000
 
 
 class WordEncoder:
@@ -29,7 +35,10 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
         self._type = np.dtype(id_type)
+        #: Whether the tokenizer drops white space and ignores case, so that fewer different words remain.
+        self._folds = self._encode([" Ab \n aB"]) == self._encode(["ab ab"])
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch(texts, add_special_tokens=False)
@@ -38,12 +47,16 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         if OTHER_SPACE.search(text):
             return self._encode([text])[0]
-        chunks = CHUNK.findall(text)
-        known = self._known
+        if self._folds:
+            chunks = BARE_CHUNK.findall(text if ODD_CAPITALS.search(text) else text.lower())
+        else:
+            chunks = CHUNK.findall(text)
+        if len(self._known) > CACHE_ENTRIES:
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
         new = [c for c in set(chunks) if c not in known]
         if new:
-            if len(known) > CACHE_ENTRIES:
-                known.clear()
-                new = list(set(chunks))
+            known.update((c, older[c]) for c in new if c in older)
+            new = [c for c in new if c not in older]
             known.update(zip(new, self._encode(new)))
         return b"".join([known[c] for c in chunks])
