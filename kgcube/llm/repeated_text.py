@@ -51,7 +51,7 @@ def _grams(text: bytes) -> np.ndarray:
 
 
 def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(mark, first string, end) of every stretch of neighbouring 50-byte strings with one mark."""
+    """(mark, first string, end) of every stretch of neighbouring 50-byte strings with one mark; marks are even."""
     if len(text) < LENGTH:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     least, width = _grams(text), LENGTH - GRAM + 1
@@ -66,7 +66,7 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if (ends - starts).max() > LONGEST_STRETCH:
         starts = np.concatenate([np.arange(a, b, LONGEST_STRETCH) for a, b in zip(starts, ends)])
         ends = np.append(starts[1:], len(least))
-    return least[starts].view(np.int64), starts, ends
+    return least[starts].view(np.int64) & ~1, starts, ends
 
 
 class RunLengthIndex:
@@ -154,7 +154,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for mark, start, end, is_hot in zip(marks[own].tolist(), starts[own].tolist(), ends[own].tolist(), np.isin(marks[own], hot).tolist()):
                 if is_hot:
                     strings = [text[i:i + LENGTH] for i in range(start, end)]
-                    rows += [(xxhash.xxh64_intdigest(s) - (1 << 63), s, doc_id, version, start + i) for i, s in enumerate(strings)]
+                    rows += [(xxhash.xxh64_intdigest(s) - (1 << 63) | 1, s, doc_id, version, start + i) for i, s in enumerate(strings)]
                 else:
                     rows.append((mark, text[start:end - 1 + LENGTH], doc_id, version, start))
             if len(rows) > 50_000:
@@ -168,8 +168,8 @@ def _repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """``doc_id, version, start, end``: the bytes covered by strings that an earlier document has.
 
     Rows come sorted by mark, text and document.  An index takes all stretches
-    of some marks.  Of a single string that goes on and on, only the first
-    document is held.
+    of some marks.  An odd mark has a single string, which may go on and on;
+    only its first document is held.
     """
     held: list[pa.RecordBatch] = []
     size = 0
@@ -183,7 +183,7 @@ def _repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if cut:
                 yield _spans_of(rows.slice(0, cut))
                 held, size = rows.slice(cut).to_batches(), rows.slice(cut).nbytes
-            elif rows.column(1)[0] == rows.column(1)[-1]:
+            elif marks[0] & 1 and rows.column(1)[0] == rows.column(1)[-1]:
                 yield _spans_of(rows)
                 held, size = rows.slice(0, 1).to_batches(), 0
     if held:
