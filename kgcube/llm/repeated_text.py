@@ -22,7 +22,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LENGTH = 50
@@ -122,6 +123,13 @@ class RunLengthIndex:
         return first, offsets
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts packed tightly, as they are shuffled whole."""
+    pack = zstandard.ZstdCompressor().compress
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([pack(t.as_py()) for t in batch.column(1)], pa.binary())], names=["doc_id", "text"])
+
+
 def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``mark, doc_id``: every mark of every document once."""
     for batch in batches:
@@ -139,14 +147,14 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``mark, part, doc_id, version, place``: the text of every stretch under a repeated mark."""
-    names = ["mark", "part", "doc_id", "version", "place"]
+    """``mark, part, doc_id, row, place``: the text of every stretch under a repeated mark."""
+    names = ["mark", "part", "doc_id", "row", "place"]
     for batch in batches:
         rows: list[tuple] = []
-        for doc_id, version, text, repeated, crowded in zip(*batch.columns):
+        for doc_id, row, text, repeated, crowded in zip(*batch.columns):
             if not repeated.is_valid:
                 continue
-            doc_id, version, text = doc_id.as_py(), version.as_py(), text.as_py()
+            doc_id, row, text = doc_id.as_py(), row.as_py(), zstandard.decompress(text.as_py())
             marks, starts, ends = stretches(text)
             known = np.asarray(repeated.values)
             hot = known[np.asarray(crowded.values).astype(bool)]
@@ -154,9 +162,9 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for mark, start, end, is_hot in zip(marks[own].tolist(), starts[own].tolist(), ends[own].tolist(), np.isin(marks[own], hot).tolist()):
                 if is_hot:
                     strings = [text[i:i + LENGTH] for i in range(start, end)]
-                    rows += [(xxhash.xxh64_intdigest(s) - (1 << 63) | 1, s, doc_id, version, start + i) for i, s in enumerate(strings)]
+                    rows += [(xxhash.xxh64_intdigest(s) - (1 << 63) | 1, s, doc_id, row, start + i) for i, s in enumerate(strings)]
                 else:
-                    rows.append((mark, text[start:end - 1 + LENGTH], doc_id, version, start))
+                    rows.append((mark, text[start:end - 1 + LENGTH], doc_id, row, start))
             if len(rows) > 50_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
                 rows = []
@@ -165,7 +173,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id, version, start, end``: the bytes covered by strings that an earlier document has.
+    """``doc_id, row, start, end``: the bytes covered by strings that an earlier document has.
 
     Rows come sorted by mark, text and document.  An index takes all stretches
     of some marks.  An odd mark has a single string, which may go on and on;
@@ -191,7 +199,7 @@ def _repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _spans_of(rows: pa.Table) -> pa.RecordBatch:
-    ids, versions, places = (np.asarray(rows.column(i).combine_chunks()) for i in (2, 3, 4))
+    ids, sources, places = (np.asarray(rows.column(i).combine_chunks()) for i in (2, 3, 4))
     parts = rows.column(1).combine_chunks().dictionary_encode()
     owner = np.asarray(parts.indices)
     strings, earliest = parts.dictionary.to_pylist(), np.full(len(parts.dictionary), np.iinfo(np.int64).max)
@@ -206,8 +214,8 @@ def _spans_of(rows: pa.Table) -> pa.RecordBatch:
     final = gone & np.concatenate([~gone[1:] | (row[1:] != row[:-1]), [True]])[:len(gone)]
     at = np.arange(len(gone)) - np.repeat(begins, counts) + np.repeat(places, counts)
     own = row[fresh]
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[own], versions[own], at[fresh], at[final] + LENGTH)],
-                                      names=["doc_id", "version", "start", "end"])
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[own], sources[own], at[fresh], at[final] + LENGTH)],
+                                      names=["doc_id", "row", "start", "end"])
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -225,9 +233,10 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for at in range(0, len(batch), 2_000):
             ids, texts, found = batch.slice(at, 2_000).columns
-            removed, kept = [], []
+            removed, kept, sizes = [], [], []
             for text, spans in zip(texts, found):
-                text, ends = text.as_py(), 0
+                text, ends = zstandard.decompress(text.as_py()), 0
+                sizes.append(len(text))
                 spans = _merged([(s["start"], s["end"]) for s in spans.as_py() or ()])
                 parts = []
                 for start, end in spans:
@@ -235,7 +244,7 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     ends = end
                 removed.append([{"start": s, "end": e} for s, e in spans])
                 kept.append(b"".join(parts) + text[ends:])
-            yield pa.RecordBatch.from_arrays([ids, pa.array([len(t.as_buffer()) for t in texts], pa.int64()), pa.array(removed, span), pa.array(kept, pa.binary())],
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(removed, span), pa.array(kept, pa.binary())],
                                              names=["doc_id", "n_bytes", "removed", "kept"])
 
 
@@ -249,16 +258,18 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     ``doc_id`` never remove text from each other; rows without one keep theirs
     and remove none.  Other columns are ignored.
     """
-    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    marks = (texts.filter("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(_marked, "mark long, doc_id long")
-             .repartition("mark"))
-    shared = marks.groupBy("mark").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).filter("low < high")
-    repeated = (marks.join(shared, "mark").groupBy("doc_id")
+    texts = (docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+             .mapInArrow(_compressed, "doc_id long, text binary").withColumn("row", F.monotonically_increasing_id()))
+    mark = Window.partitionBy("mark")
+    repeated = (docs.select("doc_id", F.col("text").cast("binary").alias("text")).filter("doc_id IS NOT NULL AND text IS NOT NULL")
+                .mapInArrow(_marked, "mark long, doc_id long")
+                .withColumns({"low": F.min("doc_id").over(mark), "high": F.max("doc_id").over(mark), "n": F.count("*").over(mark)})
+                .filter("low < high").groupBy("doc_id")
                 .agg(F.collect_list("mark").alias("marks"), F.collect_list(F.expr(f"int(n > {CROWDED})")).alias("crowded")))
-    spans = (texts.join(repeated, "doc_id", "left").select("doc_id", "version", "text", "marks", "crowded")
-             .mapInArrow(_cut_out, "mark long, part binary, doc_id long, version long, place long")
+    spans = (texts.join(repeated, "doc_id", "left").select("doc_id", "row", "text", "marks", "crowded")
+             .mapInArrow(_cut_out, "mark long, part binary, doc_id long, row long, place long")
              .repartition("mark").sortWithinPartitions("mark", "part", "doc_id")
-             .mapInArrow(_repeated_spans, "doc_id long, version long, start long, end long")
-             .groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return (texts.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans")
+             .mapInArrow(_repeated_spans, "doc_id long, row long, start long, end long")
+             .groupBy("doc_id").agg(F.collect_list(F.struct("row", "start", "end")).alias("spans")))
+    return (texts.join(spans, "doc_id", "left").select("doc_id", "text", F.expr("filter(spans, s -> s.row = row)").alias("spans"))
             .mapInArrow(_without_spans, "doc_id long, n_bytes long, removed array<struct<start:bigint,end:bigint>>, kept binary"))
