@@ -36,10 +36,10 @@ INTEGER_TYPE_BOUNDS = {
     "unsignedByte": (0, 255),
 }
 
-_INT_RE = r"^([+-]?)0*([0-9]+)$"
-_DEC_RE = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?$"
-_DEC_VALID = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DOUBLE_VALID = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INT_RE = r"^([+-]?)0*([0-9]+)\z"
+_DEC_RE = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?\z"
+_DEC_VALID = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_DOUBLE_VALID = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _canonical_integer(o: Column, local: Column) -> Column:
@@ -47,16 +47,14 @@ def _canonical_integer(o: Column, local: Column) -> Column:
     digits = F.regexp_extract(o, _INT_RE, 2)
     negative = (sign == F.lit("-")) & (digits != F.lit("0"))
     text = F.when(negative, F.concat(F.lit("-"), digits)).otherwise(digits)
-    value = text.try_cast("decimal(38,0)")
+    value, zero = text.try_cast("decimal(38,0)"), digits == F.lit("0")
+    # A bound on one side lies at zero or one from it, so the sign decides whatever the number of digits.
+    one_sided = {(0, None): ~negative, (1, None): ~negative & ~zero, (None, 0): negative | zero, (None, -1): negative, (None, None): F.lit(True)}
     in_range = F.lit(None).cast("boolean")
     for name, (lo, hi) in INTEGER_TYPE_BOUNDS.items():
-        cond = F.lit(True)
-        if lo is not None or hi is not None:
-            cond = (F.length(digits) <= 20) & value.isNotNull()
-            if lo is not None:
-                cond = cond & (value >= F.lit(str(lo)).cast("decimal(38,0)"))
-            if hi is not None:
-                cond = cond & (value <= F.lit(str(hi)).cast("decimal(38,0)"))
+        cond = one_sided.get((lo, hi))
+        if cond is None:
+            cond = F.coalesce(value.between(F.lit(str(lo)).cast("decimal(38,0)"), F.lit(str(hi)).cast("decimal(38,0)")), F.lit(False))
         in_range = F.when(local == F.lit(name), cond).otherwise(in_range)
     return F.when(o.rlike(_INT_RE) & in_range, text)
 
@@ -100,7 +98,7 @@ def _floating_layout(v: Column, sci: Column) -> Column:
                       F.lit("E"), exp.cast("string"))
     padded = F.rpad(digits, F.greatest(exp + 1, F.length(digits)), "0")
     int_part = F.when(exp >= 0, F.substring(padded, F.lit(1), exp + 1)).otherwise(F.lit("0"))
-    frac = F.when(exp >= 0, padded.substr(exp + 2, F.lit(1 << 20))).otherwise(
+    frac = F.when(exp >= 0, padded.substr(exp + 2, F.length(padded))).otherwise(
         F.concat(F.repeat(F.lit("0"), -exp - 1), digits))
     frac = F.when(frac == F.lit(""), F.lit("0")).otherwise(frac)
     plain = F.concat(sign, int_part, F.lit("."), frac)
@@ -144,7 +142,7 @@ def canonical_literals(df: DataFrame, o: str = "o", o_kind: str = "o_kind", data
     )
     value = F.coalesce(F.col("_kg_d"), F.col("_kg_f").cast("double"))
     floating = F.coalesce(_special_floating(obj), _floating_layout(value, F.col("_kg_sci")))
-    local = F.when(dt.startswith(XSD), F.substring(dt, len(XSD) + 1, 1 << 20))
+    local = F.when(dt.startswith(XSD), dt.substr(F.lit(len(XSD) + 1), F.length(dt)))
     canon = (
         F.when(local.isin(*INTEGER_TYPE_BOUNDS), _canonical_integer(obj, local))
         .when(dt == F.lit(XSD_DECIMAL), _canonical_decimal(obj))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kgcube.schema import LITERAL, RESOURCE, XSD_STRING
 
 # A whole 64-bit integer as text: optional sign, ASCII digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def text_match(col: Column, text: str, match: str = "contains") -> Column:
@@ -43,6 +43,17 @@ def strict_long(text: Column, what: str = "value") -> Column:
     )
 
 
+def whole_sum(values: Column) -> Column:
+    """The sum of 64-bit integers as a decimal, which no order of rows and no number of them can overflow."""
+    return F.sum(values.cast("decimal(20,0)"))
+
+
+def long_total(total: Column, what: str) -> Column:
+    """A decimal total as a long; a total outside the signed 64-bit range stops the job."""
+    fits = total.between(F.lit(str(-(2**63))).cast("decimal(20,0)"), F.lit(str(2**63 - 1)).cast("decimal(20,0)"))
+    return F.when(fits | total.isNull(), total.cast("bigint")).otherwise(F.raise_error(F.lit(f"SUM overflows 64 bits: {what}")))
+
+
 def is_long_text(text: Column) -> Column:
     """True when ``text`` is an optional sign and digits inside the 64-bit range."""
     return text.rlike(INTEGER_PATTERN) & text.try_cast("bigint").isNotNull()
@@ -126,7 +137,7 @@ def nquads_line(s: Column, p: Column, obj_term: Column, g: Column, subject_term:
 
 
 # Tokens of already validated escaped text: an eight-digit escape, a run of
-# four-digit escapes (so surrogate pairs decode together), a one-character
+# four-digit escapes, a one-character
 # escape, or a run of text without backslashes.
 _ESCAPE_TOKEN = r"(\\U[0-9A-Fa-f]{8}|(?:\\u[0-9A-Fa-f]{4})++|\\[tbnrf\"'\\]|[^\\]++)"
 

@@ -25,10 +25,20 @@ from kgcube.schema import EDGE_COLUMNS, RDF_OBJECT, RDF_SUBJECT, RESOURCE
 class QuadGraph:
     """A contextualized RDF graph: edges, type assertions and vertex uses."""
 
-    def __init__(self, edges: DataFrame, types: DataFrame, uses: list[DataFrame] | None = None):
+    def __init__(self, edges: DataFrame, types: DataFrame, uses: list[DataFrame] | None = None, own_uses: bool | None = None):
+        """``uses`` are vertex uses of earlier states; ``own_uses`` (by default without them) adds those of ``edges``."""
         self.edges = edges.select(*EDGE_COLUMNS)
         self.types = types.select("s", "type", "g")
-        self._uses = uses if uses is not None else [vx.vertex_uses(self.edges, self.types)]
+        self._earlier = uses or []
+        self._own = uses is None if own_uses is None else own_uses
+
+    @property
+    def _uses(self) -> list[DataFrame]:
+        return self._earlier + ([vx.vertex_uses(self.edges, self.types)] if self._own else [])
+
+    def read_from(self, edges: DataFrame, types: DataFrame) -> "QuadGraph":
+        """The same graph over stored copies of its tables, so that nothing is computed again."""
+        return QuadGraph(edges, types, self._earlier, self._own)
 
     # ----------------------------------------------------------------- build
     @classmethod
@@ -45,10 +55,7 @@ class QuadGraph:
         return cls(edges, types, uses)
 
     def _derive(self, edges: DataFrame, extra: DataFrame | None = None) -> "QuadGraph":
-        uses = self._uses + [vx.vertex_uses(edges.select(*EDGE_COLUMNS))]
-        if extra is not None:
-            uses.append(extra)
-        return QuadGraph(edges, self.types, uses)
+        return QuadGraph(edges, self.types, self._uses + ([] if extra is None else [extra]), own_uses=True)
 
     # ----------------------------------------------------------- projections
     @property

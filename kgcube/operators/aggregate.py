@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgcube.functions.terms import strict_long
+from kgcube.functions.terms import long_total, strict_long, whole_sum
 from kgcube.operators import scope
 from kgcube.operators.scope import Contexts
 from kgcube.schema import EDGE_COLUMNS, LITERAL, XSD_LONG
@@ -33,8 +33,8 @@ def aggregate_values(edges: DataFrame, predicate: str, fn: str, contexts: Contex
 
     COUNT counts input edges (repeats included) and parses nothing.  The
     other functions require every input object to be an optional sign and
-    digits inside the 64-bit range and stop the job otherwise.  SUM stops on
-    overflow; AVG is the exact mean truncated toward zero (-3 and -4 give -3).
+    digits inside the 64-bit range and stop the job otherwise.  SUM stops if
+    the total overflows; AVG is the exact mean truncated toward zero (-3 and -4 give -3).
     """
     name = _checked_fn(fn)
     inputs = scope.restrict(edges.filter(F.col("p") == F.lit(predicate)), contexts)
@@ -43,17 +43,9 @@ def aggregate_values(edges: DataFrame, predicate: str, fn: str, contexts: Contex
         return grouped.agg(F.count(F.lit(1)).alias("value"))
     v = strict_long(F.col("o"), what=f"value of {predicate}")
     if name == "SUM":
-        total = F.try_sum(v)
-        out = grouped.agg(total.alias("_sum"))
-        return out.select(
-            "s", "g",
-            F.when(F.col("_sum").isNull(),
-                   F.raise_error(F.concat(F.lit("SUM overflows 64 bits for subject "), F.col("s"),
-                                          F.lit(" in context "), F.col("g"))))
-            .otherwise(F.col("_sum")).alias("value"),
-        )
+        return grouped.agg(whole_sum(v).alias("_sum")).select("s", "g", long_total(F.col("_sum"), predicate).alias("value"))
     if name == "AVG":
-        out = grouped.agg(F.sum(v.cast("decimal(20,0)")).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+        out = grouped.agg(whole_sum(v).alias("_sum"), F.count(F.lit(1)).alias("_n"))
         return out.select("s", "g", F.expr("_sum div _n").cast("bigint").alias("value"))
     if name == "MIN":
         return grouped.agg(F.min(v).alias("value"))

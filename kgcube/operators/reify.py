@@ -31,7 +31,7 @@ def occurrences(matches: DataFrame, chunk: int = ORDINAL_CHUNK) -> DataFrame:
     counted = matches.groupBy(*EDGE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     chunks = counted.withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk).cast("bigint"))))
     # An explicit partition count: adaptive execution would otherwise coalesce these tiny rows into one task.
-    spread = matches.sparkSession.sparkContext.defaultParallelism
+    spread = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = chunks.repartition(spread, F.xxhash64(*EDGE_COLUMNS, "_c"))
     first = F.col("_c") * chunk + 1
     last = F.least(F.col("_n"), (F.col("_c") + 1) * chunk)

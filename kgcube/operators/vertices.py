@@ -34,10 +34,9 @@ def type_assertions(quads: DataFrame) -> DataFrame:
 
 def vertex_uses(edges: DataFrame, types: DataFrame | None = None) -> DataFrame:
     """``(value, _res)``: every place a text is used as a vertex, and whether as a resource."""
-    parts = [
-        edges.select(F.col("s").alias("value"), F.lit(True).alias("_res")),
-        edges.select(F.col("o").alias("value"), (F.col("o_kind") == F.lit(RESOURCE)).alias("_res")),
-    ]
+    ends = F.array(F.struct(F.col("s").alias("value"), F.lit(True).alias("_res")),
+                   F.struct(F.col("o").alias("value"), (F.col("o_kind") == F.lit(RESOURCE)).alias("_res")))
+    parts = [edges.select(F.inline(ends))]
     if types is not None:
         parts.append(types.select(F.col("s").alias("value"), F.lit(True).alias("_res")))
     return reduce(DataFrame.unionByName, parts)

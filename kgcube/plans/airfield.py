@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgcube.functions.terms import is_long_text, strict_long, text_match
+from kgcube.functions.terms import is_long_text, long_total, strict_long, text_match, whole_sum
 from kgcube.graph import QuadGraph
 from kgcube.operators import scope as scopes_ops
 from kgcube.operators import vertices as vx
@@ -117,11 +117,8 @@ def scope_sweep_sum(spark: SparkSession, tables: str) -> DataFrame:
     lists = lookup_table(read_table(spark, tables, "scopes").select("scope", "g").distinct(), "g")
     tagged = edges.join(lists, "g")
     v = strict_long(F.col("o"), what=f"value of {WINGSPAN}")
-    out = tagged.groupBy("scope", "s", "g").agg(F.try_sum(v).alias("_t"))
-    return out.select(
-        "scope", "s", "g",
-        F.when(F.col("_t").isNull(), F.raise_error(F.lit("SUM overflows 64 bits"))).otherwise(F.col("_t")).alias("total"),
-    )
+    out = tagged.groupBy("scope", "s", "g").agg(whole_sum(v).alias("_t"))
+    return out.select("scope", "s", "g", long_total(F.col("_t"), WINGSPAN).alias("total"))
 
 
 # ---------------------------------------------------------------- grouping
@@ -216,9 +213,9 @@ def reify_scoped(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ chains
-def _hub_grouped(spark: SparkSession, tables: str) -> tuple[QuadGraph, DataFrame]:
-    contexts = scope_of(spark, tables, "hub")
-    return graph_of(spark, tables).group_by_property("wingspanInterpretation", GROUPING_LINK, contexts), contexts
+def _hub_grouped(spark: SparkSession, tables: str) -> QuadGraph:
+    """Grouping drops all other contexts, so later steps need no scope."""
+    return graph_of(spark, tables).group_by_property("wingspanInterpretation", GROUPING_LINK, scope_of(spark, tables, "hub"))
 
 
 def _hub_replaced(spark: SparkSession, tables: str) -> tuple[QuadGraph, DataFrame]:
@@ -229,14 +226,12 @@ def _hub_replaced(spark: SparkSession, tables: str) -> tuple[QuadGraph, DataFram
 
 def group_then_aggregate(spark: SparkSession, tables: str) -> DataFrame:
     """GROUP BY in graph form: group by wingspan interpretation in 'hub', then SUM wingspans."""
-    graph, contexts = _hub_grouped(spark, tables)
-    return _spog(graph.aggregate(WINGSPAN, "SUM", contexts))
+    return _spog(_hub_grouped(spark, tables).aggregate(WINGSPAN, "SUM"))
 
 
 def group_then_count(spark: SparkSession, tables: str) -> DataFrame:
     """Group by wingspan interpretation in 'hub', then COUNT wingspan statements."""
-    graph, contexts = _hub_grouped(spark, tables)
-    return _spog(graph.aggregate(WINGSPAN, "COUNT", contexts))
+    return _spog(_hub_grouped(spark, tables).aggregate(WINGSPAN, "COUNT"))
 
 
 def replace_then_aggregate(spark: SparkSession, tables: str) -> DataFrame:
@@ -388,15 +383,15 @@ def count_distinct(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_distinct_subjects(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated distinct subjects per context (HLL sketch, ~0.8% error, exact when small)."""
+    """Estimated distinct subjects per context (theta sketch, about 1% error, exact up to thousands)."""
     edges = graph_of(spark, tables).edges
-    return edges.groupBy("g").agg(F.hll_sketch_estimate(F.hll_sketch_agg("s", 14)).cast("double").alias("n_subjects"))
+    return edges.groupBy("g").agg(F.theta_sketch_estimate(F.theta_sketch_agg("s", 14)).cast("double").alias("n_subjects"))
 
 
 def approx_distinct_objects(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated distinct object texts per predicate (HLL sketch)."""
+    """Estimated distinct object texts per predicate (theta sketch)."""
     edges = graph_of(spark, tables).edges
-    return edges.groupBy("p").agg(F.hll_sketch_estimate(F.hll_sketch_agg("o", 14)).cast("double").alias("n_objects"))
+    return edges.groupBy("p").agg(F.theta_sketch_estimate(F.theta_sketch_agg("o", 14)).cast("double").alias("n_objects"))
 
 
 # ---------------------------------------------------------------- vertices

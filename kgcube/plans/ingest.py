@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kgcube.functions.literals import canonical_literals
 from kgcube.graph import QuadGraph
 from kgcube.plans import airfield
-from kgcube.plans.workspace import ensure_parallelism, new_run_dir, new_run_id, read_table
+from kgcube.plans.workspace import new_run_dir, new_run_id, read_table, shared_dir, spread_documents
 from kgcube.schema import EDGE_COLUMNS, QUAD_COLUMNS, SPOG
 from kgcube.sources import export, nquads, store, trig
 
@@ -49,7 +49,7 @@ def parse_with_quarantine(lines: DataFrame, out: str, keys: list[str] | None = N
 
 def nquads_read(spark: SparkSession, tables: str) -> DataFrame:
     """Delivered N-Quads lines parsed into quads, malformed lines quarantined."""
-    lines = ensure_parallelism(read_table(spark, tables, "nq_lines"))
+    lines = read_table(spark, tables, "nq_lines")
     quads, _ = parse_with_quarantine(lines, new_run_dir(spark, "nquads-read"))
     return quads
 
@@ -62,7 +62,7 @@ def nquads_line_errors(spark: SparkSession, tables: str) -> DataFrame:
 
 def literal_values(spark: SparkSession, tables: str) -> DataFrame:
     """The quad table with literal values in canonical form."""
-    return normalize_literals(ensure_parallelism(airfield.quads_of(spark, tables)))
+    return normalize_literals(airfield.quads_of(spark, tables))
 
 
 def nquads_export(spark: SparkSession, tables: str) -> DataFrame:
@@ -79,10 +79,17 @@ def graph_save_reload(spark: SparkSession, tables: str) -> DataFrame:
     return store.load_graph(spark, out).edges
 
 
+def snapshot_root(spark: SparkSession) -> str:
+    """The one folder that holds every snapshot."""
+    return f"{shared_dir(spark)}/snapshots"
+
+
 def graph_snapshot(spark: SparkSession, tables: str, label: str = "notices", run_id: str | None = None) -> DataFrame:
-    """Save the graph as the snapshot ``<label>_<run_id>``; returns its edges read back."""
-    root = new_run_dir(spark, "snapshots")
-    path = store.save_snapshot(airfield.graph_of(spark, tables), root, label, run_id or new_run_id())
+    """Save the graph as the snapshot ``<label>_<run_id>``; returns its edges read back.
+
+    All snapshots share one folder, so a second call with the same label and run id fails.
+    """
+    path = store.save_snapshot(airfield.graph_of(spark, tables), snapshot_root(spark), label, run_id or new_run_id())
     return store.load_graph(spark, path).edges
 
 
@@ -107,19 +114,30 @@ def ingest_nquads_files(spark: SparkSession, path: str, out: str) -> QuadGraph:
 
 def ingest_nquads_graph(spark: SparkSession, tables: str) -> DataFrame:
     """N-Quads lines ingested into a saved graph; returns its edges."""
-    lines = ensure_parallelism(read_table(spark, tables, "nq_lines"))
+    lines = read_table(spark, tables, "nq_lines")
     return ingest_lines(lines, new_run_dir(spark, "ingest")).edges
 
 
-def group_status_snapshot(spark: SparkSession, tables: str, label: str = "grouped-status") -> DataFrame:
-    """The batch query job: group by operational status, save result and original snapshots."""
-    root = new_run_dir(spark, "snapshots")
-    run_id = new_run_id()
-    original = airfield.graph_of(spark, tables)
-    result = original.group_by_property("operationalStatus", airfield.GROUPING_LINK)
-    path = store.save_snapshot(result, root, label, run_id)
-    store.save_snapshot(original, root, label + "-original", run_id)
-    return store.load_graph(spark, path).edges.select(*SPOG)
+def group_saved_graph(spark: SparkSession, path: str, root: str, label: str, run_id: str) -> str:
+    """Load the graph saved at ``path``, group it by operational status, and save the result and the original.
+
+    Both snapshots go under ``root``, and nothing is written if either exists.  Returns the result's folder.
+    """
+    result, original = (store.snapshot_path(root, name, run_id) for name in (label, f"{label}-original"))
+    store.check_free(spark, result, original)
+    graph = store.load_graph(spark, path)
+    store.save_graph(graph.group_by_property("operationalStatus", airfield.GROUPING_LINK), result)
+    store.save_graph(graph, original)
+    return result
+
+
+def group_status_snapshot(spark: SparkSession, tables: str, label: str = "grouped-status", run_id: str | None = None) -> DataFrame:
+    """Save the quad table as a graph, then run the batch query job on it: group by operational status and save."""
+    run_id = run_id or new_run_id()
+    store.check_free(spark, store.snapshot_path(snapshot_root(spark), label, run_id))
+    saved = new_run_dir(spark, "graph")
+    store.save_graph(airfield.graph_of(spark, tables), saved)
+    return store.load_graph(spark, group_saved_graph(spark, saved, snapshot_root(spark), label, run_id)).edges.select(*SPOG)
 
 
 def export_grouped_nquads(spark: SparkSession, tables: str) -> DataFrame:
@@ -141,7 +159,7 @@ def parse_corpus(docs: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     whether the document parsed), so the Python parser runs once per
     document and the two outputs are derived from stored rows.
     """
-    parsed = trig.parse_documents(ensure_parallelism(docs)).withColumn(
+    parsed = trig.parse_documents(spread_documents(docs)).withColumn(
         "part", F.when(F.col("ok"), F.lit("quads")).otherwise(F.lit("failed")))
     parsed.write.mode("errorifexists").partitionBy("part").parquet(f"{out}/parsed")
     spark = docs.sparkSession
@@ -160,8 +178,7 @@ def trig_read(spark: SparkSession, tables: str) -> DataFrame:
 
 def trig_parse_errors(spark: SparkSession, tables: str) -> DataFrame:
     """The documents that do not parse as TriG: ``(doc_id, path)``."""
-    docs = read_table(spark, tables, "trig_files")
-    return trig.failed_documents(trig.parse_documents(ensure_parallelism(docs)), docs)
+    return trig.unparsable_documents(spread_documents(read_table(spark, tables, "trig_files")))
 
 
 def convert_trig_corpus(spark: SparkSession, tables: str) -> DataFrame:
@@ -172,13 +189,18 @@ def convert_trig_corpus(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.text(f"{out}/nquads").select(F.col("value").alias("line"))
 
 
+def ingest_documents(docs: DataFrame, out: str) -> QuadGraph:
+    """TriG documents ingested into a graph saved under ``out``, which must not exist; failures are quarantined there."""
+    spark = docs.sparkSession
+    store.check_free(spark, out)
+    quads, _ = parse_corpus(docs, f"{out}/parsed")
+    store.save_graph(QuadGraph.from_quads(normalize_literals(quads.select(*QUAD_COLUMNS))), f"{out}/graph")
+    return store.load_graph(spark, f"{out}/graph")
+
+
 def trig_ingest_graph(spark: SparkSession, tables: str) -> DataFrame:
     """A TriG corpus ingested into a saved graph; returns its edges."""
-    out = new_run_dir(spark, "trig-ingest")
-    quads, _ = parse_corpus(read_table(spark, tables, "trig_files"), f"{out}/parsed")
-    graph = QuadGraph.from_quads(normalize_literals(quads.select(*QUAD_COLUMNS)))
-    store.save_graph(graph, f"{out}/graph")
-    return store.load_graph(spark, f"{out}/graph").edges
+    return ingest_documents(read_table(spark, tables, "trig_files"), new_run_dir(spark, "trig-ingest")).edges
 
 
 def convert_trig_files(spark: SparkSession, path: str, out: str) -> DataFrame:

@@ -44,14 +44,6 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def ensure_parallelism(df: DataFrame) -> DataFrame:
-    """Spread a CPU-heavy input over all cores when its scan yields fewer partitions.
-
-    Large inputs already split into many tasks and are returned as they
-    are, so no shuffle is added at scale; a small table stored as a single
-    row group is spread round-robin over ``defaultParallelism`` partitions.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def spread_documents(docs: DataFrame) -> DataFrame:
+    """Documents dealt out evenly for a costly parser, as a few long files may hold most of the text."""
+    return docs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))

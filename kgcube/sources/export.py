@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgcube.functions.terms import nquads_line, nquads_object, nquads_resource, percent_encode
+from kgcube.operators.lookup import lookup_table
 
 
 def nquads_lines(quads: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def nquads_lines_encoding(quads: DataFrame, nodes: DataFrame, base: str = "urn:e
     Generated nodes such as ``Open-Group`` are not valid IRIs; they are
     written as ``<base + percent-encoded text>`` in subject and object position.
     """
-    names = nodes.select(F.col("value").alias("_n")).distinct()
+    names = lookup_table(nodes.select(F.col("value").alias("_n")).distinct(), "_n")
     sn = names.select(F.col("_n").alias("_sn"))
     on = names.select(F.col("_n").alias("_on"))
     marked = quads.join(sn, quads["s"] == sn["_sn"], "left")

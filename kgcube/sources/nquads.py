@@ -3,7 +3,7 @@
 One regular expression, written after the W3C N-Quads grammar, validates a
 line and rewrites it into its terms joined by line feeds in the same pass;
 a valid line cannot contain a raw line feed, so splitting on it is safe,
-and a line the expression does not match comes back without one.  Blank,
+and a line that holds one anyway is malformed.  Blank,
 white-space-only and comment lines are skipped; any other line that does
 not match is malformed and goes to the quarantine.
 
@@ -21,7 +21,9 @@ from kgcube.functions.terms import unescape
 from kgcube.schema import LITERAL, RDF_LANG_STRING, RESOURCE, XSD_STRING
 
 _HEX = "[0-9A-Fa-f]"
-_UCHAR = rf"\\u{_HEX}{{4}}|\\U{_HEX}{{8}}"
+# An escaped code point: up to 10FFFF and no surrogate, as neither is a character.
+_PLANE_0 = f"(?![Dd][89A-Fa-f]){_HEX}{{4}}"
+_UCHAR = rf"\\u{_PLANE_0}|\\U(?:0000{_PLANE_0}|00(?:0[1-9A-Fa-f]|10){_HEX}{{4}})"
 # IRIREF: no controls, space, <>"{}|^` or backslash unless part of a \u escape.
 _IRI = rf"<((?:[^\x00-\x20<>\"{{}}|^`\\]++|{_UCHAR})*+)>"
 _PN_BASE = (
@@ -39,12 +41,12 @@ _WS = r"[ \t]*+"
 STATEMENT = (
     rf"^{_WS}(?:{_IRI}|{_BNODE}){_WS}{_IRI}{_WS}"
     rf"(?:{_IRI}|{_BNODE}|{_STRING}(?:\^\^{_IRI}|{_LANG})?){_WS}"
-    rf"(?:(?:{_IRI}|{_BNODE}){_WS})?\.{_WS}(?:#.*+)?\z"
+    rf"(?:(?:{_IRI}|{_BNODE}){_WS})?\.{_WS}(?:#[^\n\r]*+)?\z"
 )
 _FIELDS = "$1$2\n$3\n$4$5\n$6\n$7\n$8\n$9\n$10$11"
 _N_FIELDS = 8
 
-SKIPPED = r"^[ \t]*+(?:#.*+)?\z"
+SKIPPED = r"^(?:[\s\p{Z}]*+|[ \t]*+#[^\n\r]*+)\z"
 
 
 def _without_one_cr(line: Column) -> Column:
@@ -60,7 +62,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     fields = F.split(F.regexp_replace(text, F.lit(STATEMENT), F.lit(_FIELDS)), "\n")
     status = (
         F.when(text.rlike(SKIPPED), F.lit("skip"))
-        .when(F.size(F.col("_f")) == _N_FIELDS, F.lit("ok"))
+        .when((F.size(F.col("_f")) == _N_FIELDS) & ~text.contains("\n"), F.lit("ok"))
         .otherwise(F.lit("bad"))
     )
     return lines.withColumn("_f", fields).withColumn("_status", status)

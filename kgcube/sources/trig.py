@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 import kgcube.sources.trig_parser as trig_parser
 from kgcube.schema import PARSED_DOC_SCHEMA, QUAD_COLUMNS
-from kgcube.sources.trig_parser import TrigSyntaxError, parse_trig
+from kgcube.sources.trig_parser import parse_trig
 
 # Ship the parser to Python workers with the task itself, so executors need
 # no installed copy of this package.
@@ -39,8 +39,8 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             doc_id = int(doc_id)
             try:
                 quads = parse_trig(body, f"d{doc_id}")
-            except (TrigSyntaxError, ValueError, RecursionError) as err:
-                rows.append((doc_id, False, str(err)[:500], None, None, None, None, None, None, None))
+            except ValueError as err:
+                rows.append((doc_id, False, str(err), None, None, None, None, None, None, None))
             else:
                 rows.extend((doc_id, True, None, *q) for q in quads)
             if len(rows) >= _ROWS_PER_BATCH:
@@ -65,6 +65,23 @@ def failed_documents(parsed: DataFrame, docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "path").join(failed, "doc_id", "left_semi")
 
 
+def unparsable_documents(docs: DataFrame) -> DataFrame:
+    """``(doc_id, path)`` of the documents that do not parse; no quads leave the parser."""
+    def failures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            failed = []
+            for body in pdf["body"]:
+                try:
+                    parse_trig(body, "")
+                except ValueError:
+                    failed.append(True)
+                else:
+                    failed.append(False)
+            yield pdf.loc[failed, ["doc_id", "path"]]
+
+    return docs.select(F.col("doc_id").cast("bigint"), "path", "body").mapInPandas(failures, "doc_id bigint, path string")
+
+
 def read_trig_files(spark, path: str) -> DataFrame:
     """``(doc_id, path, body)`` from TriG files, one row per file (files are not split)."""
     raw = spark.read.text(path, wholetext=True).select(

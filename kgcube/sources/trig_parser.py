@@ -45,7 +45,7 @@ _TOKEN = re.compile(
             rf"(?P<str2>\"(?:[^\"\\\n\r]|{_ECHAR}|{_UCHAR})*\")",
             rf"(?P<str1>'(?:[^'\\\n\r]|{_ECHAR}|{_UCHAR})*')",
             rf"(?P<bnode>_:[{_PN_CHARS_U}0-9](?:[{_PN_CHARS}.]*[{_PN_CHARS}])?)",
-            r"(?P<anon>\[[ \t\r\n]*\])",
+            r"(?P<anon>\[(?:[ \t\r\n]+|#[^\r\n]*)*\])",
             r"(?P<lang>@[a-zA-Z]+(?:-[a-zA-Z0-9]+)*)",
             r"(?P<double>[+-]?(?:[0-9]+\.[0-9]*[eE][+-]?[0-9]+|\.[0-9]+[eE][+-]?[0-9]+|[0-9]+[eE][+-]?[0-9]+))",
             r"(?P<decimal>[+-]?[0-9]*\.[0-9]+)",
@@ -67,15 +67,16 @@ class TrigSyntaxError(ValueError):
     """The document is not valid TriG."""
 
 
+def _code_point(escape: re.Match) -> str:
+    value = int(escape[0][2:], 16)
+    if 0xD800 <= value <= 0xDFFF or value > 0x10FFFF:
+        raise TrigSyntaxError(f"invalid code point {escape[0]}")
+    return chr(value)
+
+
 def _unescape(text: str) -> str:
     def repl(m: re.Match) -> str:
-        t = m.group(0)
-        if t[1] in "uU":
-            cp = int(t[2:], 16)
-            if 0xD800 <= cp <= 0xDFFF or cp > 0x10FFFF:
-                raise TrigSyntaxError(f"invalid code point {t}")
-            return chr(cp)
-        return _ESCAPES[t[1]]
+        return _code_point(m) if m[0][1] in "uU" else _ESCAPES[m[0][1]]
 
     return _ESC_RE.sub(repl, text) if "\\" in text else text
 
@@ -83,7 +84,7 @@ def _unescape(text: str) -> str:
 def _unescape_iri(text: str) -> str:
     if "\\" not in text:
         return text
-    return _UCHAR_RE.sub(lambda m: chr(int(m.group(0)[2:], 16)), text)
+    return _UCHAR_RE.sub(_code_point, text)
 
 
 _URI_RE = re.compile(r"^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?$", re.S)
@@ -229,6 +230,19 @@ class _Parser:
         self.out.append((s, p, o[0], self.graph, o[1], o[2], o[3]))
 
     # -- grammar
+    # Rules that nest are generators: they yield the rule to parse next and get its result back,
+    # so that documents may nest as deep as they like.
+    def run(self, rule):
+        waiting, value = [rule], None
+        while waiting:
+            try:
+                waiting.append(waiting[-1].send(value))
+                value = None
+            except StopIteration as done:
+                waiting.pop()
+                value = done.value
+        return value
+
     def parse(self) -> list[tuple]:
         while self.peek()[0] is not None:
             self.statement()
@@ -266,7 +280,7 @@ class _Parser:
                 label = self.graph_label()
                 self.wrapped_graph(label)
                 return
-        self.triples()
+        self.run(self.triples())
         self.expect(".")
 
     def prefix_decl(self):
@@ -298,7 +312,7 @@ class _Parser:
         self.expect("{")
         outer, self.graph = self.graph, label
         while not self.is_punct("}"):
-            self.triples()
+            self.run(self.triples())
             if self.is_punct("."):
                 self.next()
             elif not self.is_punct("}"):
@@ -308,12 +322,12 @@ class _Parser:
 
     def triples(self):
         if self.is_punct("["):
-            subj = self.property_list_node()
+            subj = yield self.property_list_node()
             if not (self.is_punct(".") or self.is_punct("}")):
-                self.predicate_object_list(subj)
+                yield self.predicate_object_list(subj)
             return
-        subj = self.subject()
-        self.predicate_object_list(subj)
+        subj = (yield self.collection()) if self.is_punct("(") else self.subject()
+        yield self.predicate_object_list(subj)
 
     def subject(self) -> str:
         kind, text = self.peek()
@@ -326,18 +340,16 @@ class _Parser:
         if kind == "anon":
             self.next()
             return self.new_bnode()
-        if self.is_punct("("):
-            return self.collection()
         raise TrigSyntaxError(f"bad subject {text!r}")
 
     def predicate_object_list(self, subj: str):
-        self.verb_objects(subj)
+        yield self.verb_objects(subj)
         while self.is_punct(";"):
             while self.is_punct(";"):
                 self.next()
             if self.is_punct(".") or self.is_punct("]") or self.is_punct("}") or self.peek()[0] is None:
                 return
-            self.verb_objects(subj)
+            yield self.verb_objects(subj)
 
     def verb_objects(self, subj: str):
         kind, text = self.next()
@@ -347,23 +359,23 @@ class _Parser:
             pred = self.iri(kind, text)
         else:
             raise TrigSyntaxError(f"bad predicate {text!r}")
-        self.emit(subj, pred, self.object())
+        self.emit(subj, pred, self.plain_object() or (yield self.nested_object()))
         while self.is_punct(","):
             self.next()
-            self.emit(subj, pred, self.object())
+            self.emit(subj, pred, self.plain_object() or (yield self.nested_object()))
 
-    def property_list_node(self) -> str:
+    def property_list_node(self):
         self.expect("[")
         node = self.new_bnode()
-        self.predicate_object_list(node)
+        yield self.predicate_object_list(node)
         self.expect("]")
         return node
 
-    def collection(self) -> str:
+    def collection(self):
         self.expect("(")
         items = []
         while not self.is_punct(")"):
-            items.append(self.object())
+            items.append(self.plain_object() or (yield self.nested_object()))
         self.next()
         if not items:
             return RDF + "nil"
@@ -376,7 +388,12 @@ class _Parser:
             node = nxt
         return head
 
-    def object(self) -> tuple:
+    def nested_object(self):
+        node = yield self.property_list_node() if self.is_punct("[") else self.collection()
+        return node, "resource", None, None
+
+    def plain_object(self) -> tuple | None:
+        """An object without parts; None before one that has parts."""
         kind, text = self.peek()
         if kind in ("iri", "pname"):
             self.next()
@@ -387,10 +404,8 @@ class _Parser:
         if kind == "anon":
             self.next()
             return (self.new_bnode(), "resource", None, None)
-        if self.is_punct("["):
-            return (self.property_list_node(), "resource", None, None)
-        if self.is_punct("("):
-            return (self.collection(), "resource", None, None)
+        if self.is_punct("[") or self.is_punct("("):
+            return None
         if kind in ("str2", "str1", "long2", "long1"):
             self.next()
             cut = 3 if kind.startswith("long") else 1

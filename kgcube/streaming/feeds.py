@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kgcube.functions.terms import strict_long
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from kgcube.functions.terms import long_total, strict_long, whole_sum
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from kgcube.schema import LINE_SCHEMA, QUAD_SCHEMA, TRIG_SCHEMA
 from kgcube.sources import export, nquads, trig
@@ -32,7 +32,7 @@ LINE_KEYS = ["file", "line_no", "arrived"]
 PARSED_LINE_SCHEMA = StructType([LINE_SCHEMA["file"], LINE_SCHEMA["line_no"], LINE_SCHEMA["arrived"], *QUAD_SCHEMA.fields])
 QUARANTINE_SCHEMA = StructType([LINE_SCHEMA["file"], LINE_SCHEMA["line_no"], LINE_SCHEMA["arrived"], LINE_SCHEMA["line"]])
 SUM_UPDATES_SCHEMA = StructType([
-    StructField("s", StringType()), StructField("g", StringType()), StructField("total", LongType()),
+    StructField("s", StringType()), StructField("g", StringType()), StructField("total", DecimalType(30, 0)),
     StructField("n", LongType()), StructField("_batch", LongType()),
 ])
 DAY_UPDATES_SCHEMA = StructType([
@@ -68,10 +68,12 @@ def read_trig_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(stream_source_path(spark, path))
 
 
-def _file_sink(df: DataFrame, out: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
+def _file_sink(df: DataFrame, out: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None,
+               partition_by: str | None = None) -> StreamingQuery:
     writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start(out)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    return writer.trigger(**(trigger or {"availableNow": True})).start(out)
 
 
 def _latest_batch_sink(df: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -96,42 +98,40 @@ def latest_rows(updates: DataFrame, keys: list[str]) -> DataFrame:
 
 # ----------------------------------------------------------- N-Quads ingest
 def start_nquads_ingest(lines: DataFrame, out: str, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Append parsed quads to ``<out>/quads`` and malformed lines to ``<out>/quarantine``."""
-    classified = nquads.classify_lines(lines)
-    quads = nquads.quads_of_classified(classified, keep=LINE_KEYS)
-    bad = classified.filter(F.col("_status") == F.lit("bad")).select(*LINE_KEYS, "line")
-    return [
-        _file_sink(quads, f"{out}/quads", f"{out}/_checkpoints/quads", trigger=trigger),
-        _file_sink(bad, f"{out}/quarantine", f"{out}/_checkpoints/quarantine", trigger=trigger),
-    ]
+    """Append parsed quads to ``<out>/parsed/part=quads`` and malformed lines to ``part=quarantine``, in one pass."""
+    parsed = nquads.split_lines(nquads.classify_lines(lines), LINE_KEYS)
+    return [_file_sink(parsed, f"{out}/parsed", f"{out}/_checkpoints/parsed", trigger=trigger, partition_by="part")]
+
+
+def _parsed_part(spark: SparkSession, out: str, part: str) -> DataFrame:
+    schema = StructType([*PARSED_LINE_SCHEMA.fields, LINE_SCHEMA["line"], StructField("part", StringType())])
+    return spark.read.schema(schema).parquet(f"{out}/parsed").filter(F.col("part") == F.lit(part))
 
 
 def nquads_ingest_result(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(PARSED_LINE_SCHEMA).parquet(f"{out}/quads")
+    return _parsed_part(spark, out, "quads").select(*PARSED_LINE_SCHEMA.names)
 
 
 def nquads_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out}/quarantine")
+    return _parsed_part(spark, out, "quarantine").select(*QUARANTINE_SCHEMA.names)
 
 
 # ------------------------------------------------------------- wingspan sum
 def start_wingspan_sum(lines: DataFrame, out: str, predicate: str = WINGSPAN, trigger: dict | None = None) -> StreamingQuery:
-    """A running SUM and COUNT of ``predicate`` values per subject and context."""
+    """A running SUM and COUNT of ``predicate`` values per subject and context.
+
+    Totals are kept as decimals; whether one fits 64 bits shows when the result is read.
+    """
     quads = nquads.parse_lines(lines)
     inputs = quads.filter(F.col("p") == F.lit(predicate))
     v = strict_long(F.col("o"), what=f"value of {predicate}")
-    sums = inputs.groupBy("s", "g").agg(F.try_sum(v).alias("_t"), F.count(F.lit(1)).alias("n"))
-    sums = sums.select(
-        "s", "g",
-        F.when(F.col("_t").isNull(), F.raise_error(F.lit(f"SUM of {predicate} overflows 64 bits")))
-        .otherwise(F.col("_t")).alias("total"),
-        "n",
-    )
+    sums = inputs.groupBy("s", "g").agg(whole_sum(v).alias("total"), F.count(F.lit(1)).alias("n"))
     return _latest_batch_sink(sums, f"{out}/updates", f"{out}/_checkpoints/sums", trigger)
 
 
 def wingspan_sum_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest_rows(spark.read.schema(SUM_UPDATES_SCHEMA).parquet(f"{out}/updates"), ["s", "g"]).select("s", "g", "total", "n")
+    latest = latest_rows(spark.read.schema(SUM_UPDATES_SCHEMA).parquet(f"{out}/updates"), ["s", "g"])
+    return latest.select("s", "g", long_total(F.col("total"), "running total").alias("total"), "n")
 
 
 # --------------------------------------------------------- daily feed counts
@@ -139,9 +139,9 @@ ISSUE_DAY = r"incoming/([0-9]{4}/[0-9]{2}/[0-9]{2})/"
 
 
 def start_daily_counts(lines: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running counts of valid and malformed lines per issue day and file."""
+    """Running counts of valid and malformed lines per issue day and file; a path without a valid day counts under null."""
     classified = nquads.classify_lines(lines).filter(F.col("_status") != F.lit("skip"))
-    day = F.to_date(F.regexp_extract(F.col("file"), ISSUE_DAY, 1), "yyyy/MM/dd")
+    day = F.try_to_date(F.regexp_extract(F.col("file"), ISSUE_DAY, 1), "yyyy/MM/dd")
     counts = classified.withColumn("day", day).groupBy("day", "file").agg(
         F.count_if(F.col("_status") == F.lit("ok")).alias("n_valid"),
         F.count_if(F.col("_status") == F.lit("bad")).alias("n_malformed"),
