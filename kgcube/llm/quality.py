@@ -52,7 +52,7 @@ def text_features(text: bytes) -> list[int]:
 
 def fit_weights(rows: list[np.ndarray], labels: np.ndarray, rounds: int = 150, penalty: float = 3e-5) -> np.ndarray:
     """Weights of a logistic regression over sets of features, and last the intercept, by Adam on all rows."""
-    owner, feature = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)
+    owner, feature = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows]), np.concatenate(rows)
     rate = min(max(labels.mean(), 1e-3), 1 - 1e-3)
     seen, bad = np.bincount(feature, minlength=FEATURES), np.bincount(feature, labels[owner], FEATURES)
     telling = (seen >= LEAST_DOCUMENTS) & (np.abs(bad - rate * seen) > LEAST_DEVIATIONS * np.sqrt(seen * rate * (1 - rate)))
@@ -86,7 +86,8 @@ class TextClassifier:
 
         @F.arrow_udf("array<int>")
         def features(texts: pa.Array) -> pa.Array:
-            return pa.array([text_features(t.as_py()) for t in texts], pa.list_(pa.int32()))
+            own = [np.empty(0, np.int32), *(np.array(text_features(t.as_py()), np.int32) for t in texts)]
+            return pa.ListArray.from_arrays(np.cumsum([len(x) for x in own]).astype(np.int32), np.concatenate(own))
 
         taught = (docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
                   .join(F.broadcast(chosen), "doc_id").select(features("text").alias("features"), "quality", "toxic").toArrow())

@@ -17,7 +17,7 @@ BARE_CHUNK = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n!-/:-@\[-`{-~]|\Z)|[^ \
 #: Letters whose lower case depends on their place or takes several letters.
 ODD_CAPITALS = re.compile("[Σİ]")
 #: Words remembered in each of two generations; a word that is used again moves to the younger one.
-CACHE_ENTRIES = 250_000
+CACHE_ENTRIES = 150_000
 
 
 class WordEncoder:
