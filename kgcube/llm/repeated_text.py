@@ -70,6 +70,23 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return least[starts].view(np.int64) & ~1, starts, ends
 
 
+def _ranked(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of pairs of small numbers, equal ones by place, and each pair's rank from 1."""
+    n = len(high)
+    bits, low_bits = n.bit_length(), int(low.max()).bit_length()
+    pairs = high << low_bits | low
+    if int(high.max()).bit_length() + low_bits + bits < 64:
+        # With its place in the low bits a pair can be sorted by value, which is much faster than sorting places.
+        ordered = np.sort(pairs << bits | np.arange(n))
+        order, ordered = ordered & (1 << bits) - 1, ordered >> bits
+    else:
+        order = np.argsort(pairs, kind="stable")
+        ordered = pairs[order]
+    rank = np.empty(n, np.int64)
+    rank[order] = np.cumsum(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    return order, rank
+
+
 class RunLengthIndex:
     """Run-length Burrows-Wheeler index of several strings, with the first document of every 50-byte string."""
 
@@ -80,31 +97,30 @@ class RunLengthIndex:
         owner = np.repeat(np.arange(len(strings)), lengths + 1)
         ends = np.cumsum(lengths + 1) - 1
         symbols[ends] = 0
-        place, last = np.arange(len(symbols)), ends[owner]
-        behind = lambda rank, step: np.where(place + step <= last, rank[np.minimum(place + step, len(rank) - 1)], 0)
-        pair = lambda rank, step: np.unique(rank * (len(symbols) + 1) + behind(rank, step), return_inverse=True)[1] + 1
-        packed = symbols.copy()
-        for i in range(1, 7):
-            packed = packed << 9 | behind(symbols, i)
-        rank, known, agree = np.unique(packed, return_inverse=True)[1] + 1, 7, None
+        left = ends[owner] - np.arange(len(symbols))
+        behind = lambda rank, step: np.concatenate([rank[step:], np.zeros(min(step, len(rank)), np.int64)]) * (left >= step)
+        # Ranks of suffixes by their first bytes; each round doubles how many bytes count.
+        pairs = symbols << 9 | behind(symbols, 1)
+        (order, rank), known = _ranked(pairs, behind(pairs, 2)), 4
         while known < lengths.max() + 1:
             if known <= LENGTH < 2 * known:
-                agree = pair(rank, LENGTH - known)
-            rank, known = pair(rank, known), 2 * known
-        if agree is None:
-            agree = rank
-        order = np.argsort(rank, kind="stable")
+                short, rest = rank, behind(rank, LENGTH - known)
+            (order, rank), known = _ranked(rank, behind(rank, known)), 2 * known
         before = np.where(order > 0, symbols[order - 1], 0)
         # Within a run of equal preceding bytes, the step to the byte before moves all rows alike.
         self._runs = np.nonzero(np.concatenate([[True], before[1:] != before[:-1]]))[0]
         sizes = np.diff(np.append(self._runs, len(order)))
         by_symbol = np.argsort(before[self._runs], kind="stable")
-        self._target = np.empty(len(self._runs), np.int64)
-        self._target[by_symbol] = np.cumsum(sizes[by_symbol]) - sizes[by_symbol]
-        groups = agree[order]
-        self._samples = np.nonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))[0]
+        target = np.empty(len(self._runs), np.int64)
+        target[by_symbol] = np.cumsum(sizes[by_symbol]) - sizes[by_symbol]
+        self._shift = target - self._runs
+        short, rest = short[order], rest[order]
+        self._samples = np.nonzero(np.concatenate([[True], (short[1:] != short[:-1]) | (rest[1:] != rest[:-1])]))[0]
         self._first = np.minimum.reduceat(documents[owner[order]], self._samples)
         self.runs, self._lengths = len(self._runs), lengths
+        # Directories from rows to runs and samples.
+        self._run_of = np.repeat(np.arange(self.runs, dtype=np.int32), sizes)
+        self._sample_of = np.repeat(np.arange(len(self._samples), dtype=np.int32), np.diff(np.append(self._samples, len(order))))
 
     def first_documents(self) -> tuple[np.ndarray, np.ndarray]:
         """For every 50-byte string, by string and place: its first document; and where each string's part starts."""
@@ -115,11 +131,9 @@ class RunLengthIndex:
         for step in range(1, int(self._lengths.max()) + 1):
             going = self._lengths[active] >= step
             active, rows = active[going], rows[going]
-            run = np.searchsorted(self._runs, rows, side="right") - 1
-            rows = self._target[run] + rows - self._runs[run]
+            rows = rows + self._shift[self._run_of[rows]]
             if step >= LENGTH:
-                sample = np.searchsorted(self._samples, rows, side="right") - 1
-                first[offsets[active] + self._lengths[active] - step] = self._first[sample]
+                first[offsets[active] + self._lengths[active] - step] = self._first[self._sample_of[rows]]
         return first, offsets
 
 
