@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -14,6 +15,9 @@ OTHER_SPACE = re.compile(r"[^\S \n]")
 CHUNK = re.compile(r"[ \n]*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n!-/:-@\[-`{-~]|\Z)|[ \n]*[^ \n]+|[ \n]+")
 #: The same without white space, for tokenizers that drop it.
 BARE_CHUNK = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n!-/:-@\[-`{-~]|\Z)|[^ \n]+")
+#: Words that keep their tokens between marks: one space at most before them, or none and no mark inside.
+PLAIN = re.compile(r" ?[^ \n]+").fullmatch
+PLAIN_BARE = re.compile(r"[^\x01]+").fullmatch
 #: Letters whose lower case depends on their place or takes several letters.
 ODD_CAPITALS = re.compile("[Σİ]")
 #: Words remembered in each of two generations; a word that is used again moves to the younger one.
@@ -37,13 +41,29 @@ class WordEncoder:
         self._type = np.dtype(id_type)
         #: Whether the tokenizer drops white space and ignores case, so that fewer different words remain.
         self._folds = self._encode([" Ab \n aB"]) == self._encode(["ab ab"])
+        #: Stands between words that are encoded in one go; its id occurs in no word that ``_plain`` matches.
+        self._mark, self._plain = (" \x01 ", PLAIN_BARE) if self._folds else ("\n", PLAIN)
+        mark_ids = self._tokenizer.encode(self._mark, add_special_tokens=False).ids
+        self._mark_id = mark_ids[0] if len(mark_ids) == 1 else None
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=self._type).tobytes() for e in encoded]
 
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids.  Words in one text cost less than half of as many texts."""
+        plain = [w for w in words if self._plain(w)] if self._mark_id is not None else []
+        if plain:
+            ids = np.array(self._tokenizer.encode_batch_fast([self._mark.join(plain)], add_special_tokens=False)[0].ids, self._type)
+            marks = (np.nonzero(ids == self._mark_id)[0] * self._type.itemsize).tolist()
+            packed, size = ids.tobytes(), self._type.itemsize
+            yield from zip(plain, [packed[a:b] for a, b in zip([0, *(m + size for m in marks)], [*marks, len(packed)])], strict=True)
+            words = set(words).difference(plain) if len(plain) < len(words) else []
+        if words:
+            yield from zip(words, self._encode(list(words)))
+
     def encode(self, text: str) -> bytes:
         if OTHER_SPACE.search(text):
             return self._encode([text])[0]
@@ -58,5 +78,5 @@ class WordEncoder:
         if new:
             known.update((c, older[c]) for c in new if c in older)
             new = [c for c in new if c not in older]
-            known.update(zip(new, self._encode(new)))
+            known.update(self._encode_words(new))
         return b"".join([known[c] for c in chunks])
