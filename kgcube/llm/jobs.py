@@ -60,7 +60,7 @@ def token_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each document is rejected as poor or toxic, with the evidence of its text and of its site."""
-    judged = judge_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+    judged = judge_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"), columns=["doc_id"])
     return judged.select("doc_id", "text_odds", "site_odds", "rejected")
 
 

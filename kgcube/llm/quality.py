@@ -11,6 +11,7 @@ average one.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 from math import log2
 from zlib import crc32
 
@@ -19,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kgcube.plans.workspace import new_run_dir
+
 #: Words are hashed to so many features.
 FEATURES = 1 << 18
 #: Most labelled documents used to fit the classifier.
@@ -145,22 +148,37 @@ def site_evidence(scores: DataFrame) -> DataFrame:
     return both.select("site", "section", (_log_odds(share) - _log_odds(F.lit(average))).alias("evidence"))
 
 
+def _judged(docs: DataFrame, labels: DataFrame, site: str, section: str, training_documents: int, columns: Sequence[str]) -> DataFrame:
+    """``doc`` (a struct of ``columns``), ``text_odds, site_odds, rejected``.
+
+    Every site's evidence needs all scores first, so scored rows are stored in
+    the cluster's shared folder and no text is scored twice.
+    """
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "scored-documents")
+    odds = TextClassifier(docs, labels, training_documents).log_odds(F.col("text"))
+    docs.select(F.struct(*columns).alias("doc"), F.col(site).alias("site"), F.col(section).alias("section"), odds.alias("odds")).write.parquet(path)
+    scored = spark.read.parquet(path)
+    sites = site_evidence(scored).withColumnsRenamed({"site": "its_site", "section": "its_section"})
+    return (scored.join(sites, F.col("site").eqNullSafe(F.col("its_site")) & F.col("section").eqNullSafe(F.col("its_section")), "left")
+            .select("doc", F.col("odds").alias("text_odds"), F.col("evidence").alias("site_odds"), (F.col("odds") + F.col("evidence") > 0).alias("rejected")))
+
+
 def judge_documents(docs: DataFrame, labels: DataFrame, site: str = "source", section: str = "lang",
-                    training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """``docs`` with ``text_odds``, ``site_odds`` and ``rejected``; texts are scored in place, never shuffled.
+                    training_documents: int = TRAINING_DOCUMENTS, columns: Sequence[str] | None = None) -> DataFrame:
+    """``docs`` (or only ``columns`` of it) with ``text_odds``, ``site_odds`` and ``rejected``.
 
     A document is rejected if the sum of its text's log odds and its site's
     evidence is above zero.  Null and empty texts are judged as texts without
     words.  Repeated rows count and are judged each time.  Without usable labels
-    nothing is rejected.
+    nothing is rejected.  Columns of ``docs`` with the names of the three new
+    ones are replaced.
     """
-    scored = docs.withColumn("text_odds", TextClassifier(docs, labels, training_documents).log_odds(F.col("text")))
-    sites = site_evidence(scored.select(F.col(site).alias("site"), F.col(section).alias("section"), F.col("text_odds").alias("odds")))
-    sites = sites.select(F.col("site").alias("_site"), F.col("section").alias("_section"), F.col("evidence").alias("site_odds"))
-    return (scored.join(sites, F.col(site).eqNullSafe(F.col("_site")) & F.col(section).eqNullSafe(F.col("_section")), "left")
-            .drop("_site", "_section").withColumn("rejected", F.col("text_odds") + F.col("site_odds") > 0))
+    new = ["text_odds", "site_odds", "rejected"]
+    kept = [c for c in columns or docs.columns if c not in new]
+    return _judged(docs, labels, site, section, training_documents, kept).select("doc.*", *new)
 
 
-def drop_rejected(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that are not rejected, with their own columns."""
-    return judge_documents(docs, labels, **options).filter(~F.col("rejected")).select(*docs.columns)
+def drop_rejected(docs: DataFrame, labels: DataFrame, site: str = "source", section: str = "lang",
+                  training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """The rows of ``docs`` that are not rejected, with all their own columns."""
+    return _judged(docs, labels, site, section, training_documents, docs.columns).filter(~F.col("rejected")).select("doc.*")

@@ -45,6 +45,10 @@ def test_odd_inputs(spark):
     odd = documents(spark, [None, "", " ", "word1 " * 100_000], first=5000).withColumn("source", F.lit(None).cast("string"))
     kept = drop_rejected(docs.union(odd).union(odd), labels)
     assert kept.columns == docs.columns
+    clashing = docs.withColumns({c: F.lit("x") for c in ("site", "section", "odds", "rejected", "quality", "doc")})
+    assert drop_rejected(clashing, labels).columns == clashing.columns
+    assert drop_rejected(clashing, labels).count() == drop_rejected(docs, labels).count()
+    assert judge_documents(clashing, labels).schema["rejected"].dataType.simpleString() == "boolean"
     assert drop_rejected(docs.limit(0), labels).count() == 0
     assert drop_rejected(docs, labels.limit(0)).count() == 300
     assert drop_rejected(docs, labels.select("doc_id", F.lit(None).cast("int").alias("quality"), F.lit(0).alias("toxic"))).count() == 300
