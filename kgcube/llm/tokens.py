@@ -18,6 +18,8 @@ BARE_CHUNK = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n!-/:-@\[-`{-~]|\Z)|[^ \
 #: Words that keep their tokens between marks: one space at most before them, or none and no mark inside.
 PLAIN = re.compile(r" ?[^ \n]+").fullmatch
 PLAIN_BARE = re.compile(r"[^\x01]+").fullmatch
+#: Words of letters alone, which tokenizers give to their model in one piece.
+LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 #: Letters whose lower case depends on their place or takes several letters.
 ODD_CAPITALS = re.compile("[Σİ]")
 #: Words remembered in each of two generations; a word that is used again moves to the younger one.
@@ -45,6 +47,7 @@ class WordEncoder:
         self._mark, self._plain = (" \x01 ", PLAIN_BARE) if self._folds else ("\n", PLAIN)
         mark_ids = self._tokenizer.encode(self._mark, add_special_tokens=False).ids
         self._mark_id = mark_ids[0] if len(mark_ids) == 1 else None
+        self._spelling = self._byte_spelling()
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -52,8 +55,26 @@ class WordEncoder:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=self._type).tobytes() for e in encoded]
 
+    def _byte_spelling(self) -> dict[int, str] | None:
+        """How the model spells the bytes of letters and spaces, or None if it wants words in another form."""
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spelling = {i: spell(chr(i))[0][0] for i in range(32, 256) if i == 32 or LETTERS(chr(i))}
+        letters = "".join(map(chr, self._spelling)).strip()
+        words = [letters.lower(), "straße", "the", "été"] + ([] if self._folds else [letters, " The", " à", " ÉTÉ"])
+        return self._spelling if list(map(self._encode_letters, words)) == self._encode(words) else None
+
+    def _encode_letters(self, word: str) -> bytes:
+        """The ids of a word of letters, straight from the model: a third of the time of a whole encoding."""
+        return b"".join([t.id.to_bytes(self._type.itemsize, "little") for t in self._tokenizer.model.tokenize(word.translate(self._spelling))])
+
     def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each word with its ids.  Words in one text cost less than half of as many texts."""
+        """Each word with its ids.  Other words in one text cost less than half of as many texts."""
+        if self._spelling:
+            letters = list(filter(LETTERS, words))
+            yield from zip(letters, map(self._encode_letters, letters))
+            words = set(words).difference(letters) if len(letters) < len(words) else []
         plain = [w for w in words if self._plain(w)] if self._mark_id is not None else []
         if plain:
             ids = np.array(self._tokenizer.encode_batch_fast([self._mark.join(plain)], add_special_tokens=False)[0].ids, self._type)
@@ -74,9 +95,10 @@ class WordEncoder:
         if len(self._known) > CACHE_ENTRIES:
             self._known, self._older = {}, self._known
         known, older = self._known, self._older
-        new = [c for c in set(chunks) if c not in known]
-        if new:
+        ids = list(map(known.get, chunks))
+        if None in ids:
+            new = {c for c, i in zip(chunks, ids) if i is None}
             known.update((c, older[c]) for c in new if c in older)
-            new = [c for c in new if c not in older]
-            known.update(self._encode_words(new))
-        return b"".join([known[c] for c in chunks])
+            known.update(self._encode_words([c for c in new if c not in older]))
+            ids = [known[c] for c in chunks]
+        return b"".join(ids)
