@@ -27,7 +27,8 @@ BYTES = [f"<0x{b:02X}>" for b in range(256)]
 ROUNDS = 2
 #: A word with at least this share of all training words is known to every task; there can be at most 2**17 of them.
 FREQUENT = 2.0 ** -17
-CACHE_ENTRIES = 200_000
+#: Different words that a task counts before it hands them on.
+WORDS_IN_TASK = 800_000
 
 
 def vocabulary_pieces(model_file: str) -> list[str]:
@@ -47,7 +48,11 @@ class Lattice:
         self._log = {p: log(x) for p, x in probabilities.items()}
         self._longest = max(len(p) for p in self._log if p not in BYTES)
         self.end = self._log[END]
-        self.word = lru_cache(CACHE_ENTRIES)(lambda word: self._forward(self._text(word))[0][-1])
+        self._spelled = lru_cache(1 << 12)(lambda character: sum(self._log[BYTES[b]] for b in character.encode()))
+
+    def word(self, word: bytes) -> float:
+        """The marginal log probability of ``word``."""
+        return self._forward(self._text(word))[0][-1]
 
     @staticmethod
     def _text(word: bytes) -> str:
@@ -62,7 +67,7 @@ class Lattice:
         for end in range(1, len(text) + 1):
             here = [(start, score, piece) for start in range(max(0, end - longest), end)
                     if (score := score_of(piece := text[start:end])) is not None]
-            here.append((end - 1, sum(map(self._log.__getitem__, map(BYTES.__getitem__, text[end - 1].encode()))), None))
+            here.append((end - 1, self._spelled(text[end - 1]), None))
             forward.append(_log_sum([forward[start] + score for start, score, _ in here]))
             arcs.append(here)
         return forward, arcs
@@ -88,13 +93,17 @@ def _log_sum(terms: list[float]) -> float:
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """``word, count`` over all texts; words are bytes in lower case between white space, repeats are added up in each task first."""
+    """``word, count`` for every word of ``texts`` (text, held_out); held-out texts add nothing to the counts.
+
+    Words are bytes in lower case between white space; repeats are added up in each task first.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(text.as_py().lower().split())
-                if len(counts) > 4 * CACHE_ENTRIES:
+            for text, held in zip(*batch.columns):
+                found = text.as_py().lower().split()
+                counts.update(dict.fromkeys(found, 0) if held.as_py() else found)
+                if len(counts) > WORDS_IN_TASK:
                     yield rows(counts)
                     counts = Counter()
         yield rows(counts)
@@ -102,7 +111,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     def rows(counts: Counter) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "count"])
 
-    return texts.select("text").mapInArrow(counted, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    return texts.select("text", "held_out").mapInArrow(counted, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 class SubwordModel:
@@ -138,6 +147,17 @@ class SubwordModel:
         return words.select("word", "count").mapInArrow(expected, "piece string, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
 
 
+def score_words(words: DataFrame, probabilities: dict[str, float]) -> DataFrame:
+    """``word, count`` with each word's marginal natural log probability as ``score``."""
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = Lattice(probabilities)
+        for batch in batches:
+            scores = pa.array(map(lattice.word, batch.column(0).to_pylist()), pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=["word", "count", "score"])
+
+    return words.select("word", "count").mapInArrow(scored, "word binary, count long, score double")
+
+
 def score_texts(docs: DataFrame, held_out: Column, vocabulary_file: str) -> DataFrame:
     """Score every text by a model learned from the documents that are not held out.
 
@@ -150,30 +170,31 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary_file: str) -> Data
     Other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    training = texts.filter("NOT held_out")
-    ends, words = training.count(), checkpointed(count_words(training))
-    size = words.agg(F.sum("count").alias("tokens"), F.count("*").alias("kinds")).first()
+    ends, words = texts.filter("NOT held_out").count(), checkpointed(count_words(texts))
+    learned = words.filter("count > 0")
+    size = learned.agg(F.sum("count").alias("tokens"), F.count("*").alias("kinds")).first()
     total, kinds = (size.tokens or 0) + ends, size.kinds + (ends > 0)
-    model = SubwordModel(words, ends, vocabulary_file).probabilities
-    frequent = {bytes(r.word): r["count"] for r in words.filter(F.col("count") >= max(1.0, FREQUENT * total)).collect()}
+    model = SubwordModel(learned, ends, vocabulary_file).probabilities
+    words = checkpointed(score_words(words, model))
+    base = lambda count: log10((count + 1) / (total + kinds + 1))
+    frequent = {bytes(r.word): (base(r["count"]), r.score) for r in words.filter(F.col("count") >= max(1.0, FREQUENT * total)).collect()}
+    base_end, score_end = base(ends), log(model[END])
     schema = pa.schema([("row", pa.int64()), ("word", pa.binary()), ("n", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
                         ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row of sums for each text, under a key that no word equals, and a row for each of its words that is not frequent."""
-        base = lambda count: log10((count + 1) / (total + kinds + 1))
-        lattice, bases, rows = Lattice(model), {w: base(c) for w, c in frequent.items()}, []
+        rows: list[tuple] = []
         for batch in batches:
             for row, doc_id, held, text in zip(*batch.columns):
-                row, known, base_score, score = row.as_py(), ends and 1, base(ends), lattice.end
+                row, known, base_score, score = row.as_py(), int(ends > 0), base_end, score_end
                 counts = Counter(text.as_py().lower().split())
                 for word, n in counts.items():
-                    score += n * lattice.word(word)
-                    if (own := bases.get(word)) is None:
+                    if (own := frequent.get(word)) is None:
                         rows.append((row, word, n, None, None, 0, 0, 0.0, 0.0))
                     else:
-                        known, base_score = known + n, base_score + n * own
-                rows.append((row, b"\xff" + row.to_bytes(8), 0, doc_id.as_py(), held.as_py(), counts.total() + 1, known, base_score, score / log(10)))
+                        known, base_score, score = known + n, base_score + n * own[0], score + n * own[1]
+                rows.append((row, b"\xff" + row.to_bytes(8), 0, doc_id.as_py(), held.as_py(), counts.total() + 1, known, base_score, score))
                 if len(rows) > 50_000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
                     rows = []
@@ -181,10 +202,11 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary_file: str) -> Data
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     parts = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text").mapInArrow(
-        scored, "row long, word binary, n long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+        summed, "row long, word binary, n long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     own = F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(total + kinds + 1)))
+    words = words.withColumnRenamed("score", "word_score")
     return (parts.join(words, "word", "left").groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(F.col("count").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
+        F.sum(F.col("n_known") + F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), F.sum(F.col("base_score") + F.col("n") * own).alias("base_score"),
-        F.sum("score").alias("score")).drop("row"))
+        (F.sum(F.col("score") + F.col("n") * F.coalesce("word_score", F.lit(0.0))) / log(10)).alias("score")).drop("row"))
