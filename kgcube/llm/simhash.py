@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgcube.llm.common import checkpointed, connected_components
+from kgcube.plans.workspace import new_run_dir
 
 MOST_BITS = 4
 #: Generator polynomial of the binary Golay code of length 23.
@@ -156,6 +157,18 @@ def near_fingerprints(marks: DataFrame, most_bits: int) -> DataFrame:
     return keys.repartition("key").sortWithinPartitions("key").mapInArrow(matched, "a long, b long")
 
 
+def _with_component(marks: DataFrame, most_bits: int) -> DataFrame:
+    """``marks`` (distinct ``mark`` with an ``id`` each) with the smallest ``id`` reachable over links as ``component_id``."""
+    groups = connected_components(near_fingerprints(marks, most_bits))
+    return (marks.join(groups, marks.id == groups.node, "left")
+            .select(*(marks[c] for c in marks.columns), F.coalesce("component", "id").alias("component_id")))
+
+
+def _check_bits(most_bits: int) -> None:
+    if not 0 <= most_bits <= MOST_BITS:
+        raise ValueError(f"most_bits must be from 0 to {MOST_BITS}")
+
+
 def simhash_groups(docs: DataFrame, words: int, most_bits: int) -> DataFrame:
     """``doc_id, fingerprint, component_id``: documents linked by fingerprints within ``most_bits`` bits.
 
@@ -165,17 +178,30 @@ def simhash_groups(docs: DataFrame, words: int, most_bits: int) -> DataFrame:
     the component of their fingerprint, null if nothing else has it.  Other
     columns are ignored.
     """
-    if not 0 <= most_bits <= MOST_BITS:
-        raise ValueError(f"most_bits must be from 0 to {MOST_BITS}")
+    _check_bits(most_bits)
     marked = checkpointed(docs.select("doc_id", fingerprint(F.col("text"), words).alias("mark")))
     marks = checkpointed(marked.groupBy("mark").agg(F.min("doc_id").alias("id")).filter("id IS NOT NULL"))
-    groups = connected_components(near_fingerprints(marks, most_bits))
-    named = checkpointed(marks.join(groups, marks.id == groups.node, "left")
-                         .select("mark", F.coalesce("component", "id").alias("component_id")))
+    named = checkpointed(_with_component(marks, most_bits).drop("id"))
     return marked.join(named, "mark", "left").select("doc_id", F.col("mark").alias("fingerprint"), "component_id")
 
 
 def first_of_each_group(docs: DataFrame, words: int, most_bits: int) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its group of near duplicates."""
-    kept = simhash_groups(docs, words, most_bits).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Groups are made of rows, so of several rows with one ``doc_id`` and like
+    texts only the first stays, and unlike texts all stay.  A row with a null
+    ``doc_id`` stays if no row of its group has an id and no such row precedes
+    it.  Texts without words are near duplicates of each other.
+
+    Rows are numbered and stored in the cluster's shared folder, since a number
+    must mean the same row each time it is read.
+    """
+    _check_bits(most_bits)
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "numbered-documents")
+    (docs.select(F.struct(*docs.columns).alias("doc"), fingerprint(F.col("text"), words).alias("mark"))
+     .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
+    numbered = spark.read.parquet(path)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    marks = checkpointed(numbered.groupBy("mark").agg(F.min(order).alias("first")).select("mark", F.col("first.row").alias("id"), "first"))
+    kept = _with_component(marks, most_bits).groupBy("component_id").agg(F.min("first").alias("first")).select("first.row")
+    return numbered.join(kept, "row", "left_semi").select("doc.*")

@@ -65,3 +65,14 @@ def test_rows_without_id(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (None, "lone text")], "doc_id long, text string")
     rows = sorted((str(r.doc_id), str(r.component_id)) for r in simhash_groups(docs, 4, 4).collect())
     assert rows == [("4", "4"), ("4", "4"), ("None", "4"), ("None", "None")]
+
+
+def test_filter_keeps_one_row_of_each_group_with_or_without_ids(spark):
+    long = " ".join(f"w{i}" for i in range(3_000))
+    rows = [(None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (2, "unlike text of one id"), (2, "another text, same id"),
+            (None, "lone text"), (None, "seen twice without id"), (None, "seen twice without id"), (None, long), (None, long + " end")]
+    assert (simhash(long, 4) ^ simhash(long + " end", 4)).bit_count() <= 4
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(r.doc_id, r.text[:21]) for r in first_of_each_group(docs, 4, 4).collect()]
+    assert sorted(kept, key=str) == sorted([(4, "a b c d"), (2, "unlike text of one id"), (2, "another text, same id"),
+                                            (None, "lone text"), (None, "seen twice without id"), (None, long[:21])], key=str)
