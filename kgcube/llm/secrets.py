@@ -2,14 +2,18 @@
 
 Fixed patterns find assigned passwords, access keys and long hexadecimal
 runs.  A sliding-window entropy test adds random-looking strings that follow
-no fixed pattern, unless an allow-list knows them as harmless.
+no fixed pattern, unless an allow-list knows them as harmless.  Letters of one
+case have too few symbols for that test: long words reach the entropy of random
+letters.  Keys of such letters show by neighbours that seldom meet in words.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from math import log2
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,18 +29,30 @@ PATTERNS = {
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 #: Character classes from narrow to wide, each with the entropy in bits that a window of random characters
-#: reaches and that of running text, numbers and names stays below.
+#: reaches and that of running text, numbers and names stays below; None where entropy does not tell them apart.
 CLASSES = (
     (re.compile(r"[0-9]+"), None),
     (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.0),
-    (re.compile(r"[a-z]+|[A-Z]+|[A-Z][a-z]+"), 4.15),
+    (re.compile(r"[a-z]+|[A-Z]+|[A-Z][a-z]+"), None),
     (re.compile(r"[A-Za-z0-9]+"), 3.8),
     (re.compile(r".+"), 4.0),
 )
-#: Harmless strings of high entropy: UUIDs, paths and hyphenated names made of words, rulers.
+#: Paths and hyphenated names, whose entropy says nothing; their long runs of letters are still judged by pairs.
+NAMES = re.compile(r"[/_=+-]*+([A-Za-z]?[a-z]*|[A-Z]*|[0-9]{1,8})([/_=+-]++([A-Za-z]?[a-z]*|[A-Z]*|[0-9]{1,8}))*")
+LETTERS = re.compile(r"[A-Za-z][a-z]{%d,}|[A-Z]{%d,}" % (WINDOW - 1, WINDOW))
+#: Letters that often follow a, b, c and so on in English, French, German and Spanish words: half of all pairs,
+#: but 98% of those in words.
+FOLLOWERS = ("abcdefghiklmnoprstuvwyz abeilorsuy acehiklorstuy abdeghilnorstuwy abcdefghiklmnopqrstuvwxyz aefilortu aeghilnorstuy "
+             "abcehilnorstuwy abcdefghiklmnoprstvz aeou aeilosy adeiklmostuvy abeimopsuy abcdefghiklmnopqrstuvwy abcdfgiklmnoprstuvwy "
+             "aefhiloprstu u abcdefghiklmnoprstuvwy abcdehiklmnoprstuwy abcehilnorstuwyz abcdeghilmnoprstx aeio aehinos ip aehilmnost aeiu")
+COMMON_PAIRS = {a + b for a, after in zip(ascii_lowercase, FOLLOWERS.split(), strict=True) for b in after}
+#: Other pairs in a window of random letters: about 9 of 19 are expected, and joined words rarely have more than 4.
+LEAST_UNCOMMON = 6
+#: Below this entropy letters repeat too much for a key, as in rulers and gene sequences.
+LEAST_LETTER_BITS = 3.0
+#: Harmless strings of high entropy: UUIDs, rulers.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"[/_=+-]*([A-Za-z]?[a-z]*|[A-Z]*|[0-9]{1,8})([/_=+-]+([A-Za-z]?[a-z]*|[A-Z]*|[0-9]{1,8}))*",
     r".*(0123456789|abcdefghij|ABCDEFGHIJ).*",
 )
 _N_LOG_N = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
@@ -68,13 +84,41 @@ def random_runs(text: str, least_bits: float) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def unlikely_runs(letters: str) -> list[tuple[int, int]]:
+    """Maximal stretches of ``letters`` covered by windows with too many uncommon pairs for words."""
+    low = letters.lower()
+    uncommon = [0, *accumulate(low[i:i + 2] not in COMMON_PAIRS for i in range(len(low) - 1))]
+    return _joined((i, i + WINDOW) for i in range(len(low) - WINDOW + 1) if uncommon[i + WINDOW - 1] - uncommon[i] >= LEAST_UNCOMMON)
+
+
+def _joined(runs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(runs):
+        if joined and start <= joined[-1][1]:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((start, end))
+    return joined
+
+
+def _random_parts(text: str) -> list[tuple[int, int]]:
+    """The stretches of ``text``, a string without spaces, that look random by entropy or by pairs of letters."""
+    bits = next(bits for chars, bits in CLASSES if chars.fullmatch(text))
+    runs = [] if bits is None else list(random_runs(text, bits))
+    if runs and NAMES.fullmatch(text):
+        runs = []
+    for m in LETTERS.finditer(text):
+        for start, end in random_runs(m[0], LEAST_LETTER_BITS):
+            runs += [(m.start() + start + a, m.start() + start + b) for a, b in unlikely_runs(m[0][start:end])]
+    return _joined(runs)
+
+
 def find_spans(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every finding in code points, by start and then kind."""
     found = [("assign", m.start(), m.end()) for m in PATTERNS["assign"].finditer(text) if m.end(1) - m.start(1) >= 6]
     found += [(kind, m.start(), m.end()) for kind in ("access", "hex") for m in PATTERNS[kind].finditer(text)]
     for m in CANDIDATE.finditer(text):
-        bits = next(bits for chars, bits in CLASSES if chars.fullmatch(m[0]))
-        if bits is not None and (runs := list(random_runs(m[0], bits))) and not allowed.fullmatch(m[0]):
+        if (runs := _random_parts(m[0])) and not allowed.fullmatch(m[0]):
             found += [("entropy", m.start() + a, m.start() + b) for a, b in runs]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
