@@ -5,7 +5,9 @@ no probabilities, so these are learned from the corpus: ranks give the first
 guess, and expected counts over all segmentations of the corpus's words refine
 it.  A text's words are independent given the pieces, as none crosses a word's
 start, so each different word is summed over its segmentations once (forward
-recursion in log space).  The result is the marginal probability of the text.
+recursion in log space).  Each word of the corpus is one more piece, which only
+that word can use, with a probability from its count; pieces that start a word
+give up the same mass.  The result is the marginal probability of the text.
 """
 
 from __future__ import annotations
@@ -147,12 +149,24 @@ class SubwordModel:
         return words.select("word", "count").mapInArrow(expected, "piece string, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
 
 
-def score_words(words: DataFrame, probabilities: dict[str, float]) -> DataFrame:
-    """``word, count`` with each word's marginal natural log probability as ``score``."""
+def score_words(words: DataFrame, probabilities: dict[str, float], tokens: int, kinds: int) -> DataFrame:
+    """``word, count`` with each word's marginal natural log probability as ``score``.
+
+    ``tokens`` and ``kinds`` count all and different training words.  A word is
+    taken whole with probability ``count / (tokens + kinds)`` and spelled in
+    pieces with ``kinds / (tokens + kinds)``: new words came up ``kinds`` times.
+    """
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(probabilities)
+        spell = log(kinds / (tokens + kinds)) if kinds else 0.0
+        whole = log((1 - probabilities[END]) / max(tokens + kinds, 1))
+
+        def score(word: bytes, count: int) -> float:
+            spelled = spell + lattice.word(word)
+            return _log_sum([spelled, whole + log(count)]) if count else spelled
+
         for batch in batches:
-            scores = pa.array(map(lattice.word, batch.column(0).to_pylist()), pa.float64())
+            scores = pa.array(map(score, *(c.to_pylist() for c in batch.columns)), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=["word", "count", "score"])
 
     return words.select("word", "count").mapInArrow(scored, "word binary, count long, score double")
@@ -165,7 +179,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary_file: str) -> Data
     score``.  Tokens are a text's words in lower case and one end; ``n_known``
     counts those seen in training.  ``base_score`` is the log10 probability
     under single words with one added to each count, ``score`` that under the
-    subword lattice.  A null or empty text has only its end.  Repeated rows are
+    lattice of subwords and whole training words.  A null or empty text has only its end.  Repeated rows are
     learned from and scored each time; a null ``held_out`` counts as false.
     Other columns are ignored.
     """
@@ -175,7 +189,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary_file: str) -> Data
     size = learned.agg(F.sum("count").alias("tokens"), F.count("*").alias("kinds")).first()
     total, kinds = (size.tokens or 0) + ends, size.kinds + (ends > 0)
     model = SubwordModel(learned, ends, vocabulary_file).probabilities
-    words = checkpointed(score_words(words, model))
+    words = checkpointed(score_words(words, model, size.tokens or 0, size.kinds))
     base = lambda count: log10((count + 1) / (total + kinds + 1))
     frequent = {bytes(r.word): (base(r["count"]), r.score) for r in words.filter(F.col("count") >= max(1.0, FREQUENT * total)).collect()}
     base_end, score_end = base(ends), log(model[END])

@@ -7,7 +7,7 @@ from math import exp, log, log10
 import pytest
 from pyspark.sql import functions as F
 
-from kgcube.llm.lattice import BYTES, END, Lattice, SubwordModel, score_texts, vocabulary_pieces
+from kgcube.llm.lattice import BYTES, END, Lattice, SubwordModel, score_texts, score_words, vocabulary_pieces
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -54,3 +54,19 @@ def test_learning_raises_the_probability_of_unseen_text(spark):
     total = sum(plain.values())
     learned = Lattice(SubwordModel(words, 10, VOCABULARY).probabilities)
     assert learned.word(b"tention") > Lattice({p: w / total for p, w in plain.items()}).word(b"tention") + log(10)
+
+
+def test_training_words_are_pieces_of_their_own(spark):
+    counts = {b"zxqvkjwp": 60, b"the": 30, b"once": 1, b"unseen": 0}
+    words = spark.createDataFrame(list(counts.items()), "word binary, count long")
+    pieces = SubwordModel(words.filter("count > 0"), 5, VOCABULARY).probabilities
+    lattice = Lattice(pieces)
+    for r in score_words(words, pieces, 91, 3).collect():
+        n = counts[bytes(r.word)]
+        assert exp(r.score) == pytest.approx(3 / 94 * exp(lattice.word(bytes(r.word))) + n / 94 * (1 - pieces[END]))
+
+
+def test_scores_follow_the_counts_of_whole_words(spark):
+    docs = spark.createDataFrame([(i, "zxqvkjwp " * 20 + "pwjkvqxz") for i in range(10)] + [(10, "zxqvkjwp"), (11, "")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") >= 10, VOCABULARY).collect()}
+    assert score[10] - score[11] == pytest.approx(log10(200 / 212), abs=0.01)
