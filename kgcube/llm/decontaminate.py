@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bytes in a q-gram.
+#: Bytes in a q-gram; shorter passages have none and cannot be searched.
 Q = 12
-#: Shorter passages are common phrases, not evidence.
+#: Shorter passages are common phrases, too little evidence to drop a document.
 LEAST_LENGTH = 40
 #: Passages are searched in blocks of about so many bytes, which bounds what is sent to executors.
 BLOCK_BYTES = 8 << 20
@@ -48,8 +48,8 @@ def qgrams(text: bytes) -> np.ndarray:
 class PassageIndex:
     """The q-grams of a block of passages, for searching documents."""
 
-    def __init__(self, passages: list[tuple[int, bytes]], edit_rate: float):
-        self.passages = [(i, t) for i, t in ((i, normalized(t)) for i, t in passages) if len(t) >= LEAST_LENGTH]
+    def __init__(self, passages: list[tuple[int, bytes]], edit_rate: float, least_length: int = Q):
+        self.passages = [(i, t) for i, t in ((i, normalized(t)) for i, t in passages) if len(t) >= max(least_length, Q)]
         lengths = np.array([len(t) for _, t in self.passages], np.int64)
         self._edits = np.minimum((edit_rate * lengths).astype(np.int64), lengths // Q - 1)
         self._least = lengths + 1 - Q * (self._edits + 1)
@@ -133,12 +133,12 @@ def _blocks(passages: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
         yield [(r.item_id, bytes(r.text)) for r in items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == i).collect()]
 
 
-def _passages_in(text: Column, block: list[tuple[int, bytes]], edit_rate: float) -> Column:
+def _passages_in(text: Column, block: list[tuple[int, bytes]], edit_rate: float, least_length: int = Q) -> Column:
     match = pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int64())])
 
     @F.arrow_udf("array<struct<item_id:bigint,start:bigint,end:bigint,edits:bigint>>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = PassageIndex(block, edit_rate)
+        index = PassageIndex(block, edit_rate, least_length)
         for texts in batches:
             yield pa.array([[dict(zip(("item_id", "start", "end", "edits"), m)) for m in index.search(t.as_py())] for t in texts],
                            pa.list_(match))
@@ -149,8 +149,9 @@ def find_passages(docs: DataFrame, passages: DataFrame, edit_rate: float = 0.05)
     """``doc_id, item_id, start, end, edits``: a row for each place where a passage occurs in a document.
 
     ``passages`` has ``item_id`` and ``text``; a passage of n bytes may have up
-    to ``edit_rate * n`` edits.  ``start`` and ``end`` count code points of the
-    document's text.  Null texts and passages under 40 bytes match nothing.  A
+    to ``edit_rate * n`` edits, but fewer than ``n / 12`` rounded down.  ``start``
+    and ``end`` count code points of the document's text.  Null texts and
+    passages under 12 bytes match nothing.  A
     passage listed under several ids is found under each.  Repeated documents
     each give their rows, a null ``doc_id`` stays null, and other columns are
     ignored.
@@ -165,8 +166,8 @@ def find_passages(docs: DataFrame, passages: DataFrame, edit_rate: float = 0.05)
     return found
 
 
-def drop_contaminated(docs: DataFrame, passages: DataFrame, edit_rate: float = 0.05) -> DataFrame:
-    """The rows of ``docs`` that hold none of the passages; nothing is shuffled."""
+def drop_contaminated(docs: DataFrame, passages: DataFrame, edit_rate: float = 0.05, least_length: int = LEAST_LENGTH) -> DataFrame:
+    """The rows of ``docs`` that hold none of the passages of ``least_length`` bytes or more; nothing is shuffled."""
     for block in _blocks(passages):
-        docs = docs.filter(F.size(_passages_in(F.col("text"), block, edit_rate)) == 0)
+        docs = docs.filter(F.size(_passages_in(F.col("text"), block, edit_rate, least_length)) == 0)
     return docs

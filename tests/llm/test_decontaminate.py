@@ -64,3 +64,11 @@ def test_blocks_and_empty_tables(spark, monkeypatch):
     assert find_passages(docs, items.limit(0)).count() == 0
     assert find_passages(docs.limit(0), items).count() == 0
     assert drop_contaminated(docs, items.limit(0)).count() == len(texts)
+
+
+def test_short_passages_are_found_and_drop_documents_on_request(spark):
+    items = spark.createDataFrame([(0, "Who wrote it?"), (1, "What is the boiling point?"), (2, "tiny")], "item_id long, text string")
+    docs = documents(spark, ["so who  wrote it? they", "what is the boilng point?", "who wrote that? tiny", "what is the point?"])
+    assert sorted(tuple(r) for r in find_passages(docs, items).collect()) == [(0, 0, 3, 17, 0), (1, 1, 0, 25, 1)]
+    assert drop_contaminated(docs, items).count() == 4
+    assert sorted(r.doc_id for r in drop_contaminated(docs, items, least_length=12).collect()) == [2, 3]
