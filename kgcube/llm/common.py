@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgcube.plans.workspace import shared_dir
+from kgcube.plans.workspace import new_run_dir, shared_dir
 
 
 def utf8_texts(docs: DataFrame) -> DataFrame:
@@ -23,6 +23,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new shared folder and read back, which tells Spark its size before it plans a join."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def by_document(make: Callable[[], Callable[[int | None, bytes], Iterable[tuple]]], schema: pa.Schema,
                 flush_rows: int = 20_000) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A ``mapInArrow`` function that turns each (doc_id, text) into rows.

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgcube.llm.decontaminate import find_passages
+from kgcube.llm.divergence import judge_texts
+from kgcube.llm.filter_audit import audit_text_filters
 from kgcube.llm.lattice import score_texts
 from kgcube.llm.packing import pack_powers_of_two
 from kgcube.llm.quality import judge_documents
@@ -88,3 +90,13 @@ def simhash_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate documents: fingerprints of 4-word shingles that differ in at most 4 bits."""
     groups = simhash_groups(read_table(spark, tables, "documents"), words=4, most_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def filter_orders(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove from each source, for each order in which they can run."""
+    return audit_text_filters(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+
+
+def text_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents are long, varied and distributed like the texts of their language."""
+    return judge_texts(read_table(spark, tables, "documents"))
