@@ -354,7 +354,7 @@ _LINE = "CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE
 MALFORMED_LINES_SQL = f"""
 WITH l AS (SELECT file, line_no, arrived, line, {_LINE} AS t FROM nq_lines)
 SELECT file, line_no, arrived, line FROM l
-WHERE NOT regexp_full_match(t, '[ \t]*(#.*)?', 's')
+WHERE NOT regexp_full_match(t, '[\\s\\pZ]*(#.*)?', 's')
   AND NOT regexp_full_match(t, '{NQUADS_STATEMENT_RE2}', 's')
 """
 

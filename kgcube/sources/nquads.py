@@ -46,7 +46,7 @@ STATEMENT = (
 _FIELDS = "$1$2\n$3\n$4$5\n$6\n$7\n$8\n$9\n$10$11"
 _N_FIELDS = 8
 
-SKIPPED = r"^(?:[\s\p{Z}]*+|[ \t]*+#[^\n\r]*+)\z"
+SKIPPED = r"(?s)^[\s\p{Z}]*+(?:#.*)?\z"
 
 
 def _without_one_cr(line: Column) -> Column:

@@ -26,7 +26,7 @@ def quads(spark, *rows):
     (r'<urn:a> <urn:p> "\uD800" .', "bad"), (r'<urn:a> <urn:p> "\UFFFFFFFF" .', "bad"), (r'<urn:a> <urn:p> "\U0000DFFF" .', "bad"),
     ("<urn:" + "\\" + "uD83D" + "\\" + "uDE00> <urn:p> <urn:b> .", "bad"), (r'<urn:a> <urn:p> "\U0010FFFF\U0001F600é" .', "ok"),
     (f"# a comment {chr(0x85)} goes on {chr(0x2028)} here", "skip"), (f'<urn:a> <urn:p> "x" . # note {chr(0x2028)} more', "ok"),
-    ("\n\n\n\n\n\n\n", "skip"), ("a\nb\nc\nd\ne\nf\ng\nh", "bad"), ("\f", "skip"), (chr(0xA0), "skip"), ("# one\nline", "bad"),
+    ("\n\n\n\n\n\n\n", "skip"), ("a\nb\nc\nd\ne\nf\ng\nh", "bad"), ("\f", "skip"), (chr(0xA0), "skip"), ("# one\nline", "skip"), ("\f# a note", "skip"), (f"{chr(0xA0)}\t# a note", "skip"), ("a # note", "bad"),
 ])
 def test_rare_lines(spark, line, status):
     lines = spark.createDataFrame([(line,), ('<urn:a> <urn:p> <urn:b> .',)], "line string")

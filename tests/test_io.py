@@ -206,11 +206,54 @@ def test_graph_save_and_load_round_trip(spark, scratch):
 def test_snapshot_is_never_overwritten(spark, scratch):
     g = QuadGraph.from_quads(graph_rows(spark))
     path = store.save_snapshot(g, scratch, "label", "run1")
-    before = sorted(tuple(r) for r in spark.read.parquet(f"{path}/edges").collect())
+    before = sorted(tuple(r) for r in store.load_graph(spark, path).edges.collect())
     other = QuadGraph.from_quads(graph_rows(spark).limit(1))
     with pytest.raises(FileExistsError):
         store.save_snapshot(other, scratch, "label", "run1")
-    assert sorted(tuple(r) for r in spark.read.parquet(f"{path}/edges").collect()) == before
+    assert sorted(tuple(r) for r in store.load_graph(spark, path).edges.collect()) == before
+
+
+def test_half_written_graph_is_neither_loaded_nor_in_the_way(spark, scratch, monkeypatch):
+    graph = QuadGraph.from_quads(graph_rows(spark))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store.versions, "commit", stop)
+        with pytest.raises(RuntimeError):
+            store.save_graph(graph, f"{scratch}/g")
+    with pytest.raises(FileNotFoundError):
+        store.load_graph(spark, f"{scratch}/g")
+    store.save_graph(graph, f"{scratch}/g")
+    assert store.load_graph(spark, f"{scratch}/g").edges.count() == 3
+    with pytest.raises(FileExistsError):
+        store.save_graph(graph, f"{scratch}/g")
+
+
+def test_foreign_and_empty_folders_are_not_written_to(spark, scratch):
+    import os
+
+    graph = QuadGraph.from_quads(graph_rows(spark))
+    os.mkdir(f"{scratch}/empty")
+    graph.edges.write.parquet(f"{scratch}/foreign")
+    for name in ("empty", "foreign"):
+        before = sorted(os.listdir(f"{scratch}/{name}"))
+        with pytest.raises(FileExistsError):
+            store.save_graph(graph, f"{scratch}/{name}")
+        assert sorted(os.listdir(f"{scratch}/{name}")) == before
+
+
+def test_one_of_two_commits_fails(spark, scratch):
+    from kgcube.sources import versions
+
+    assert versions.commit(spark, scratch, 0, {"by": "first"}) == 1
+    with pytest.raises(FileExistsError):
+        versions.commit(spark, scratch, 0, {"by": "second"})
+    open(f"{scratch}/{versions.MARKS}/000000002", "w").write('{"by": "a writer that stop')
+    assert versions.latest(spark, scratch) == (1, {"by": "first"})
+    assert versions.commit(spark, scratch, 1, {"by": "third"}) == 3
+    assert versions.latest(spark, scratch) == (3, {"by": "third"})
 
 
 def test_nquads_and_trig_files_are_ingested(spark, scratch):
