@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kgcube.functions.terms import is_long_text, long_total, strict_long, text_match, whole_sum
 from kgcube.graph import QuadGraph
+from kgcube.operators import cube
 from kgcube.operators import scope as scopes_ops
 from kgcube.operators import vertices as vx
 from kgcube.operators.lookup import lookup_table
@@ -316,6 +317,46 @@ def relabel_context(spark: SparkSession, tables: str) -> DataFrame:
     return _spog(graph_of(spark, tables).relabel_contexts(renames))
 
 
+# -------------------------------------------------------------------- cube
+def cube_subtotals(spark: SparkSession, tables: str) -> DataFrame:
+    """Availabilities and wingspans by location, month and importance, with every subtotal and the grand total.
+
+    ``level`` names the dimensions of a row; an availability found in several cells counts once in each row.
+    """
+    graph, dimensions = graph_of(spark, tables), ["location", "month", "importance"]
+    cells = cube.cell_dimensions(graph.edges, {"location": "hasLocation", "date": "hasDate", "importance": "hasImportance"})
+    cells = cells.select("g", "location", F.substring("date", 1, 7).alias("month"), "importance")
+    members = cube.members_of_type(graph.edges, graph.types, "ManoeuvringAreaAvailability")
+    found = cube.subtotals(members, cube.context_sums(graph.edges, WINGSPAN), cells, dimensions, WINGSPAN)
+    return found.withColumnsRenamed({"n_members": "n_availabilities", "total": "total_wingspan"})
+
+
+def availability_facts(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """A fact table for SQL tools, written to ``out``: one row per availability and cube cell.
+
+    The cell's location, day and importance are columns, and so are sorted lists of the
+    availability's statuses, elements, warnings and usage types.  A date that is no calendar day is null.
+    """
+    graph = graph_of(spark, tables)
+    cells = cube.cell_dimensions(graph.edges, {"location": "hasLocation", "date": "hasDate", "importance": "hasImportance"})
+    lists = cube.property_lists(
+        graph.edges, graph.types, "ManoeuvringAreaAvailability",
+        {"statuses": EX + "operationalStatus", "elements": EX + "element", "warnings": EX + "warning"},
+        {"usage_types": (EX + "usage", EX + "usageType")})
+    day = F.when(F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(F.col("date"), "yyyy-MM-dd"))
+    facts = lists.join(cells, "g", "left").select(
+        "s", "g", "location", day.alias("day"), "importance", "statuses", "elements", "warnings", "usage_types")
+    out = out or new_run_dir(spark, "availability-facts")
+    facts.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def element_restrictions(spark: SparkSession, tables: str) -> DataFrame:
+    """For each runway, taxiway or apron in each cube cell, which usage types apply to which wingspans."""
+    names = ["element", "usage", "usageType", "aircraft", "wingspanInterpretation", "wingspan"]
+    return cube.restrictions(graph_of(spark, tables).edges, *(EX + name for name in names))
+
+
 # --------------------------------------------------------- filters, counts
 def filter_predicate_contains(spark: SparkSession, tables: str) -> DataFrame:
     """Edges whose predicate contains the usage property IRI (so also usageType)."""

@@ -390,3 +390,52 @@ FROM pivoted x LEFT JOIN m ON x.s = m.k
 WHERE x.p = '{EX}hasLocation'
 GROUP BY 1, 2
 """
+
+_CELLS = """
+cells AS (SELECT s || '-mod' AS g, max(o) FILTER (contains(p, 'hasLocation')) AS location,
+                 max(o) FILTER (contains(p, 'hasDate')) AS date, max(o) FILTER (contains(p, 'hasImportance')) AS importance
+          FROM edges GROUP BY 1),
+available AS (SELECT s, g, p, o FROM edges WHERE s IN (SELECT s FROM types WHERE contains(type, 'ManoeuvringAreaAvailability')))"""
+
+CUBE_SUBTOTALS_SQL = f"""
+WITH {_BASE},{_CELLS},
+facts AS (SELECT g, s, NULL::BIGINT AS v FROM available
+          UNION ALL SELECT g, NULL, {_INT} FROM edges WHERE p = '{EX}wingspan'),
+placed AS (SELECT s, v, location, left(date, 7) AS month, importance FROM facts LEFT JOIN cells USING (g))
+SELECT concat_ws(',', CASE WHEN GROUPING(location) = 0 THEN 'location' END, CASE WHEN GROUPING(month) = 0 THEN 'month' END,
+                 CASE WHEN GROUPING(importance) = 0 THEN 'importance' END) AS level,
+       location, month, importance, COUNT(DISTINCT s) AS n_availabilities, CAST(COALESCE(SUM(v), 0) AS BIGINT) AS total_wingspan
+FROM placed GROUP BY CUBE (location, month, importance)
+"""
+
+
+def _list_sql(predicate: str, name: str) -> str:
+    return f"COALESCE(list_sort(list(DISTINCT a.o) FILTER (a.p = '{EX}{predicate}')), []) AS {name}"
+
+
+AVAILABILITY_FACTS_SQL = f"""
+WITH {_BASE},{_CELLS},
+usages AS (SELECT a.s, a.g, list_sort(list(DISTINCT t.o)) AS usage_types FROM available a
+           JOIN edges t ON t.s = a.o AND t.g = a.g AND t.p = '{EX}usageType' WHERE a.p = '{EX}usage' GROUP BY ALL),
+facts AS (SELECT a.s, a.g, {_list_sql('operationalStatus', 'statuses')}, {_list_sql('element', 'elements')},
+                 {_list_sql('warning', 'warnings')} FROM available a GROUP BY ALL)
+SELECT s, g, location, CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(date AS DATE) END AS day,
+       importance, statuses, elements, warnings, COALESCE(usage_types, []) AS usage_types
+FROM facts LEFT JOIN cells USING (g) LEFT JOIN usages USING (s, g)
+"""
+
+ELEMENT_RESTRICTIONS_SQL = f"""
+WITH {_BASE},
+links AS (SELECT DISTINCT e.o AS element, e.g, u.o AS u FROM edges e JOIN edges u ON e.s = u.s AND e.g = u.g
+          WHERE e.p = '{EX}element' AND u.p = '{EX}usage'),
+combined AS (
+  SELECT l.element, l.g, l.u, t.o AS usage_type, i.o AS interpretation, w.o
+  FROM links l
+  LEFT JOIN edges t ON t.p = '{EX}usageType' AND t.s = l.u AND t.g = l.g
+  LEFT JOIN edges a ON a.p = '{EX}aircraft' AND a.s = l.u AND a.g = l.g
+  LEFT JOIN edges i ON i.p = '{EX}wingspanInterpretation' AND i.s = a.o AND i.g = l.g
+  LEFT JOIN edges w ON w.p = '{EX}wingspan' AND w.s = a.o AND w.g = l.g)
+SELECT element, g, usage_type, interpretation, COUNT(DISTINCT u) AS n_usages,
+       MIN(CASE WHEN o IS NOT NULL THEN {_INT} END) AS min_wingspan, MAX(CASE WHEN o IS NOT NULL THEN {_INT} END) AS max_wingspan
+FROM combined GROUP BY element, g, usage_type, interpretation
+"""

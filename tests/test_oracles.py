@@ -34,6 +34,9 @@ CASES = [
     (airfield.operator_chain_counts, airfield_sql.OPERATOR_CHAIN_COUNT_SQL),
     (airfield.rollup_cells_sum, airfield_sql.ROLLUP_INTERPRETATION_SUM_SQL),
     (airfield.relabel_context, airfield_sql.RELABELLED_EDGES_SQL),
+    (airfield.cube_subtotals, airfield_sql.CUBE_SUBTOTALS_SQL),
+    (airfield.availability_facts, airfield_sql.AVAILABILITY_FACTS_SQL),
+    (airfield.element_restrictions, airfield_sql.ELEMENT_RESTRICTIONS_SQL),
     (airfield.rename_conflicts, airfield_sql.RENAME_CONFLICTS_SQL),
     (airfield.filter_predicate_contains, airfield_sql.USAGE_EDGES_SQL),
     (airfield.filter_predicate_equals, airfield_sql.WINGSPAN_EDGES_SQL),
