@@ -439,3 +439,11 @@ SELECT element, g, usage_type, interpretation, COUNT(DISTINCT u) AS n_usages,
        MIN(CASE WHEN o IS NOT NULL THEN {_INT} END) AS min_wingspan, MAX(CASE WHEN o IS NOT NULL THEN {_INT} END) AS max_wingspan
 FROM combined GROUP BY element, g, usage_type, interpretation
 """
+
+STATUS_GROUPING_CHANGES_SQL = f"""
+WITH {_BASE},
+result AS ({GROUP_BY_STATUS_SQL}),
+counts AS (SELECT s, p, o, g, SUM(a)::BIGINT AS n_original, SUM(b)::BIGINT AS n_result
+           FROM (SELECT s, p, o, g, 1 AS a, 0 AS b FROM edges UNION ALL SELECT s, p, o, g, 0, 1 FROM result) GROUP BY s, p, o, g)
+SELECT * FROM counts WHERE n_original <> n_result
+"""

@@ -12,15 +12,19 @@ Outputs go to fresh folders under the session's shared checkpoint folder
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgcube.functions.literals import canonical_literals
 from kgcube.graph import QuadGraph
+from kgcube.operators.compare import graph_profile, statement_changes
 from kgcube.plans import airfield
 from kgcube.plans.workspace import new_run_dir, new_run_id, read_table, shared_dir, spread_documents
 from kgcube.schema import EDGE_COLUMNS, QUAD_COLUMNS, SPOG
-from kgcube.sources import export, nquads, store, trig
+from kgcube.sources import export, feed_graph, nquads, store, trig
 
 LINE_KEYS = ["file", "line_no", "arrived"]
 
@@ -118,26 +122,91 @@ def ingest_nquads_graph(spark: SparkSession, tables: str) -> DataFrame:
     return ingest_lines(lines, new_run_dir(spark, "ingest")).edges
 
 
-def group_saved_graph(spark: SparkSession, path: str, root: str, label: str, run_id: str) -> str:
+def feed_graph_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """A saved graph kept current with a feed; returns its edges with the file and line of each.
+
+    The earliest deliveries build the graph, and a refresh then applies all the others.
+    """
+    lines, root = read_table(spark, tables, "nq_lines"), new_run_dir(spark, "feed-graph")
+    earliest = lines.agg(F.min("arrived").alias("arrived"))
+    feed_graph.refresh(lines.join(earliest, "arrived", "left_semi"), root)
+    feed_graph.refresh(lines, root)
+    return feed_graph.current_edges(spark, root)
+
+
+def _pair_paths(root: str, label: str, run_id: str) -> list[str]:
+    """The folders of a query's result and of the original graph saved with it."""
+    return [store.snapshot_path(root, name, run_id) for name in (label, f"{label}-original")]
+
+
+def group_saved_graph(spark: SparkSession, path: str, root: str, label: str, run_id: str) -> tuple[str, str]:
     """Load the graph saved at ``path``, group it by operational status, and save the result and the original.
 
-    Both snapshots go under ``root``, and nothing is written if either exists.  Returns the result's folder.
+    Both snapshots go under ``root``, and nothing is written if either exists.  Returns both folders.
     """
-    result, original = (store.snapshot_path(root, name, run_id) for name in (label, f"{label}-original"))
+    result, original = _pair_paths(root, label, run_id)
     store.check_free(spark, result, original)
     graph = store.load_graph(spark, path)
     store.save_graph(graph.group_by_property("operationalStatus", airfield.GROUPING_LINK), result)
     store.save_graph(graph, original)
-    return result
+    return result, original
+
+
+def _saved_grouping(spark: SparkSession, tables: str, label: str, run_id: str) -> tuple[QuadGraph, QuadGraph]:
+    """The quad table saved as a graph and grouped from there: the stored result and the stored original."""
+    store.check_free(spark, *_pair_paths(snapshot_root(spark), label, run_id))
+    saved = new_run_dir(spark, "graph")
+    store.save_graph(airfield.graph_of(spark, tables), saved)
+    result, original = group_saved_graph(spark, saved, snapshot_root(spark), label, run_id)
+    return store.load_graph(spark, result), store.load_graph(spark, original)
 
 
 def group_status_snapshot(spark: SparkSession, tables: str, label: str = "grouped-status", run_id: str | None = None) -> DataFrame:
     """Save the quad table as a graph, then run the batch query job on it: group by operational status and save."""
-    run_id = run_id or new_run_id()
-    store.check_free(spark, store.snapshot_path(snapshot_root(spark), label, run_id))
-    saved = new_run_dir(spark, "graph")
+    return _saved_grouping(spark, tables, label, run_id or new_run_id())[0].edges.select(*SPOG)
+
+
+def snapshot_diff(spark: SparkSession, tables: str, label: str = "audited-status", run_id: str | None = None) -> DataFrame:
+    """Which statements grouping by operational status takes away, adds or repeats, read from both saved graphs."""
+    result, original = _saved_grouping(spark, tables, label, run_id or new_run_id())
+    return statement_changes(original.edges, result.edges)
+
+
+def query_saved_graph(spark: SparkSession, path: str, out: str, queries: dict[str, Callable[[QuadGraph], QuadGraph]]) -> None:
+    """Run several queries on the graph saved at ``path`` and save their results and the ``original`` under ``out``.
+
+    Each query gets the loaded graph, never another one's result.  Nothing is written if ``out``
+    exists, and if one query fails no result can be loaded.
+    """
+    store.check_free(spark, out)
+    graph = store.load_graph(spark, path)
+    store.save_graphs({**{name: query(graph) for name, query in queries.items()}, "original": graph}, out)
+
+
+def five_queries(contexts: DataFrame) -> dict[str, Callable[[QuadGraph], QuadGraph]]:
+    """One query with each graph operator; all but the grouping work within ``contexts``."""
+    return {
+        "group": lambda graph: graph.group_by_property("operationalStatus", airfield.GROUPING_LINK),
+        "replace": lambda graph: graph.replace_by_grouping("ManoeuvringAreaUsage", "usageType", contexts),
+        "reify": lambda graph: graph.reify(predicate=airfield.EX + "usage", type_iri=airfield.USAGE_TYPE_NODE, contexts=contexts),
+        "pivot": lambda graph: graph.pivot("hasLocation", airfield.HAS_LOCATION, "ManoeuvringAreaAvailability", contexts),
+        "sum": lambda graph: graph.aggregate(airfield.WINGSPAN, "SUM", contexts),
+    }
+
+
+def saved_graph_queries(spark: SparkSession, tables: str, label: str = "queries", run_id: str | None = None) -> DataFrame:
+    """Load a saved graph, run each of the five operators on it, and save all results and the original together.
+
+    Returns what each saved graph holds: edges and distinct ends by context and predicate.
+    """
+    out = store.snapshot_path(snapshot_root(spark), label, run_id or new_run_id())
+    store.check_free(spark, out)
+    saved, queries = new_run_dir(spark, "graph"), five_queries(airfield.scope_of(spark, tables, "hub"))
     store.save_graph(airfield.graph_of(spark, tables), saved)
-    return store.load_graph(spark, group_saved_graph(spark, saved, snapshot_root(spark), label, run_id)).edges.select(*SPOG)
+    query_saved_graph(spark, saved, out, queries)
+    profiles = [graph_profile(store.load_graph(spark, out, name=name).edges).select(F.lit(name).alias("operator"), "*")
+                for name in (*queries, "original")]
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def export_grouped_nquads(spark: SparkSession, tables: str) -> DataFrame:

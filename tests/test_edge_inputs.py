@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kgcube import QuadGraph
 from kgcube.functions.literals import canonical_literals
 from kgcube.plans import ingest
+from kgcube.plans.workspace import new_run_id
 from kgcube.schema import QUAD_SCHEMA, XSD
 from kgcube.sources import nquads, store, trig
 from kgcube.sources.trig_parser import parse_trig
@@ -82,12 +83,11 @@ def test_snapshots_are_never_overwritten(spark, scratch):
     first = quads(spark, ("urn:s", "urn:x/operationalStatus", "Open", "urn:g"), ("urn:t", P, "urn:s", "urn:g"))
     first.write.parquet(f"{scratch}/one/quads.parquet")
     first.limit(1).write.parquet(f"{scratch}/two/quads.parquet")
-    run = scratch.rsplit("/", 1)[1]
+    run = new_run_id()
     for job in (ingest.graph_snapshot, ingest.group_status_snapshot):
         count = job(spark, f"{scratch}/one", "kept", run).count()
         with pytest.raises(FileExistsError):
             job(spark, f"{scratch}/two", "kept", run)
-        label = "kept" if job is ingest.graph_snapshot else "other"
         assert store.load_graph(spark, store.snapshot_path(ingest.snapshot_root(spark), "kept", run)).edges.count() == count
         run += "b"
 

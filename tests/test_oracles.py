@@ -64,6 +64,7 @@ CASES = [
     (ingest.graph_save_reload, airfield_sql.EDGES_SQL),
     (ingest.graph_snapshot, airfield_sql.EDGES_SQL),
     (ingest.group_status_snapshot, airfield_sql.GROUP_BY_STATUS_SQL),
+    (ingest.snapshot_diff, airfield_sql.STATUS_GROUPING_CHANGES_SQL),
     (airfield.wingspan_avg_by_interpretation, airfield_sql.WINGSPAN_AVG_BY_INTERPRETATION_SQL),
     (airfield.operation_counts_by_usage_type, airfield_sql.OPERATIONS_BY_USAGE_TYPE_SQL),
     (airfield.pivot_date, airfield_sql.DATE_PIVOT_EDGES_SQL),
