@@ -11,7 +11,7 @@ IRIs are stored without angle brackets, blank nodes as ``_:label`` and the
 default graph as the empty string.
 """
 
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 # Vocabulary IRIs that the graph model itself depends on.
 RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
@@ -88,18 +88,3 @@ TRIG_SCHEMA = StructType(
         StructField("arrived", TimestampNTZType(), False),
     ]
 )
-
-PARSED_DOC_SCHEMA = StructType(
-    [
-        StructField("doc_id", LongType(), False),
-        StructField("ok", BooleanType(), False),
-        StructField("error", StringType(), True),
-        StructField("s", StringType(), True),
-        StructField("p", StringType(), True),
-        StructField("o", StringType(), True),
-        StructField("g", StringType(), True),
-        StructField("o_kind", StringType(), True),
-        StructField("datatype", StringType(), True),
-        StructField("lang", StringType(), True),
-    ]
-)

@@ -15,10 +15,10 @@ from kgcube.functions.terms import nquads_line, nquads_object, nquads_resource,
 from kgcube.operators.lookup import lookup_table
 
 
-def nquads_lines(quads: DataFrame) -> DataFrame:
-    """One ``line`` per quad row, repeats kept."""
+def nquads_lines(quads: DataFrame, *keep: str) -> DataFrame:
+    """One ``line`` per quad row, repeats kept, after the columns named in ``keep``."""
     obj = nquads_object(F.col("o"), F.col("o_kind"), F.col("datatype"), F.col("lang"))
-    return quads.select(nquads_line(F.col("s"), F.col("p"), obj, F.col("g")).alias("line"))
+    return quads.select(*keep, nquads_line(F.col("s"), F.col("p"), obj, F.col("g")).alias("line"))
 
 
 def encoded_node(text: Column, base: str) -> Column:

@@ -1,12 +1,10 @@
-"""TriG documents to quads, one document per row, parsed in parallel.
-
-A column of documents (``doc_id``, ``body``) is parsed with ``mapInPandas``:
-Arrow ships batches of documents to Python workers, each document is parsed
-whole (see ``trig_parser``), and the quads come back as rows.  Documents
-that fail to parse produce a single row with ``ok = false`` and no quads,
-which is what the quarantine reads.  Blank nodes are renamed per document
-(``d<doc_id>_<label>``), so equal labels in different documents stay
-different nodes.
+"""TriG documents to quads, one document per row, read in parallel.
+
+A document cannot be split, as prefixes, base IRIs and nesting carry on from its top.  One task
+therefore walks each document and returns its statements as written; Spark columns then
+resolve IRIs and prefixed names, decode escapes and name blank nodes.  A document that does not
+parse gives a single row with ``ok = false`` and no quad, which is what the quarantine reads.
+Blank nodes are named ``_:d<doc_id>_<label>``, so equal labels in different documents stay different nodes.
 """
 
 from __future__ import annotations
@@ -14,44 +12,61 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import kgcube.sources.trig_parser as trig_parser
-from kgcube.schema import PARSED_DOC_SCHEMA, QUAD_COLUMNS
-from kgcube.sources.trig_parser import parse_trig
+import kgcube.sources.trig_grammar as trig_grammar
+from kgcube.functions.trig_terms import names_in_force, quad
+from kgcube.schema import QUAD_COLUMNS
+from kgcube.sources.trig_grammar import TrigSyntaxError, read_document
 
-# Ship the parser to Python workers with the task itself, so executors need
+# Ship the grammar to Python workers with the task itself, so executors need
 # no installed copy of this package.
-cloudpickle.register_pickle_by_value(trig_parser)
+cloudpickle.register_pickle_by_value(trig_grammar)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_OUT_COLUMNS = [f.name for f in PARSED_DOC_SCHEMA.fields]
 _ROWS_PER_BATCH = 20000
+_SECTION = ("doc_id bigint, error string, declared array<struct<prefix: string, iri: string>>, "
+            "written array<struct<s: string, p: string, o: string, g: string, lang: string, datatype: string>>")
+
+
+def _texts(*names: str) -> pa.DataType:
+    return pa.list_(pa.struct([(name, pa.string()) for name in names]))
+
 
+def _sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = [pa.int64(), pa.string(), _texts("prefix", "iri"), _texts("s", "p", "o", "g", "lang", "datatype")]
+    rows, n_written = [], 0
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows: list[tuple] = []
-    for pdf in batches:
-        for doc_id, body in zip(pdf["doc_id"], pdf["body"]):
-            doc_id = int(doc_id)
+    def batch() -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * 4
+        return pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, types)], ["doc_id", "error", "declared", "written"])
+
+    for documents in batches:
+        for doc_id, body in zip(*documents.columns):
             try:
-                quads = parse_trig(body, f"d{doc_id}")
-            except ValueError as err:
-                rows.append((doc_id, False, str(err), None, None, None, None, None, None, None))
-            else:
-                rows.extend((doc_id, True, None, *q) for q in quads)
-            if len(rows) >= _ROWS_PER_BATCH:
-                yield pd.DataFrame(rows, columns=_OUT_COLUMNS)
-                rows = []
-    yield pd.DataFrame(rows, columns=_OUT_COLUMNS)
+                found = read_document(body.as_py() or "")
+            except TrigSyntaxError as error:
+                found = []
+                rows.append((doc_id.as_py(), str(error), None, None))
+            for declared, written in found:
+                for start in range(0, len(written), _ROWS_PER_BATCH):
+                    rows.append((doc_id.as_py(), None, declared, written[start:start + _ROWS_PER_BATCH]))
+                    n_written += len(rows[-1][3])
+                    if n_written >= _ROWS_PER_BATCH:
+                        yield batch()
+                        rows, n_written = [], 0
+    yield batch()
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
     """``(doc_id, ok, error, s, p, o, g, o_kind, datatype, lang)`` for a column of documents."""
-    return docs.select(F.col("doc_id").cast("bigint"), "body").mapInPandas(_parse_batches, PARSED_DOC_SCHEMA)
+    sections = docs.select(F.col("doc_id").cast("bigint"), "body").mapInArrow(_sections, _SECTION)
+    statements = sections.select("doc_id", "error", names_in_force(F.col("declared")).alias("names"), F.explode_outer("written").alias("written"))
+    quads = statements.select("doc_id", "error", F.when(F.col("error").isNull(), quad(F.col("written"), F.col("names"), F.col("doc_id"))).alias("quad"))
+    return quads.select("doc_id", F.col("error").isNull().alias("ok"), "error", *[F.col(f"quad.{c}").alias(c) for c in QUAD_COLUMNS])
 
 
 def parsed_quads(parsed: DataFrame) -> DataFrame:
@@ -66,20 +81,19 @@ def failed_documents(parsed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def unparsable_documents(docs: DataFrame) -> DataFrame:
-    """``(doc_id, path)`` of the documents that do not parse; no quads leave the parser."""
-    def failures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    """``(doc_id, path)`` of the documents that do not parse; no statement leaves the tasks."""
+    def failures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             failed = []
-            for body in pdf["body"]:
+            for body in batch["body"]:
                 try:
-                    parse_trig(body, "")
-                except ValueError:
-                    failed.append(True)
-                else:
+                    read_document(body.as_py() or "")
                     failed.append(False)
-            yield pdf.loc[failed, ["doc_id", "path"]]
+                except TrigSyntaxError:
+                    failed.append(True)
+            yield batch.select(["doc_id", "path"]).filter(pa.array(failed, pa.bool_()))
 
-    return docs.select(F.col("doc_id").cast("bigint"), "path", "body").mapInPandas(failures, "doc_id bigint, path string")
+    return docs.select(F.col("doc_id").cast("bigint"), "path", "body").mapInArrow(failures, "doc_id bigint, path string")
 
 
 def read_trig_files(spark, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from kgcube.plans import ingest
 from kgcube.plans.workspace import new_run_id
 from kgcube.schema import QUAD_SCHEMA, XSD
 from kgcube.sources import nquads, store, trig
-from kgcube.sources.trig_parser import parse_trig
+from kgcube.sources.trig_grammar import read_document
 from kgcube.streaming import feeds
 
 P = "urn:p"
@@ -67,10 +67,10 @@ def test_running_sum_depends_on_the_total_only(spark, scratch):
 
 
 def test_deep_and_commented_documents():
-    deep = parse_trig("<urn:s> <urn:p> " + "[ <urn:p> " * 2000 + "1" + " ]" * 2000 + " .", "d")
-    assert len(deep) == 2001
-    assert len(parse_trig("<urn:s> <urn:p> " + "( " * 2000 + ") " * 2000 + ".", "d")) == 2 * 1999 + 1
-    assert len(parse_trig("<urn:s> <urn:p> [ # nothing ] here\n ] .", "d")) == 1
+    count = lambda text: sum(len(statements) for _, statements in read_document(text))
+    assert count("<urn:s> <urn:p> " + "[ <urn:p> " * 2000 + "1" + " ]" * 2000 + " .") == 2001
+    assert count("<urn:s> <urn:p> " + "( " * 2000 + ") " * 2000 + ".") == 2 * 1999 + 1
+    assert count("<urn:s> <urn:p> [ # nothing ] here\n ] .") == 1
 
 
 def test_bad_code_point_rejects_only_its_document(spark):

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from kgcube.functions.literals import canonical_literals
+from kgcube.functions.trig_terms import resolved_iri
 from kgcube.graph import QuadGraph
 from kgcube.schema import LINE_SCHEMA, QUAD_COLUMNS, QUAD_SCHEMA
 from kgcube.sources import export, nquads, store, trig
-from kgcube.sources.trig_parser import TrigSyntaxError, parse_trig, resolve_iri
+from kgcube.sources.trig_grammar import TrigSyntaxError, read_document
 
 XSD = "http://www.w3.org/2001/XMLSchema#"
 RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
@@ -140,7 +141,8 @@ ex:s0 ex:p "default graph" .
 
 
 def test_trig_document_parses(spark):
-    quads = parse_trig(DOC_A, "d1")
+    parsed = trig.parse_documents(spark.createDataFrame([(1, DOC_A)], "doc_id long, body string"))
+    quads = [tuple(r) for r in parsed.select(*QUAD_COLUMNS).collect()]
     by_p = Counter(q[1] for q in quads)
     rel = "http://base.org/dir/rel"
     assert ("http://ex.org/s0", "http://ex.org/p", "default graph", "", "literal", XSD + "string", None) in quads
@@ -159,18 +161,30 @@ def test_trig_document_parses(spark):
 @pytest.mark.parametrize("bad", [DOC_A[:-40], "ex:s ex:p ex:o .", "<a> <b> .", '<a> <b> "open .'])
 def test_broken_trig_is_rejected(bad):
     with pytest.raises(TrigSyntaxError):
-        parse_trig(bad, "d1")
-
-
-def test_relative_iri_resolution():
-    base = "http://a/b/c/d;p?q"
-    assert resolve_iri(base, "g") == "http://a/b/c/g"
-    assert resolve_iri(base, "../g") == "http://a/b/g"
-    assert resolve_iri(base, "/g") == "http://a/g"
-    assert resolve_iri(base, "//g") == "http://g"
-    assert resolve_iri(base, "?y") == "http://a/b/c/d;p?y"
-    assert resolve_iri(base, "#s") == "http://a/b/c/d;p?q#s"
-    assert resolve_iri(base, "urn:x") == "urn:x"
+        read_document(bad)
+
+
+# Some of the examples of RFC 3986, section 5.4, and their results.
+RELATIVE = {
+    "g": "http://a/b/c/g", "../g": "http://a/b/g", "/g": "http://a/g", "//g": "http://g", "?y": "http://a/b/c/d;p?y",
+    "#s": "http://a/b/c/d;p?q#s", "urn:x": "urn:x", "": "http://a/b/c/d;p?q", ".": "http://a/b/c/", "..": "http://a/b/",
+    "../../../g": "http://a/g", "/./g": "http://a/g", "g.": "http://a/b/c/g.", "./g/.": "http://a/b/c/g/",
+    "g;x=1/../y": "http://a/b/c/y", "g?y/../x": "http://a/b/c/g?y/../x",
+}
+
+
+def test_relative_iri_resolution(spark):
+    refs = spark.createDataFrame([(ref,) for ref in RELATIVE], "ref string")
+    resolved = refs.select("ref", resolved_iri(F.lit("http://a/b/c/d;p?q"), F.col("ref")).alias("iri"))
+    assert dict(map(tuple, resolved.collect())) == RELATIVE
+
+
+def test_names_mean_what_the_latest_declaration_says(spark):
+    body = """@base <http://x.org/a/> . @prefix p: <one#> . p:s p:p p:o .
+        BASE <../b/> PREFIX p: <two#> p:s p:p <o> ."""
+    parsed = trig.parse_documents(spark.createDataFrame([(1, body)], "doc_id long, body string"))
+    one, two = "http://x.org/a/one#", "http://x.org/b/two#"
+    assert {tuple(r) for r in parsed.select("s", "p", "o").collect()} == {(one + "s", one + "p", one + "o"), (two + "s", two + "p", "http://x.org/b/o")}
 
 
 def test_trig_corpus_scopes_blank_nodes_and_deduplicates(spark):

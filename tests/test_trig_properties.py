@@ -5,7 +5,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kgcube.sources.trig_parser import parse_trig
+from kgcube.sources import trig
 
 XSD = "http://www.w3.org/2001/XMLSchema#"
 RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
@@ -93,23 +93,47 @@ def document(draw):
     return "\n".join(lines) + "\n", expected
 
 
-@settings(max_examples=300, deadline=None)
-@given(document())
-def test_random_documents_parse_to_their_quads(doc):
-    body, expected = doc
-    assert Counter(parse_trig(body, "d7")) == Counter(expected)
+def quads_by_document(spark, bodies):
+    """The quads of each document, all read in one job; None for one that does not parse."""
+    docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string")
+    found = {n: Counter() for n in range(len(bodies))}
+    for r in trig.parse_documents(docs).collect():
+        if r.ok:
+            found[r.doc_id][(r.s, r.p, r.o, r.g, r.o_kind, r.datatype, r.lang)] += 1
+        else:
+            found[r.doc_id] = None
+    return found
+
+
+def drawn(strategy, n):
+    """``n`` examples of a strategy, so that one Spark job can read them all."""
+    examples = []
+
+    @settings(max_examples=n, deadline=None, database=None)
+    @given(strategy)
+    def draw(example):
+        examples.append(example)
+
+    draw()
+    return examples
+
+
+def named_for(expected, doc_id):
+    """Expected quads are written for document 7."""
+    rename = lambda term: term.replace("_:d7_", f"_:d{doc_id}_", 1) if term.startswith("_:d7_") else term
+    return Counter((rename(s), p, rename(o), *rest) for s, p, o, *rest in expected)
+
+
+def test_random_documents_parse_to_their_quads(spark):
+    documents = drawn(document(), 300)
+    found = quads_by_document(spark, [body for body, _ in documents])
+    for n, (body, expected) in enumerate(documents):
+        assert found[n] == named_for(expected, n), body
 
 
-@settings(max_examples=100, deadline=None)
-@given(document(), st.integers(1, 40))
-def test_cut_documents_never_yield_wrong_quads(doc, cut):
+def test_cut_documents_never_yield_wrong_quads(spark):
     """A document cut short either fails or (cut between statements) yields a prefix of its quads."""
-    body, expected = doc
-    short = body[: max(0, len(body) - cut)]
-    try:
-        got = parse_trig(short, "d7")
-    except ValueError:
-        return
-    remaining = Counter(expected)
-    remaining.subtract(Counter(got))
-    assert all(v >= 0 for v in remaining.values())
+    documents = drawn(st.tuples(document(), st.integers(1, 40)), 100)
+    found = quads_by_document(spark, [body[: max(0, len(body) - cut)] for (body, _), cut in documents])
+    for n, ((_, expected), _) in enumerate(documents):
+        assert found[n] is None or found[n] <= named_for(expected, n)
