@@ -3,6 +3,7 @@
 import datetime
 
 from kgcube.schema import LINE_SCHEMA, TRIG_SCHEMA
+from kgcube.sources import versions
 from kgcube.streaming import feeds
 
 W = "http://onto.example.org/airfield#wingspan"
@@ -62,6 +63,25 @@ def test_running_sum_and_daily_counts_survive_restarts(spark, scratch):
     assert days == {"2026-03-14": (2, 1, 1), "2026-03-13": (2, 0, 1)}
 
 
+def test_summaries_keep_totals_exact_across_restarts(spark, scratch):
+    src, out = f"{scratch}/in", f"{scratch}/out"
+    for day in range(7):
+        lines = [f'<urn:k{day % 2}> <{W}> "{10 ** day}"^^<http://www.w3.org/2001/XMLSchema#integer> <urn:c-mod> .']
+        delivery(spark, src, f"part-{day}", f"incoming/2026/03/{day + 1:02}/a.nq", lines, T0 + datetime.timedelta(days=day))
+        if day in (3, 6):
+            stream = feeds.read_line_stream(spark, src, max_files_per_trigger=1)
+            feeds.run_to_end(feeds.start_wingspan_sum(stream, out, batches_per_summary=2))
+            half = {r.s: (r.total, r.n) for r in feeds.wingspan_sum_result(spark, out).collect()}
+            assert half["urn:k0"] == ((101, 2) if day == 3 else (1010101, 4))
+    assert half["urn:k1"] == (101010, 3)
+    last = versions.latest(spark, out)[1]
+    assert last["through"] == 5
+    log = feeds.update_log(spark, out, feeds.SUM_UPDATES_SCHEMA)
+    assert {r.batch for r in log.collect()} == {5, 6}  # the summary and the one batch after it
+    left = {n for n in range(7) if versions.path_exists(spark, f"{out}/updates/batch={n}")}
+    assert left == {0, 1, 2, 3, 4, 5, 6} - {0, 1}  # only the run that made a folder removes it
+
+
 # Made-up TriG documents arriving in two deliveries.
 DOC = "@prefix ex: <http://ex.org/> .\nex:g { ex:s ex:p \"v\" . _:b ex:p ex:o . }\n"
 
@@ -83,4 +103,4 @@ def test_trig_stream_keeps_each_quad_once(spark, scratch):
     lines = [r.line for r in feeds.trig_convert_result(spark, out).collect()]
     assert lines.count('<http://ex.org/s> <http://ex.org/p> "v" <http://ex.org/g> .') == 1
     assert sum(1 for x in lines if x.startswith("_:")) == 2
-    assert [r.doc_id for r in spark.read.parquet(f"{out}/quarantine").collect()] == [2]
+    assert [r.doc_id for r in feeds.trig_quarantine(spark, out).collect()] == [2]
