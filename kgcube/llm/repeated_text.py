@@ -1,16 +1,17 @@
 """Removing passages that an earlier document already has, exactly and at byte level.
 
 A byte goes if it lies in a string of 50 bytes that also starts in a document
-with a smaller id.  Three steps find these strings without comparing documents:
+with a smaller id.  A document whose whole text an earlier one has goes as a whole and
+takes no further part.  Three steps find the strings of all others without comparing documents:
 
-1. Every string of 50 bytes is filed under the smallest hash of its 24-byte
+1. Every string of 50 bytes is filed under the smallest hash of its 20-byte
    grams.  Equal strings share this mark, and neighbours mostly do too, so a
-   document has one mark for some 14 bytes.  Marks of a single document end here.
+   document has one mark for some 16 bytes.  Marks of a single document end here.
 2. The stretches of text under repeated marks go to the tasks of their marks.
    Each task builds a run-length index of its stretches: the runs of their
    Burrows-Wheeler transform, and samples at the ends of runs of suffixes that
    agree in 50 bytes, with the smallest document of each.  Repetitive text has
-   few runs.
+   few runs, and after the build nothing is held but runs and samples.
 3. All stretches stream backward through the index at once; the sample at each
    step tells the first document that holds the string starting there.
 """
@@ -26,8 +27,10 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kgcube.operators.lookup import lookup_table
+
 LENGTH = 50
-GRAM = 24
+GRAM = 20
 #: Stretches are cut at so many strings; texts that repeat a few bytes would else give stretches without end.
 LONGEST_STRETCH = 400
 #: Bytes of different stretches in one index.
@@ -43,12 +46,12 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 
 def _grams(text: bytes) -> np.ndarray:
-    """A hash of every 24-byte gram."""
+    """A hash of every 20-byte gram."""
     eights = np.empty(len(text) - 7, np.uint64)
     for i in range(min(8, len(eights))):
         eights[i::8] = np.frombuffer(text, "<u8", (len(text) - i) // 8, i)
     n = len(text) - GRAM + 1
-    return _mix(_mix(_mix(eights[:n]) ^ eights[8:8 + n]) ^ eights[16:16 + n])
+    return _mix(_mix(_mix(eights[:n]) ^ eights[8:8 + n]) ^ eights[GRAM - 8:GRAM - 8 + n])
 
 
 def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,9 +121,6 @@ class RunLengthIndex:
         self._samples = np.nonzero(np.concatenate([[True], (short[1:] != short[:-1]) | (rest[1:] != rest[:-1])]))[0]
         self._first = np.minimum.reduceat(documents[owner[order]], self._samples)
         self.runs, self._lengths = len(self._runs), lengths
-        # Directories from rows to runs and samples.
-        self._run_of = np.repeat(np.arange(self.runs, dtype=np.int32), sizes)
-        self._sample_of = np.repeat(np.arange(len(self._samples), dtype=np.int32), np.diff(np.append(self._samples, len(order))))
 
     def first_documents(self) -> tuple[np.ndarray, np.ndarray]:
         """For every 50-byte string, by string and place: its first document; and where each string's part starts."""
@@ -131,9 +131,9 @@ class RunLengthIndex:
         for step in range(1, int(self._lengths.max()) + 1):
             going = self._lengths[active] >= step
             active, rows = active[going], rows[going]
-            rows = rows + self._shift[self._run_of[rows]]
+            rows = rows + self._shift[np.searchsorted(self._runs, rows, "right") - 1]
             if step >= LENGTH:
-                first[offsets[active] + self._lengths[active] - step] = self._first[self._sample_of[rows]]
+                first[offsets[active] + self._lengths[active] - step] = self._first[np.searchsorted(self._samples, rows, "right") - 1]
         return first, offsets
 
 
@@ -141,15 +141,16 @@ def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts packed tightly, as they are shuffled whole."""
     pack = zstandard.ZstdCompressor().compress
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([pack(t.as_py()) for t in batch.column(1)], pa.binary())], names=["doc_id", "text"])
+        texts = pa.array([pack(t.as_py()) for t in batch["text"]], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], texts, batch["digest"]], names=["doc_id", "text", "digest"])
 
 
 def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``mark, doc_id``: every mark of every document once."""
     for batch in batches:
         marks, ids, size = [], [], 0
-        for doc_id, text in zip(*batch.columns):
-            own = np.unique(stretches(text.as_py())[0])
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            own = np.unique(stretches(zstandard.decompress(text.as_py()))[0])
             marks.append(own)
             ids.append(np.full(len(own), doc_id.as_py(), np.int64))
             size += len(own)
@@ -246,12 +247,13 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
         for at in range(0, len(batch), 2_000):
-            ids, texts, found = batch.slice(at, 2_000).columns
+            ids, texts, found, copies = batch.slice(at, 2_000).columns
             removed, kept, sizes = [], [], []
-            for text, spans in zip(texts, found):
+            for text, spans, is_copy in zip(texts, found, copies):
                 text, ends = zstandard.decompress(text.as_py()), 0
                 sizes.append(len(text))
-                spans = _merged([(s["start"], s["end"]) for s in spans.as_py() or ()])
+                spans = [(s["start"], s["end"]) for s in spans.as_py() or ()]
+                spans = [(0, len(text))] if is_copy.as_py() and len(text) >= LENGTH else _merged(spans)
                 parts = []
                 for start, end in spans:
                     parts.append(text[ends:start])
@@ -272,11 +274,13 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     ``doc_id`` never remove text from each other; rows without one keep theirs
     and remove none.  Other columns are ignored.
     """
-    texts = (docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-             .mapInArrow(_compressed, "doc_id long, text binary").withColumn("row", F.monotonically_increasing_id()))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).withColumn("digest", F.md5("text"))
+    texts = rows.mapInArrow(_compressed, "doc_id long, text binary, digest string").withColumn("row", F.monotonically_increasing_id())
+    texts = (texts.join(_copies(rows.select("doc_id", "digest")), "doc_id", "left")
+             .select("doc_id", "row", "text", F.expr("coalesce(array_contains(copies, digest), false)").alias("is_copy")))
     mark = Window.partitionBy("mark")
-    repeated = (docs.select("doc_id", F.col("text").cast("binary").alias("text")).filter("doc_id IS NOT NULL AND text IS NOT NULL")
-                .mapInArrow(_marked, "mark long, doc_id long")
+    # The marks need no row, but with it all uses of the texts share one shuffle.
+    repeated = (texts.filter("doc_id IS NOT NULL AND NOT is_copy").select("doc_id", "text", "row").mapInArrow(_marked, "mark long, doc_id long")
                 .withColumns({"low": F.min("doc_id").over(mark), "high": F.max("doc_id").over(mark), "n": F.count("*").over(mark)})
                 .filter("low < high").groupBy("doc_id")
                 .agg(F.collect_list("mark").alias("marks"), F.collect_list(F.expr(f"int(n > {CROWDED})")).alias("crowded")))
@@ -285,5 +289,12 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
              .repartition("mark").sortWithinPartitions("mark", "part", "doc_id")
              .mapInArrow(_repeated_spans, "doc_id long, row long, start long, end long")
              .groupBy("doc_id").agg(F.collect_list(F.struct("row", "start", "end")).alias("spans")))
-    return (texts.join(spans, "doc_id", "left").select("doc_id", "text", F.expr("filter(spans, s -> s.row = row)").alias("spans"))
+    return (texts.join(spans, "doc_id", "left").select("doc_id", "text", F.expr("filter(spans, s -> s.row = row)").alias("spans"), "is_copy")
             .mapInArrow(_without_spans, "doc_id long, n_bytes long, removed array<struct<start:bigint,end:bigint>>, kept binary"))
+
+
+def _copies(digests: DataFrame) -> DataFrame:
+    """``doc_id, copies``: the digests of its texts that a document with a smaller id has too."""
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    return (digests.join(lookup_table(firsts, "digest"), "digest").filter("doc_id > first")
+            .groupBy("doc_id").agg(F.collect_set("digest").alias("copies")))
