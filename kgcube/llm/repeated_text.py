@@ -149,7 +149,9 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``mark, doc_id``: every mark of every document once."""
     for batch in batches:
         marks, ids, size = [], [], 0
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+        for doc_id, text, is_copy in zip(batch["doc_id"], batch["text"], batch["is_copy"]):
+            if is_copy.as_py() or not doc_id.is_valid:
+                continue
             own = np.unique(stretches(zstandard.decompress(text.as_py()))[0])
             marks.append(own)
             ids.append(np.full(len(own), doc_id.as_py(), np.int64))
@@ -166,8 +168,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["mark", "part", "doc_id", "row", "place"]
     for batch in batches:
         rows: list[tuple] = []
-        for doc_id, row, text, repeated, crowded in zip(*batch.columns):
-            if not repeated.is_valid:
+        for doc_id, row, text, is_copy, repeated, crowded in zip(*batch.columns):
+            if is_copy.as_py() or not repeated.is_valid:
                 continue
             doc_id, row, text = doc_id.as_py(), row.as_py(), zstandard.decompress(text.as_py())
             marks, starts, ends = stretches(text)
@@ -279,12 +281,12 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     texts = (texts.join(_copies(rows.select("doc_id", "digest")), "doc_id", "left")
              .select("doc_id", "row", "text", F.expr("coalesce(array_contains(copies, digest), false)").alias("is_copy")))
     mark = Window.partitionBy("mark")
-    # The marks need no row, but with it all uses of the texts share one shuffle.
-    repeated = (texts.filter("doc_id IS NOT NULL AND NOT is_copy").select("doc_id", "text", "row").mapInArrow(_marked, "mark long, doc_id long")
+    # All three uses of the texts take the same columns and rows, so that they share one shuffle.
+    repeated = (texts.mapInArrow(_marked, "mark long, doc_id long")
                 .withColumns({"low": F.min("doc_id").over(mark), "high": F.max("doc_id").over(mark), "n": F.count("*").over(mark)})
                 .filter("low < high").groupBy("doc_id")
                 .agg(F.collect_list("mark").alias("marks"), F.collect_list(F.expr(f"int(n > {CROWDED})")).alias("crowded")))
-    spans = (texts.join(repeated, "doc_id", "left").select("doc_id", "row", "text", "marks", "crowded")
+    spans = (texts.join(repeated, "doc_id", "left").select("doc_id", "row", "text", "is_copy", "marks", "crowded")
              .mapInArrow(_cut_out, "mark long, part binary, doc_id long, row long, place long")
              .repartition("mark").sortWithinPartitions("mark", "part", "doc_id")
              .mapInArrow(_repeated_spans, "doc_id long, row long, start long, end long")
