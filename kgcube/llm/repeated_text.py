@@ -33,8 +33,8 @@ LENGTH = 50
 GRAM = 20
 #: Stretches are cut at so many strings; texts that repeat a few bytes would else give stretches without end.
 LONGEST_STRETCH = 400
-#: Bytes of different stretches in one index.
-INDEX_BYTES = 1 << 20
+#: Bytes of stretches in one index; smaller ones stay in a core's cache while they are built and read.
+INDEX_BYTES = 1 << 18
 #: Marks with more documents are filed again by whole strings, which need no index and no memory.
 CROWDED = 20_000
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -198,7 +198,7 @@ def _repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """
     held: list[pa.RecordBatch] = []
     size = 0
-    for batch in batches:
+    for batch in (whole.slice(at, 2_000) for whole in batches for at in range(0, len(whole), 2_000)):
         held.append(batch)
         size += batch.column(1).nbytes
         if size > INDEX_BYTES:
