@@ -64,7 +64,9 @@ def _sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def parse_documents(docs: DataFrame) -> DataFrame:
     """``(doc_id, ok, error, s, p, o, g, o_kind, datatype, lang)`` for a column of documents."""
     sections = docs.select(F.col("doc_id").cast("bigint"), "body").mapInArrow(_sections, _SECTION)
-    statements = sections.select("doc_id", "error", names_in_force(F.col("declared")).alias("names"), F.explode_outer("written").alias("written"))
+    # A step of its own before the explode, so that names are worked out once for a section, not for each statement.
+    sections = sections.select("doc_id", "error", names_in_force(F.col("declared")).alias("names"), "written")
+    statements = sections.select("doc_id", "error", "names", F.explode_outer("written").alias("written"))
     quads = statements.select("doc_id", "error", F.when(F.col("error").isNull(), quad(F.col("written"), F.col("names"), F.col("doc_id"))).alias("quad"))
     return quads.select("doc_id", F.col("error").isNull().alias("ok"), "error", *[F.col(f"quad.{c}").alias(c) for c in QUAD_COLUMNS])
 
