@@ -61,7 +61,8 @@ def names_in_force(declared: Column) -> Column:
 def resource(term: Column, names: Column, doc_id: Column) -> Column:
     """The IRI or blank node that a written term stands for; nodes carry the document's id, so that none is shared."""
     prefix = F.substring_index(term, ":", 1)
-    local = F.regexp_replace(term.substr(F.length(prefix) + 2, F.length(term)), r"\\(.)", "$1")
+    local = F.substring(term, F.length(prefix) + 2, F.length(term))
+    local = F.when(F.instr(local, "\\") > 0, F.regexp_replace(local, r"\\(.)", "$1")).otherwise(local)
     return (
         F.when(term == "", term)
         .when(term.startswith("<"), resolved_iri(names["base"], _inner(term)))
@@ -71,20 +72,30 @@ def resource(term: Column, names: Column, doc_id: Column) -> Column:
     )
 
 
-def quad(written: Column, names: Column, doc_id: Column) -> Column:
-    """The quad that a written statement ``(s, p, o, g, lang, datatype)`` stands for."""
+def _is_literal(o: Column) -> Column:
+    return o.rlike("\\A[-+.0-9\"']") | o.isin("true", "false")
+
+
+def resources(written: Column, names: Column, doc_id: Column) -> Column:
+    """What subject, predicate, object, graph and datatype of a written statement stand for; null for a literal object."""
+    # All go through one expression, which keeps the plan small.
+    terms = F.array(written["s"], written["p"], F.when(~_is_literal(written["o"]), written["o"]), written["g"], written["datatype"])
+    return F.transform(terms, lambda term: resource(term, names, doc_id))
+
+
+def quad(written: Column, terms: Column) -> Column:
+    """The quad that a written statement ``(s, p, o, g, lang, datatype)`` stands for, given its ``resources``.
+
+    ``terms`` should be a column worked out in an earlier step, as it is used for several parts of the quad.
+    """
     o = written["o"]
-    quoted, is_word = o.rlike("\\A[\"']"), o.isin("true", "false")
-    is_literal = quoted | is_word | o.rlike(r"\A[-+.0-9]")
-    # All resources go through one expression, which keeps the plan small.
-    terms = F.transform(F.array(written["s"], written["p"], F.when(~is_literal, o), written["g"], written["datatype"]),
-                        lambda term: resource(term, names, doc_id))
+    quoted, is_literal = o.rlike("\\A[\"']"), _is_literal(o)
     text = F.when(o.rlike("\\A(\"\"\"|''')"), _inner(o, 3)).when(quoted, _inner(o)).otherwise(o)
     datatype = (
         F.when(~is_literal, F.lit(None))
         .when(written["lang"].isNotNull(), F.lit(RDF + "langString"))
         .when(written["datatype"].isNotNull(), terms[4])
-        .when(quoted, F.lit(XSD + "string")).when(is_word, F.lit(XSD + "boolean"))
+        .when(quoted, F.lit(XSD + "string")).when(o.isin("true", "false"), F.lit(XSD + "boolean"))
         .when(o.rlike("[eE]"), F.lit(XSD + "double")).when(o.contains("."), F.lit(XSD + "decimal"))
         .otherwise(F.lit(XSD + "integer"))
     )

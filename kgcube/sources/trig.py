@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import kgcube.sources.trig_grammar as trig_grammar
-from kgcube.functions.trig_terms import names_in_force, quad
+from kgcube.functions.trig_terms import names_in_force, quad, resources
 from kgcube.schema import QUAD_COLUMNS
 from kgcube.sources.trig_grammar import TrigSyntaxError, read_document
 
@@ -64,10 +64,12 @@ def _sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def parse_documents(docs: DataFrame) -> DataFrame:
     """``(doc_id, ok, error, s, p, o, g, o_kind, datatype, lang)`` for a column of documents."""
     sections = docs.select(F.col("doc_id").cast("bigint"), "body").mapInArrow(_sections, _SECTION)
-    # A step of its own before the explode, so that names are worked out once for a section, not for each statement.
+    # Names and terms each have a step of their own: names are worked out once for a section, and terms once for a
+    # statement, not again for each part of the quad that uses them.
     sections = sections.select("doc_id", "error", names_in_force(F.col("declared")).alias("names"), "written")
     statements = sections.select("doc_id", "error", "names", F.explode_outer("written").alias("written"))
-    quads = statements.select("doc_id", "error", F.when(F.col("error").isNull(), quad(F.col("written"), F.col("names"), F.col("doc_id"))).alias("quad"))
+    statements = statements.select("doc_id", "error", "written", resources(F.col("written"), F.col("names"), F.col("doc_id")).alias("terms"))
+    quads = statements.select("doc_id", "error", F.when(F.col("error").isNull(), quad(F.col("written"), F.col("terms"))).alias("quad"))
     return quads.select("doc_id", F.col("error").isNull().alias("ok"), "error", *[F.col(f"quad.{c}").alias(c) for c in QUAD_COLUMNS])
 
 
