@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from math import exp, log, log10
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ BYTES = [f"<0x{b:02X}>" for b in range(256)]
 ROUNDS = 2
 #: A word with at least this share of all training words is known to every task; there can be at most 2**17 of them.
 FREQUENT = 2.0 ** -17
+#: Longer words are summed one by one, the others in arrays of words of one length.
+MOST_LETTERS = 64
+#: Letters in one such array.
+LETTERS_AT_ONCE = 1 << 15
+#: Odd factors of the 64-bit hash that tells pieces apart.
+HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
 #: Different words that a task counts before it hands them on.
 WORDS_IN_TASK = 800_000
 
@@ -47,10 +54,98 @@ class Lattice:
     """Natural log probabilities of words under independent pieces."""
 
     def __init__(self, probabilities: dict[str, float]):
-        self._log = {p: log(x) for p, x in probabilities.items()}
-        self._longest = max(len(p) for p in self._log if p not in BYTES)
-        self.end = self._log[END]
-        self._spelled = lru_cache(1 << 12)(lambda character: sum(self._log[BYTES[b]] for b in character.encode()))
+        spelling = {p: log(probabilities[p]) for p in BYTES}
+        self._log = {p: log(x) for p, x in probabilities.items() if p != END and p not in spelling}
+        self._longest = max(map(len, self._log))
+        self.end = log(probabilities[END])
+        self._spelled = lru_cache(1 << 12)(lambda character: sum(spelling[BYTES[b]] for b in character.encode()))
+        hashes = np.zeros(len(self._log), np.uint64)
+        for length in range(1, self._longest + 1):
+            own = [i for i, p in enumerate(self._log) if len(p) == length]
+            if own:
+                letters = _letters([p for p in self._log if len(p) == length])
+                for row in letters:
+                    hashes[own] = _longer(hashes[own], row)
+        order = np.argsort(hashes)
+        self._hashes, self._pieces = hashes[order], np.array(list(self._log), object)[order]
+        self._scores = np.append(np.array(list(self._log.values()))[order], -np.inf)
+        self._seen = np.zeros(1 << 20, bool)
+        self._seen[hashes >> np.uint64(44)] = True
+
+    def words(self, words: list[bytes]) -> np.ndarray:
+        """The marginal log probability of each word."""
+        scores = np.empty(len(words))
+        for own, texts in self._alike(words):
+            scores[own] = self._forward(texts[0])[0][-1] if len(texts[0]) > MOST_LETTERS else self._forward_all(_letters(texts))[0][-1]
+        return scores
+
+    def expect_all(self, words: list[bytes], counts: list[int], uses: dict[str, float]) -> None:
+        """Add each piece's expected uses in all words, each taken ``counts`` times, to ``uses``."""
+        counts = np.array(counts, np.float64)
+        for own, texts in self._alike(words):
+            if len(texts[0]) > MOST_LETTERS:
+                self.expect(words[own[0]], counts[own[0]], uses)
+                continue
+            letters = _letters(texts)
+            forward, arcs, pieces = self._forward_all(letters)
+            share, used = np.zeros_like(forward), np.zeros_like(arcs)
+            share[-1] = counts[own]
+            for end in range(len(letters), 0, -1):
+                n = min(pieces.shape[1], end)
+                before = forward[end - n:end][::-1]
+                used[end - 1, 0] = share[end] * np.exp(arcs[end - 1, 0] + before[0] - forward[end])
+                used[end - 1, 1:n + 1] = share[end] * np.exp(arcs[end - 1, 1:n + 1] + before - forward[end])
+                share[end - n:end] += used[end - 1, 1:n + 1][::-1]
+                share[end - 1] += used[end - 1, 0]
+            of_pieces = np.bincount(pieces.ravel(), used[:, 1:].ravel(), len(self._pieces) + 1)[:-1]
+            for piece in np.nonzero(of_pieces)[0]:
+                uses[self._pieces[piece]] += float(of_pieces[piece])
+            found, at = np.unique(letters, return_inverse=True)
+            for letter, n in zip(found.tolist(), np.bincount(at.ravel(), used[:, 0].ravel()).tolist()):
+                for b in chr(letter).encode():
+                    uses[BYTES[b]] += n
+
+    def _alike(self, words: list[bytes]) -> Iterator[tuple[list[int], list[str]]]:
+        """Groups of words of one length, with their places in ``words``; long words come alone."""
+        groups = defaultdict(list)
+        for i, text in enumerate(map(self._text, words)):
+            groups[len(text)].append((i, text))
+        for length, group in groups.items():
+            size = LETTERS_AT_ONCE // length if length <= MOST_LETTERS else 1
+            for start in range(0, len(group), size):
+                yield tuple(map(list, zip(*group[start:start + size])))
+
+    def _forward_all(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``_forward`` for words of one length, one in each column of ``letters``.
+
+        Returns the log probability of each beginning; for each end the scores of
+        its last letter in bytes and of the pieces of 1, 2 and more letters that end
+        there; and the numbers of those pieces.
+        """
+        length, n_words = letters.shape
+        longest = min(self._longest, length)
+        arcs = np.empty((length, longest + 1, n_words))
+        pieces = np.full((length, longest, n_words), len(self._pieces), np.int32)
+        found, at = np.unique(letters, return_inverse=True)
+        arcs[:, 0] = np.array([self._spelled(chr(c)) for c in found.tolist()])[at.reshape(letters.shape)]
+        hashes = np.zeros(letters.shape, np.uint64)
+        for n in range(1, longest + 1):
+            hashes = _longer(hashes[:length - n + 1], letters[n - 1:])
+            start, word = np.nonzero(self._seen[hashes >> np.uint64(44)])
+            wanted = hashes[start, word]
+            piece = np.minimum(np.searchsorted(self._hashes, wanted), len(self._hashes) - 1)
+            known = self._hashes[piece] == wanted
+            pieces[start[known] + n - 1, n - 1, word[known]] = piece[known]
+        arcs[:, 1:] = self._scores[pieces]
+        forward = np.zeros((length + 1, n_words))
+        for end in range(1, length + 1):
+            n = min(longest, end)
+            terms = arcs[end - 1, :n + 1].copy()
+            terms[0] += forward[end - 1]
+            terms[1:] += forward[end - n:end][::-1]
+            top = terms.max(axis=0)
+            forward[end] = top + np.log(np.exp(terms - top).sum(axis=0))
+        return forward, arcs, pieces
 
     def word(self, word: bytes) -> float:
         """The marginal log probability of ``word``."""
@@ -89,6 +184,16 @@ class Lattice:
                     counts[p] += uses
 
 
+def _letters(texts: list[str]) -> np.ndarray:
+    """Code points of texts of one length, a text in each column."""
+    return np.ascontiguousarray(np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").reshape(len(texts), -1).T)
+
+
+def _longer(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """The hashes of texts that one more letter follows."""
+    return (hashes + letters + np.uint64(1)) * HASH_FACTORS[0] ^ (hashes >> np.uint64(29)) * HASH_FACTORS[1]
+
+
 def _log_sum(terms: list[float]) -> float:
     top = max(terms)
     return top + log(sum([exp(t - top) for t in terms]))
@@ -143,8 +248,7 @@ class SubwordModel:
         def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lattice, counts = Lattice(probabilities), defaultdict(float)
             for batch in batches:
-                for word, count in zip(*(c.to_pylist() for c in batch.columns)):
-                    lattice.expect(word, count, counts)
+                lattice.expect_all(*(c.to_pylist() for c in batch.columns), counts)
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.float64())], names=["piece", "uses"])
         return words.select("word", "count").mapInArrow(expected, "piece string, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
 
@@ -161,13 +265,11 @@ def score_words(words: DataFrame, probabilities: dict[str, float], tokens: int,
         spell = log(kinds / (tokens + kinds)) if kinds else 0.0
         whole = log((1 - probabilities[END]) / max(tokens + kinds, 1))
 
-        def score(word: bytes, count: int) -> float:
-            spelled = spell + lattice.word(word)
-            return _log_sum([spelled, whole + log(count)]) if count else spelled
-
         for batch in batches:
-            scores = pa.array(map(score, *(c.to_pylist() for c in batch.columns)), pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=["word", "count", "score"])
+            counts = batch.column(1).to_numpy()
+            with np.errstate(divide="ignore"):
+                scores = np.logaddexp(spell + lattice.words(batch.column(0).to_pylist()), whole + np.log(counts))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=["word", "count", "score"])
 
     return words.select("word", "count").mapInArrow(scored, "word binary, count long, score double")
 

@@ -34,6 +34,21 @@ def test_words_sum_over_all_segmentations():
     assert letters + sum(n for p, n in counts.items() if p == BYTES["a".encode()[0]] or p == BYTES["b".encode()[0]]) + counts[BYTES[0xE2]] == pytest.approx(10)
 
 
+def test_words_in_arrays_equal_words_one_by_one():
+    pieces = vocabulary_pieces(VOCABULARY)
+    weights = {p: 1 / (i + 3) for i, p in enumerate(pieces)}
+    lattice = Lattice({p: w / sum(weights.values()) for p, w in weights.items()})
+    words = ["a", "the", "cat", "café", "日本語", "𝄞x", "</s>", "<0x41>", "retention", "stations", "x" * 63, "x" * 64, "retention" * 40]
+    words = [w.encode() for w in words] + [b"\xff\xfe"]
+    assert lattice.words(words) == pytest.approx([lattice.word(w) for w in words])
+    assert list(lattice.words([])) == []
+    counts, together, single = list(range(1, len(words) + 1)), Counter(), Counter()
+    lattice.expect_all(words, counts, together)
+    for word, count in zip(words, counts):
+        lattice.expect(word, count, single)
+    assert {p: n for p, n in together.items() if n > 1e-9} == pytest.approx({p: n for p, n in single.items() if n > 1e-9})
+
+
 def test_scores(spark):
     texts = ["The cat sat on the mat", "the dog\tsat", "", None, "a zebra sat", "The cat sat on the mat", "long " * 20_000, "x" * 5_000]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)] + [(None, "the cat", "x")], "doc_id long, text string, word string")
