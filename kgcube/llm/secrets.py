@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from math import log2
-from string import ascii_lowercase
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -50,11 +50,10 @@ COMMON_PAIRS = {a + b for a, after in zip(ascii_lowercase, FOLLOWERS.split(), st
 LEAST_UNCOMMON = 6
 #: Below this entropy letters repeat too much for a key, as in rulers and gene sequences.
 LEAST_LETTER_BITS = 3.0
-#: Harmless strings of high entropy: UUIDs, rulers.
-ALLOWED = (
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r".*(0123456789|abcdefghij|ABCDEFGHIJ).*",
-)
+#: Harmless strings of high entropy: UUIDs.
+ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",)
+#: Harmless parts of strings: ten or more digits or letters in their natural order.
+RULERS = re.compile("|".join(s[:10] + "".join(f"(?:{c}" for c in s[10:]) + ")?" * len(s[10:]) for s in (digits, ascii_lowercase, ascii_uppercase)))
 _N_LOG_N = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 
 
@@ -102,7 +101,13 @@ def _joined(runs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _random_parts(text: str) -> list[tuple[int, int]]:
-    """The stretches of ``text``, a string without spaces, that look random by entropy or by pairs of letters."""
+    """The stretches of ``text``, a string without spaces, that look random by entropy or by pairs of letters.
+
+    Rulers are passed over; what stands before and behind them is judged by itself.
+    """
+    if rulers := [end for m in RULERS.finditer(text) for end in m.span()]:
+        parts = zip([0, *rulers[1::2]], [*rulers[::2], len(text)])
+        return [(a + start, a + end) for a, b in parts if b - a >= WINDOW for start, end in _random_parts(text[a:b])]
     bits = next(bits for chars, bits in CLASSES if chars.fullmatch(text))
     runs = [] if bits is None else list(random_runs(text, bits))
     if runs and NAMES.fullmatch(text):
