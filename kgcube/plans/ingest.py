@@ -170,7 +170,7 @@ def group_status_snapshot(spark: SparkSession, tables: str, label: str = "groupe
 def snapshot_diff(spark: SparkSession, tables: str, label: str = "audited-status", run_id: str | None = None) -> DataFrame:
     """Which statements grouping by operational status takes away, adds or repeats, read from both saved graphs."""
     result, original = _saved_grouping(spark, tables, label, run_id or new_run_id())
-    return statement_changes(original.edges, result.edges)
+    return write_table(statement_changes(original.edges, result.edges), new_run_dir(spark, "changes"))
 
 
 def query_saved_graph(spark: SparkSession, path: str, out: str, queries: dict[str, Callable[[QuadGraph], QuadGraph]]) -> None:
