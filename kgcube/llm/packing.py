@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgcube.llm.common import by_document, utf8_texts
-from kgcube.llm.tokens import WordEncoder
+from kgcube.llm.tokens import word_encoder
 
 
 def binary_lengths(n: int, longest: int) -> list[int]:
@@ -36,7 +36,7 @@ def pack_powers_of_two(docs: DataFrame, tokenizer_file: str, end_id: int, longes
     end = end_id.to_bytes(4, "little")
 
     def make():
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
 
         def pieces(doc_id, text):
             ids = encoder.encode(text.decode("utf-8", "replace")) + end

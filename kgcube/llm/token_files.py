@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgcube.llm.common import utf8_texts
-from kgcube.llm.tokens import WordEncoder
+from kgcube.llm.tokens import word_encoder
 
 MARKS = {2: b"flatids2", 4: b"flatids4"}
 #: Stands for a null doc_id.
@@ -45,7 +45,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The text writer closes each line with zero bytes: the closing id of a document,
         # and the high bytes, always zero, of a record's second number.
-        encoder, index, end = WordEncoder(tokenizer_file, f"<u{width}"), [], 0
+        encoder, index, end = word_encoder(tokenizer_file, f"<u{width}"), [], 0
         batch_of = lambda values: pa.RecordBatch.from_arrays([pa.array(values, pa.binary())], names=["value"])
         for batch in batches:
             ids, size = [], 0

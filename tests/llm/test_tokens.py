@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from kgcube.llm.packing import binary_lengths, pack_powers_of_two, write_sequences
 from kgcube.llm.token_files import map_file, read_token_files, write_token_files
+from kgcube.llm.tokens import word_encoder
 from tests.llm.brute import documents
 
 FILES = Path(os.environ["TOKENIZER_DIR"])
@@ -67,3 +68,17 @@ def test_token_files_with_null_and_repeated_ids_or_no_rows(spark, scratch):
     write_token_files(docs.limit(0), str(FILES / "byte_bpe_50k.json"), f"{scratch}/none")
     assert read_token_files(spark, f"{scratch}/none").count() == 0
     assert pack_powers_of_two(docs.limit(0), str(FILES / "word_bpe_49k.json"), 1).count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_of_mixed_parts_are_encoded_as_a_whole(name):
+    parts = [" ", " ", " ", "\n", "\t", "a", "B", "é", "É", "İ", "Σ", "1", ".", "!", "'s", "don't", "\x01", "\x1c", "\xa0", "日", "the", "x,y"]
+    tokenizer, rng = Tokenizer.from_file(str(FILES / name)), np.random.default_rng(3)
+    for _ in range(3000):
+        text = "".join(rng.choice(parts, rng.integers(0, 14)))
+        assert word_encoder(str(FILES / name)).encode(text) == np.array(
+            tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
+def test_tasks_of_a_worker_share_the_words_they_know():
+    assert word_encoder(str(FILES / "byte_bpe_50k.json"), "<u2") is word_encoder(str(FILES / "byte_bpe_50k.json"), "<u2")
