@@ -45,7 +45,10 @@ def _inner(text: Column, marks: int = 1) -> Column:
 
 
 def names_in_force(declared: Column) -> Column:
-    """``base`` and ``prefixes`` after all declarations ``(prefix, iri)``; each one may be relative to the base before it."""
+    """``base`` and ``prefixes`` after all declarations ``(prefix, iri)``; each one may be relative to the base before it.
+
+    ``folder`` is what stands before a plain relative path under that base.
+    """
     start = F.struct(F.lit(None).cast("string").alias("base"), F.create_map().cast("map<string,string>").alias("prefixes"))
 
     def step(so_far: Column, new: Column) -> Column:
@@ -55,7 +58,14 @@ def names_in_force(declared: Column) -> Column:
         return F.struct(F.when(is_base, iri).otherwise(so_far["base"]).alias("base"),
                         F.when(is_base, so_far["prefixes"]).otherwise(added).alias("prefixes"))
 
-    return F.aggregate(declared, start, step)
+    return F.aggregate(declared, start, step, lambda last: F.struct(
+        last["base"].alias("base"), last["prefixes"].alias("prefixes"), resolved_iri(last["base"], F.lit(".")).alias("folder")))
+
+
+def _named_iri(ref: Column, names: Column) -> Column:
+    """``ref`` resolved against the base in force; a path that only goes down from the base's folder is appended to it."""
+    plain = names["base"].isNotNull() & ref.rlike(r"\A[^/?#.:][^:]*\z") & ~ref.contains("/.")
+    return F.when(plain, F.concat(names["folder"], ref)).otherwise(resolved_iri(names["base"], ref))
 
 
 def resource(term: Column, names: Column, doc_id: Column) -> Column:
@@ -65,41 +75,43 @@ def resource(term: Column, names: Column, doc_id: Column) -> Column:
     local = F.when(F.instr(local, "\\") > 0, F.regexp_replace(local, r"\\(.)", "$1")).otherwise(local)
     return (
         F.when(term == "", term)
-        .when(term.startswith("<"), resolved_iri(names["base"], _inner(term)))
+        .when(term.startswith("<"), _named_iri(_inner(term), names))
         .when(term.startswith("_:"), F.concat(F.lit("_:d"), doc_id, F.lit("_"), term.substr(F.lit(3), F.length(term))))
         .when(term.startswith("["), F.concat(F.lit("_:d"), doc_id, F.lit("-a"), term.substr(F.lit(2), F.length(term))))
         .otherwise(F.concat(names["prefixes"][prefix], local))
     )
 
 
-def _is_literal(o: Column) -> Column:
-    return o.rlike("\\A[-+.0-9\"']") | o.isin("true", "false")
+def _is_literal(text: Column) -> Column:
+    return text.rlike("\\A[-+.0-9\"']") | text.isin("true", "false")
 
 
-def resources(written: Column, names: Column, doc_id: Column) -> Column:
-    """What subject, predicate, object, graph and datatype of a written statement stand for; null for a literal object."""
-    # All go through one expression, which keeps the plan small.
-    terms = F.array(written["s"], written["p"], F.when(~_is_literal(written["o"]), written["o"]), written["g"], written["datatype"])
-    return F.transform(terms, lambda term: resource(term, names, doc_id))
+def term_iris(written: Column, names: Column, doc_id: Column) -> Column:
+    """For each written term ``(text, lang, datatype)`` the resource it names; for a literal that of its datatype."""
+    # Both go through one expression, which keeps the plan small.
+    return F.transform(written, lambda term: resource(
+        F.when(_is_literal(term["text"]), term["datatype"]).otherwise(term["text"]), names, doc_id))
 
 
-def quad(written: Column, terms: Column) -> Column:
-    """The quad that a written statement ``(s, p, o, g, lang, datatype)`` stands for, given its ``resources``.
+def stands_for(written: Column, iris: Column) -> Column:
+    """``(value, o_kind, datatype, lang)`` of each written term, given their ``term_iris``.
 
-    ``terms`` should be a column worked out in an earlier step, as it is used for several parts of the quad.
+    ``iris`` should be a column worked out in an earlier step, as it is used for several parts of a term.
     """
-    o = written["o"]
-    quoted, is_literal = o.rlike("\\A[\"']"), _is_literal(o)
-    text = F.when(o.rlike("\\A(\"\"\"|''')"), _inner(o, 3)).when(quoted, _inner(o)).otherwise(o)
-    datatype = (
-        F.when(~is_literal, F.lit(None))
-        .when(written["lang"].isNotNull(), F.lit(RDF + "langString"))
-        .when(written["datatype"].isNotNull(), terms[4])
-        .when(quoted, F.lit(XSD + "string")).when(o.isin("true", "false"), F.lit(XSD + "boolean"))
-        .when(o.rlike("[eE]"), F.lit(XSD + "double")).when(o.contains("."), F.lit(XSD + "decimal"))
-        .otherwise(F.lit(XSD + "integer"))
-    )
-    return F.struct(
-        terms[0].alias("s"), terms[1].alias("p"), F.when(is_literal, text).otherwise(terms[2]).alias("o"), terms[3].alias("g"),
-        F.when(is_literal, F.lit(LITERAL)).otherwise(F.lit(RESOURCE)).alias("o_kind"), datatype.alias("datatype"),
-        written["lang"].alias("lang"))
+    def term(new: Column, i: Column) -> Column:
+        text, lang, iri = new["text"], new["lang"], iris[i]
+        quoted, is_literal = text.rlike("\\A[\"']"), _is_literal(text)
+        value = F.when(text.rlike("\\A(\"\"\"|''')"), _inner(text, 3)).when(quoted, _inner(text)).otherwise(text)
+        datatype = (
+            F.when(~is_literal, F.lit(None))
+            .when(lang.isNotNull(), F.lit(RDF + "langString"))
+            .when(new["datatype"].isNotNull(), iri)
+            .when(quoted, F.lit(XSD + "string")).when(text.isin("true", "false"), F.lit(XSD + "boolean"))
+            .when(text.rlike("[eE]"), F.lit(XSD + "double")).when(text.contains("."), F.lit(XSD + "decimal"))
+            .otherwise(F.lit(XSD + "integer"))
+        )
+        return F.struct(
+            F.when(is_literal, value).otherwise(iri).alias("value"),
+            F.when(is_literal, F.lit(LITERAL)).otherwise(F.lit(RESOURCE)).alias("o_kind"), datatype.alias("datatype"), lang.alias("lang"))
+
+    return F.transform(written, term)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import kgcube.sources.trig_grammar as trig_grammar
-from kgcube.functions.trig_terms import names_in_force, quad, resources
+from kgcube.functions.trig_terms import names_in_force, stands_for, term_iris
 from kgcube.schema import QUAD_COLUMNS
 from kgcube.sources.trig_grammar import TrigSyntaxError, read_document
 
@@ -29,20 +29,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ROWS_PER_BATCH = 20000
 _SECTION = ("doc_id bigint, error string, declared array<struct<prefix: string, iri: string>>, "
-            "written array<struct<s: string, p: string, o: string, g: string, lang: string, datatype: string>>")
+            "written array<struct<text: string, lang: string, datatype: string>>, at array<struct<s: int, p: int, o: int, g: int>>")
 
 
 def _texts(*names: str) -> pa.DataType:
     return pa.list_(pa.struct([(name, pa.string()) for name in names]))
 
 
+def _numbered(statements: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """The different terms ``(text, lang, datatype)`` of statements, and each statement as the places of its terms."""
+    places: dict[tuple, int] = {}
+    place = lambda text, lang=None, datatype=None: places.setdefault((text, lang, datatype), len(places))
+    at = [(place(s), place(p), place(o, lang, datatype), place(g)) for s, p, o, g, lang, datatype in statements]
+    return list(places), at
+
+
 def _sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = [pa.int64(), pa.string(), _texts("prefix", "iri"), _texts("s", "p", "o", "g", "lang", "datatype")]
+    places = pa.list_(pa.struct([(name, pa.int32()) for name in "spog"]))
+    types = [pa.int64(), pa.string(), _texts("prefix", "iri"), _texts("text", "lang", "datatype"), places]
     rows, n_written = [], 0
 
     def batch() -> pa.RecordBatch:
-        columns = zip(*rows) if rows else [()] * 4
-        return pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, types)], ["doc_id", "error", "declared", "written"])
+        columns = zip(*rows) if rows else [()] * 5
+        return pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, types)],
+                               ["doc_id", "error", "declared", "written", "at"])
 
     for documents in batches:
         for doc_id, body in zip(*documents.columns):
@@ -50,11 +60,11 @@ def _sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found = read_document(body.as_py() or "")
             except TrigSyntaxError as error:
                 found = []
-                rows.append((doc_id.as_py(), str(error), None, None))
-            for declared, written in found:
-                for start in range(0, len(written), _ROWS_PER_BATCH):
-                    rows.append((doc_id.as_py(), None, declared, written[start:start + _ROWS_PER_BATCH]))
-                    n_written += len(rows[-1][3])
+                rows.append((doc_id.as_py(), str(error), None, None, None))
+            for declared, statements in found:
+                for start in range(0, len(statements), _ROWS_PER_BATCH):
+                    rows.append((doc_id.as_py(), None, declared, *_numbered(statements[start:start + _ROWS_PER_BATCH])))
+                    n_written += len(rows[-1][4])
                     if n_written >= _ROWS_PER_BATCH:
                         yield batch()
                         rows, n_written = [], 0
@@ -64,13 +74,16 @@ def _sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def parse_documents(docs: DataFrame) -> DataFrame:
     """``(doc_id, ok, error, s, p, o, g, o_kind, datatype, lang)`` for a column of documents."""
     sections = docs.select(F.col("doc_id").cast("bigint"), "body").mapInArrow(_sections, _SECTION)
-    # Names and terms each have a step of their own: names are worked out once for a section, and terms once for a
-    # statement, not again for each part of the quad that uses them.
-    sections = sections.select("doc_id", "error", names_in_force(F.col("declared")).alias("names"), "written")
-    statements = sections.select("doc_id", "error", "names", F.explode_outer("written").alias("written"))
-    statements = statements.select("doc_id", "error", "written", resources(F.col("written"), F.col("names"), F.col("doc_id")).alias("terms"))
-    quads = statements.select("doc_id", "error", F.when(F.col("error").isNull(), quad(F.col("written"), F.col("terms"))).alias("quad"))
-    return quads.select("doc_id", F.col("error").isNull().alias("ok"), "error", *[F.col(f"quad.{c}").alias(c) for c in QUAD_COLUMNS])
+    # Names and terms are worked out in steps of their own: once for a section and once for each of its different
+    # terms.  Statements only pick theirs.
+    sections = sections.withColumn("names", names_in_force(F.col("declared")))
+    sections = sections.withColumn("iris", term_iris(F.col("written"), F.col("names"), F.col("doc_id")))
+    sections = sections.select("doc_id", "error", stands_for(F.col("written"), F.col("iris")).alias("terms"), "at")
+    statements = sections.select("doc_id", "error", "terms", F.explode_outer("at").alias("at"))
+    term = lambda part: F.col("terms")[F.col(f"at.{part}")]
+    return statements.select(
+        "doc_id", F.col("error").isNull().alias("ok"), "error", *[term(part)["value"].alias(part) for part in "spog"],
+        *[term("o")[name].alias(name) for name in ("o_kind", "datatype", "lang")])
 
 
 def parsed_quads(parsed: DataFrame) -> DataFrame:

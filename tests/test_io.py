@@ -3,6 +3,7 @@
 import datetime
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -305,3 +306,20 @@ def test_scoped_reload_prunes_context_folders(spark, scratch):
     whole = store.load_graph(spark, f"{scratch}/g")
     assert Counter(tuple(r) for r in whole.edges.collect()) == Counter(tuple(r) for r in g.edges.collect())
     assert [r.s for r in store.load_graph(spark, f"{scratch}/g", contexts=[""]).edges.collect()] == ["urn:z"]
+
+
+def test_a_document_lists_each_different_term_once():
+    body = "@prefix e: <http://e/> .\n" + "".join(f"e:s e:p {i % 3} .\n" for i in range(300))
+    (found,) = trig._sections(iter([pa.record_batch([pa.array([1]), pa.array([body])], ["doc_id", "body"])]))
+    assert sorted(t["text"] for t in found["written"][0].as_py()) == ["", "0", "1", "2", "e:p", "e:s"]
+    assert len(found["at"][0]) == 300
+
+
+@pytest.mark.parametrize("base", ["http://a/b/c/d;p?q", "http://a", "http://a/b/../c/./d", "http://a/b/"])
+def test_relative_iris_under_a_base(spark, base):
+    refs = ["x", "x/y", "x//y", "x?q=/./z", "x#f", "x/../y", "./x", "..", "/x", "x/.y", ".x", "x/a:b", "?y", "urn:x"]
+    body = f"BASE <{base}>\n" + "".join(f"<http://s> <http://p{i}> <{ref}> .\n" for i, ref in enumerate(refs))
+    parsed = trig.parse_documents(spark.createDataFrame([(1, body)], "doc_id long, body string"))
+    found = {r.p: r.o for r in parsed.collect()}
+    expected = spark.createDataFrame([(ref,) for ref in refs], "ref string").select(resolved_iri(F.lit(base), F.col("ref"))).collect()
+    assert [found[f"http://p{i}"] for i in range(len(refs))] == [r[0] for r in expected]
