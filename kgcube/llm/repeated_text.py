@@ -34,7 +34,7 @@ GRAM = 20
 #: Stretches are cut at so many strings; texts that repeat a few bytes would else give stretches without end.
 LONGEST_STRETCH = 400
 #: Bytes of stretches in one index; smaller ones stay in a core's cache while they are built and read.
-INDEX_BYTES = 1 << 18
+INDEX_BYTES = 1 << 17
 #: Marks with more documents are filed again by whole strings, which need no index and no memory.
 CROWDED = 20_000
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -73,21 +73,65 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return least[starts].view(np.int64) & ~1, starts, ends
 
 
-def _ranked(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of pairs of small numbers, equal ones by place, and each pair's rank from 1."""
-    n = len(high)
-    bits, low_bits = n.bit_length(), int(low.max()).bit_length()
-    pairs = high << low_bits | low
-    if int(high.max()).bit_length() + low_bits + bits < 64:
-        # With its place in the low bits a pair can be sorted by value, which is much faster than sorting places.
-        ordered = np.sort(pairs << bits | np.arange(n))
-        order, ordered = ordered & (1 << bits) - 1, ordered >> bits
-    else:
-        order = np.argsort(pairs, kind="stable")
-        ordered = pairs[order]
-    rank = np.empty(n, np.int64)
-    rank[order] = np.cumsum(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    return order, rank
+def _sorted(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of keys of so many bits, equal ones by place, and the keys in it."""
+    place = np.uint64(len(keys).bit_length())
+    if bits + int(place) > 64:
+        order = np.argsort(keys, kind="stable")
+        return order, keys[order]
+    # With its place in the low bits a key can be sorted by value, which is much faster than sorting places.
+    ordered = np.sort(keys << place | np.arange(len(keys), dtype=np.uint64))
+    return (ordered & (np.uint64(1) << place) - np.uint64(1)).view(np.int64), ordered >> place
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    return np.append(True, values[1:] != values[:-1])
+
+
+def _sorted_suffixes(symbols: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of all suffixes, equal ones by place, and whether each differs in its first 50 bytes from the one before.
+
+    Symbol 0 ends a string, and ``left`` tells how far away it is.  The first
+    round sorts by as many symbols as fit a key; each later one doubles how many
+    count, and takes only the suffixes that still agree with others.
+    """
+    bits, place = int(symbols.max()).bit_length(), len(symbols).bit_length()
+    known = max(1, min((64 - place) // bits, LENGTH))
+    keys = single = symbols.astype(np.uint64)
+    for i in range(1, known):
+        keys = (single << np.uint64(i * bits) | np.append(keys[1:], np.uint64(0))) * (symbols > 0)
+    bits *= known
+    order, tied = np.arange(len(symbols)), np.arange(len(symbols))
+    rank, fresh, differs = np.empty(len(symbols), np.uint32), np.empty(len(symbols), bool), None
+    while True:
+        by, keys = _sorted(keys, bits)
+        own, new = order[tied][by], _changes(keys)
+        order[tied], fresh[tied] = own, new
+        rank[own] = np.maximum.accumulate(tied * new)
+        if known == LENGTH:
+            differs = fresh.copy()
+        tied = tied[~(new & np.append(new[1:], True))]
+        tied = tied[left[order[tied]] >= known]
+        if not len(tied):
+            return order, fresh if differs is None else differs
+        step = min(known, LENGTH - known) if known < LENGTH else known
+        own = order[tied]
+        keys, bits = rank[own].astype(np.uint64) << np.uint64(place) | rank[own + step], 2 * place
+        known += step
+
+
+class _Heads:
+    """The first rows of runs as one bit a row, with counts that tell the run of any row."""
+
+    def __init__(self, heads: np.ndarray):
+        self._bits = np.packbits(np.append(heads, np.zeros(-len(heads) % 64, bool)), bitorder="little").view("<u8")
+        counts = np.bitwise_count(self._bits)
+        self._before = np.cumsum(counts, dtype=np.int64) - counts - 1
+
+    def run_of(self, rows: np.ndarray) -> np.ndarray:
+        word = rows >> 6
+        return self._before[word] + np.bitwise_count(self._bits[word] << (~rows & 63).view(np.uint64))
 
 
 class RunLengthIndex:
@@ -96,44 +140,39 @@ class RunLengthIndex:
     def __init__(self, strings: list[bytes], documents: np.ndarray):
         """``documents`` holds the smallest document of each string."""
         lengths = np.array([len(s) for s in strings], np.int64)
-        symbols = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.int64) + 1
-        owner = np.repeat(np.arange(len(strings)), lengths + 1)
+        text = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8)
         ends = np.cumsum(lengths + 1) - 1
+        # Only the bytes that occur get a symbol, so that more symbols fit a key.
+        symbols = np.cumsum(np.bincount(text, minlength=256) > 0).astype(np.uint16)[text]
         symbols[ends] = 0
-        left = ends[owner] - np.arange(len(symbols))
-        behind = lambda rank, step: np.concatenate([rank[step:], np.zeros(min(step, len(rank)), np.int64)]) * (left >= step)
-        # Ranks of suffixes by their first bytes; each round doubles how many bytes count.
-        pairs = symbols << 9 | behind(symbols, 1)
-        (order, rank), known = _ranked(pairs, behind(pairs, 2)), 4
-        while known < lengths.max() + 1:
-            if known <= LENGTH < 2 * known:
-                short, rest = rank, behind(rank, LENGTH - known)
-            (order, rank), known = _ranked(rank, behind(rank, known)), 2 * known
-        before = np.where(order > 0, symbols[order - 1], 0)
+        order, differs = _sorted_suffixes(symbols, (np.repeat(ends, lengths + 1) - np.arange(len(text))).astype(np.int32))
+        before = symbols[order - 1]
         # Within a run of equal preceding bytes, the step to the byte before moves all rows alike.
-        self._runs = np.nonzero(np.concatenate([[True], before[1:] != before[:-1]]))[0]
-        sizes = np.diff(np.append(self._runs, len(order)))
-        by_symbol = np.argsort(before[self._runs], kind="stable")
-        target = np.empty(len(self._runs), np.int64)
+        heads = _changes(before)
+        runs = np.nonzero(heads)[0]
+        sizes = np.diff(np.append(runs, len(order)))
+        by_symbol = np.argsort(before[runs], kind="stable")
+        target = np.empty(len(runs), np.int64)
         target[by_symbol] = np.cumsum(sizes[by_symbol]) - sizes[by_symbol]
-        self._shift = target - self._runs
-        short, rest = short[order], rest[order]
-        self._samples = np.nonzero(np.concatenate([[True], (short[1:] != short[:-1]) | (rest[1:] != rest[:-1])]))[0]
-        self._first = np.minimum.reduceat(documents[owner[order]], self._samples)
-        self.runs, self._lengths = len(self._runs), lengths
+        self._runs, self._shift = _Heads(heads), target - runs
+        self._samples = _Heads(differs)
+        self._first = np.minimum.reduceat(np.repeat(documents, lengths + 1)[order], np.nonzero(differs)[0])
+        self.runs, self._lengths = len(runs), lengths
 
     def first_documents(self) -> tuple[np.ndarray, np.ndarray]:
         """For every 50-byte string, by string and place: its first document; and where each string's part starts."""
         counts = self._lengths - LENGTH + 1
         offsets = np.cumsum(counts) - counts
         first = np.empty(counts.sum(), np.int64)
-        active, rows = np.arange(len(counts)), np.arange(len(counts))
-        for step in range(1, int(self._lengths.max()) + 1):
-            going = self._lengths[active] >= step
-            active, rows = active[going], rows[going]
-            rows = rows + self._shift[np.searchsorted(self._runs, rows, "right") - 1]
+        # Longest first, so that those still going are always the foremost.
+        rows = np.argsort(-self._lengths, kind="stable")
+        ends = (offsets + self._lengths)[rows]
+        going = len(rows) - np.cumsum(np.bincount(self._lengths))
+        for step, n in enumerate(going[:-1].tolist(), 1):
+            rows = rows[:n]
+            rows = rows + self._shift[self._runs.run_of(rows)]
             if step >= LENGTH:
-                first[offsets[active] + self._lengths[active] - step] = self._first[np.searchsorted(self._samples, rows, "right") - 1]
+                first[ends[:n] - step] = self._first[self._samples.run_of(rows)]
         return first, offsets
 
 
